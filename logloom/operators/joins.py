@@ -1,0 +1,18 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def bounded_broadcast(small: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``small`` for broadcast only when it has at most ``max_rows`` rows.
+
+    The row count is measured, not estimated, so a side that grows with the
+    data never floods executor memory; beyond the bound the join stays a
+    shuffle join, where adaptive execution can still pick a broadcast from
+    runtime sizes and split skewed keys.
+    """
+    n = small.limit(max_rows + 1).count()
+    return F.broadcast(small) if n <= max_rows else small

@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STEP = re.compile(r"([^.\[\]]+)|\[(\d+)\]")
@@ -25,6 +25,22 @@ def parse(text: Column | str) -> Column:
     return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
 
 
+def with_parsed(df: DataFrame, text_col: str = "json_payload", out: str = "payload") -> DataFrame:
+    """Add ``out``, the variant parsed from ``text_col``, parsed once per row.
+
+    The variant comes out of a one-element ``explode`` rather than a plain
+    projection.  Catalyst rewrites a filter on a projected column by inlining
+    the column's expression, so every reference to the payload in a pushed
+    filter would parse the text again (a routing filter referenced it a dozen
+    times).  A filter cannot be pushed below the Generate node that produces
+    its input, so the text is parsed exactly once, inside the same code
+    generation stage as the scan.
+    """
+    if out in df.columns:
+        return df
+    return df.select("*", F.explode(F.array(parse(text_col))).alias(out))
+
+
 def is_object_text(text: Column | str, parsed: Column) -> Column:
     """True when ``text`` is valid JSON whose top-level value is an object."""
     text = F.col(text) if isinstance(text, str) else text
@@ -157,3 +173,8 @@ def integer_value(x: Column) -> Column:
     txt = F.try_variant_get(x, "$", "string")
     ok = kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | ((kind == "STRING") & txt.rlike(r"^[+-]?[0-9]+$"))
     return F.when(ok, txt.try_cast("bigint"))
+
+
+def first_integer(v: Column, path: str) -> Column:
+    """``integer_value`` at a path in either key spelling (camelCase first)."""
+    return F.coalesce(*[integer_value(node(v, p)) for p in spellings(path)])

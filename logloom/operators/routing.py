@@ -9,7 +9,6 @@ expressions serve batch and streaming inputs.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,10 +26,18 @@ NOTEBOOK = "notebook"
 # Rules are configuration; above this many they are joined instead of inlined.
 MAX_INLINE_RULES = 5000
 
+_SEP = "\u0000"
+
 
 @dataclass(frozen=True)
 class RouteRules:
-    """Routing rules as (log_name, method, product) triples, or a table to join."""
+    """Routing rules as (log_name, method, product) triples, or a table to join.
+
+    The rule table is configuration (21 rows by default).  Up to
+    ``MAX_INLINE_RULES`` rules are read to the driver once and become a map
+    literal, so routing is a single map lookup per row with no join; a larger
+    table is joined instead.
+    """
 
     rules: tuple[tuple[str, str, str], ...] | None
     table: DataFrame | None = None
@@ -40,9 +47,17 @@ class RouteRules:
         """Inline small rule tables as expressions; join large ones."""
         picked = rules.select("log_name", "method", "product").limit(max_inline + 1).collect()
         if len(picked) <= max_inline:
-            return cls(tuple((r.log_name, r.method, r.product) for r in picked))
+            return cls(tuple(sorted({(r.log_name, r.method, r.product) for r in picked})))
         return cls(None, rules.select("log_name", "method", "product").dropDuplicates(["log_name", "method"]))
 
+    @classmethod
+    def of(cls, rules: list[tuple[str, str, str]]) -> "RouteRules":
+        return cls(tuple(sorted(set(rules))))
+
+    @property
+    def inline(self) -> bool:
+        return self.rules is not None
+
     def log_names(self, product: str | None = None) -> list[str]:
         assert self.rules is not None
         return sorted({ln for ln, _, p in self.rules if product is None or p == product})
@@ -54,21 +69,22 @@ class RouteRules:
     def product_of(self, log_name: Column, method: Column) -> Column:
         """Product of the matching rule, NULL when none matches."""
         assert self.rules is not None
-        groups: dict[tuple[str, str], list[str]] = defaultdict(list)
+        if not self.rules:
+            return F.lit(None).cast("string")
+        pairs: list[Column] = []
         for ln, m, p in self.rules:
-            groups[(ln, p)].append(m)
-        expr: Column | None = None
-        for (ln, p), ms in sorted(groups.items()):
-            cond = (log_name == F.lit(ln)) & method.isin(*sorted(ms))
-            expr = F.when(cond, F.lit(p)) if expr is None else expr.when(cond, F.lit(p))
-        return expr if expr is not None else F.lit(None).cast("string")
+            pairs += [F.lit(ln + _SEP + m), F.lit(p)]
+        return F.try_element_at(F.create_map(*pairs), F.concat(log_name, F.lit(_SEP), method))
+
 
+def method_of(payload: Column) -> Column:
+    """``logMetadata.methodName`` in either key spelling, scalars only."""
+    return J.text(payload, "logMetadata.methodName")
 
-def with_payload(df: DataFrame, text_col: str = "json_payload") -> DataFrame:
-    """Add the parsed ``payload`` variant unless the frame already has it."""
-    if "payload" in df.columns:
-        return df
-    return df.withColumn("payload", J.parse(text_col))
+
+def is_object(text: Column, payload: Column) -> Column:
+    """The payload text is valid JSON whose top-level value is an object."""
+    return payload.isNotNull() & text.rlike(r"^\s*\{")
 
 
 def tag_routes(logs: DataFrame, rules: RouteRules) -> DataFrame:
@@ -76,12 +92,13 @@ def tag_routes(logs: DataFrame, rules: RouteRules) -> DataFrame:
 
     ``method_name`` is the payload's method as given (NULL when the payload is
     not an object); ``method`` is its lower-cased form for routed rows only.
+    The payload is parsed once per row.
     """
-    df = with_payload(logs)
-    obj = J.is_object_text("json_payload", F.col("payload"))
-    method_name = F.when(obj, J.text(F.col("payload"), "logMetadata.methodName"))
-    df = df.withColumn("_object", obj).withColumn("method_name", method_name)
-    if rules.rules is not None:
+    df = J.with_parsed(logs)
+    p = F.col("payload")
+    obj = is_object(F.col("json_payload"), p)
+    df = df.withColumn("_object", obj).withColumn("method_name", F.when(F.col("_object"), method_of(p)))
+    if rules.inline:
         df = df.withColumn("product", F.when(F.col("_object"), rules.product_of(F.col("log_name"), F.col("method_name"))))
     else:
         r = rules.table.select(
@@ -97,13 +114,20 @@ def tag_routes(logs: DataFrame, rules: RouteRules) -> DataFrame:
             .drop("_object"))
 
 
+def _prefilter(logs: DataFrame, rules: RouteRules, product: str | None) -> DataFrame:
+    # The log-name test is pushed into the Parquet scan, before any parsing.
+    if rules.inline:
+        return logs.where(F.col("log_name").isin(*rules.log_names(product)))
+    return logs
+
+
 def routed(logs: DataFrame, rules: RouteRules, product: str | None = None,
            methods: list[str] | None = None) -> DataFrame:
     """Routed entries, optionally of one product and of some methods only.
 
     ``methods`` are compared exactly with the payload's method name.
     """
-    df = tag_routes(logs, rules).where(F.col("outcome") == ROUTED)
+    df = tag_routes(_prefilter(logs, rules, product), rules).where(F.col("outcome") == ROUTED)
     if product is not None:
         df = df.where(F.col("product") == product)
     if methods is not None:
@@ -115,4 +139,17 @@ def routing_summary(logs: DataFrame, rules: RouteRules) -> DataFrame:
     """Rows per (log_name, method, outcome) over every entry, with the rule's product."""
     return (tag_routes(logs, rules)
             .groupBy("log_name", F.col("method_name").alias("method"), "outcome", "product")
-            .agg(F.count(F.lit(1)).alias("rows")))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select("log_name", "method", "outcome", "product", "rows"))
+
+
+def archivable(entries: DataFrame, rules: RouteRules) -> DataFrame:
+    """Rows of the routed logs (any method) whose payload is a JSON object, parsed once."""
+    df = tag_routes(_prefilter(entries, rules, None), rules)
+    return df.where(F.col("outcome") != QUARANTINED)
+
+
+def quarantined(entries: DataFrame, rules: RouteRules) -> DataFrame:
+    """Rows of the routed logs whose payload is NULL or not a JSON object, as they came."""
+    df = tag_routes(_prefilter(entries, rules, None), rules)
+    return df.where(F.col("outcome") == QUARANTINED).select(*entries.columns)

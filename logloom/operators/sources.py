@@ -5,16 +5,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.operators.routing import ASSISTANT, NOTEBOOK, RouteRules, routed, with_payload
+from logloom.functions import json as J
+from logloom.operators.routing import ASSISTANT, NOTEBOOK, RouteRules, routed
 
 RAW_COLUMNS = ["insert_id", "timestamp", "log_name", "trace", "json_payload", "payload"]
 
 
+def text_hint(methods: list[str]) -> F.Column:
+    """Cheap text test that every payload naming one of ``methods`` passes.
+
+    It lets most rows skip the JSON parse.  Payloads with ``\\u`` escapes
+    are always let through, so an escaped method name is never missed.
+    """
+    hint = F.instr("json_payload", "\\u") > 0
+    for m in methods:
+        hint = hint | (F.instr("json_payload", m) > 0)
+    return hint
+
+
+def legacy_raw(legacy: DataFrame) -> DataFrame:
+    """The legacy search history with its parsed payload; every row kept."""
+    return J.with_parsed(legacy).select(*RAW_COLUMNS)
+
+
 def assistant_raw(logs: DataFrame, rules: RouteRules, legacy: DataFrame | None = None) -> DataFrame:
     """Routed assistant entries plus the legacy search history; repeats kept."""
     df = routed(logs, rules, ASSISTANT).select(*RAW_COLUMNS)
     if legacy is not None:
-        df = df.unionByName(with_payload(legacy).select(*RAW_COLUMNS))
+        df = df.unionByName(legacy_raw(legacy))
     return df
 
 
@@ -24,12 +42,5 @@ def notebook_raw(logs: DataFrame, rules: RouteRules) -> DataFrame:
 
 
 def method_raw(logs: DataFrame, rules: RouteRules, methods: list[str]) -> DataFrame:
-    """Routed entries of some methods, with every log column and the parsed payload.
-
-    A cheap text test skips the JSON parse for rows that cannot name any of
-    the methods; rows with escapes are always parsed.
-    """
-    hint = F.instr("json_payload", "\\u") > 0
-    for m in methods:
-        hint = hint | (F.instr("json_payload", m) > 0)
-    return routed(logs.where(hint), rules, methods=methods)
+    """Routed entries of some methods, with every log column and the parsed payload."""
+    return routed(logs.where(text_hint(methods)), rules, methods=methods)

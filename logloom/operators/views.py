@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions import json as J
-from logloom.operators.joins import bounded_broadcast
-from logloom.operators.routing import with_payload
+from logloom.operators.sources import text_hint
 
 ASSISTANT_COLUMNS = [
     "request", "response", "serviceLabel", "methodName", "userIamPrincipal", "userQuery",
@@ -27,9 +26,6 @@ NOTEBOOK_COLUMNS = [
 ]
 ARCHIVE_COLUMNS = ASSISTANT_COLUMNS[:-1]
 
-# Agent names are joined by broadcast when the mapping has at most this many rows.
-MAX_BROADCAST_MAPPINGS = 1_000_000
-
 _AGENT_METHOD = "CreateAgent"
 
 
@@ -47,19 +43,36 @@ def _common(p: Column) -> list[Column]:
     ]
 
 
-def flatten_assistant(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """Assistant columns of each entry, before the agent-name join."""
+QUERY_PATHS = ["request.query.parts[0].text", "request.query", "request.userEvent.eventType"]
+ENGINE_PATHS = ["request.name", "request.parent", "logMetadata.name", "response.name"]
+
+
+def assistant_query(p: Column) -> Column:
+    """The assistant view's prompt: first part's text, else the query, else the event type."""
+    return J.first_text(p, QUERY_PATHS)
+
+
+def assistant_engine(p: Column) -> Column:
+    """The assistant view's engine id, from the first candidate path that names one."""
+    return J.first_resource_id(p, ENGINE_PATHS, "engines")
+
+
+def flatten_assistant(raw: DataFrame, strict: bool = False, extra: list[Column] | None = None) -> DataFrame:
+    """Assistant columns of each entry, before the agent-name join.
+
+    ``extra`` adds further expressions over ``payload`` after ``timestamp``.
+    """
     p = _p()
-    df = with_payload(raw)
+    df = J.with_parsed(raw)
     if not strict:
         cols = _common(p) + [
-            J.first_text(p, ["request.query.parts[0].text", "request.query", "request.userEvent.eventType"]).alias("userQuery"),
+            assistant_query(p).alias("userQuery"),
             J.text(p, "serviceTextReply").alias("serviceTextReply"),
             J.first_text(p, ["response.assistToken", "response.attributionToken"]).alias("serviceAttributionToken"),
             J.text(p, "logMetadata.serviceName").alias("serviceName"),
             J.first_resource_id(p, ["response.answer.name", "request.userEvent.feedback.conversationInfo.session"], "sessions").alias("session_id"),
             J.first_resource_id(p, ["response.answer.name"], "assistAnswers").alias("answer_id"),
-            J.first_resource_id(p, ["request.name", "request.parent", "logMetadata.name", "response.name"], "engines").alias("engine_id"),
+            assistant_engine(p).alias("engine_id"),
         ]
     else:
         def both(camel: str) -> Column:
@@ -78,18 +91,16 @@ def flatten_assistant(raw: DataFrame, strict: bool = False) -> DataFrame:
             J.first_resource_id(p, ["response.answer.name"], "assistAnswers", exact=True).alias("answer_id"),
             J.first_resource_id(p, ["request.name", "request.parent", "logMetadata.name", "response.name"], "engines", exact=True).alias("engine_id"),
         ]
-    return df.select(*cols, F.col("timestamp"))
+    return df.select(*cols, F.col("timestamp"), *(extra or []))
 
 
 def _agent_candidates(raw: DataFrame) -> DataFrame:
-    # A cheap text test lets Parquet rows without the method name skip the
-    # JSON parse; payloads with escapes are always parsed, so none is missed.
-    hint = (F.instr("json_payload", _AGENT_METHOD) > 0) | (F.instr("json_payload", "\\u") > 0)
-    return with_payload(raw.where(hint))
+    # Rows that cannot name the method skip the JSON parse.
+    return J.with_parsed(raw.where(text_hint([_AGENT_METHOD])))
 
 
-def agent_entries(raw: DataFrame, strict: bool = False) -> DataFrame:
-    """Agent creation entries with their engine, display name and timestamp."""
+def agent_entries(raw: DataFrame, strict: bool = False, keep: list[str] | None = None) -> DataFrame:
+    """Agent creation entries with their engine, display name and timestamp (and ``keep`` columns)."""
     p = _p()
     df = _agent_candidates(raw)
     if not strict:
@@ -102,7 +113,7 @@ def agent_entries(raw: DataFrame, strict: bool = False) -> DataFrame:
         name = J.first_text(p, ["request.agent.displayname", "request.agent.displayName",
                                 "response.displayname", "response.displayName"], exact=True)
     return (df.where(method == _AGENT_METHOD)
-            .select(engine.alias("engine_id"), name.alias("agent_display_name"), F.col("timestamp")))
+            .select(engine.alias("engine_id"), name.alias("agent_display_name"), F.col("timestamp"), *(keep or [])))
 
 
 def agent_mappings(raw: DataFrame, strict: bool = False) -> DataFrame:
@@ -121,25 +132,27 @@ def latest_agent_names(raw: DataFrame) -> DataFrame:
             .agg(F.max_by("agent_display_name", F.struct("timestamp", "agent_display_name")).alias("agent_display_name")))
 
 
-def with_agent_names(flat: DataFrame, names: DataFrame,
-                     max_broadcast_rows: int = MAX_BROADCAST_MAPPINGS) -> DataFrame:
+def with_agent_names(flat: DataFrame, names: DataFrame) -> DataFrame:
     """Left join of entries to agent names on ``engine_id``.
 
     Each matching name gives one row, so an engine with n names repeats its
     entries n times; a NULL name, or no match, gives the engine id.  NULL ids
-    never match.  The name table is broadcast only when its row count is
-    within ``max_broadcast_rows``; otherwise both sides are shuffled on the
-    engine id and adaptive execution splits a hot engine.
+    never match.
+
+    The name table is an aggregate whose size is only known at run time, so
+    no broadcast is forced: adaptive execution measures the finished name
+    stage and turns the join into a broadcast join when it is under
+    ``spark.sql.adaptive.autoBroadcastJoinThreshold``.  Beyond that size it
+    stays a sort-merge join on the engine id, where skew-join handling splits
+    the partition of a hot engine.
     """
     m = names.select(F.col("engine_id").alias("_m_engine"), F.col("agent_display_name").alias("_m_name"))
-    m = bounded_broadcast(m, max_broadcast_rows)
     out = flat.join(m, flat.engine_id == m._m_engine, "left")
     return out.select(*[c for c in flat.columns if c != "agent_display_name"],
                       F.coalesce(F.col("_m_name"), F.col("engine_id")).alias("agent_display_name"))
 
 
-def assistant_logs(raw: DataFrame, mapping: str = "all", strict: bool = False,
-                   max_broadcast_rows: int = MAX_BROADCAST_MAPPINGS) -> DataFrame:
+def assistant_logs(raw: DataFrame, mapping: str = "all", strict: bool = False) -> DataFrame:
     """The assistant view: flat columns plus the engine's agent name.
 
     ``mapping="all"`` joins every distinct name of an engine (entries repeat
@@ -153,13 +166,13 @@ def assistant_logs(raw: DataFrame, mapping: str = "all", strict: bool = False,
         names = latest_agent_names(raw)
     else:
         raise ValueError(f"mapping must be 'all' or 'latest', not {mapping!r}")
-    return with_agent_names(flat, names, max_broadcast_rows).select(*ASSISTANT_COLUMNS)
+    return with_agent_names(flat, names).select(*ASSISTANT_COLUMNS)
 
 
 def notebook_logs(raw: DataFrame) -> DataFrame:
     """The notebook view; the attribution token column is always NULL."""
     p = _p()
-    df = with_payload(raw)
+    df = J.with_parsed(raw)
     return df.select(
         *_common(p),
         J.text(p, "request.userQuery").alias("userQuery"),
@@ -173,7 +186,7 @@ def notebook_logs(raw: DataFrame) -> DataFrame:
 def archive_logs(entries: DataFrame) -> DataFrame:
     """The archive view over every method, with no agent-name join."""
     p = _p()
-    df = with_payload(entries)
+    df = J.with_parsed(entries)
     return df.select(
         *_common(p),
         J.first_text(p, ["request.query.parts[0].text", "request.query"]).alias("userQuery"),

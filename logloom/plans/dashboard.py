@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions import json as J
-from logloom.operators import metrics, routing, tokens, views
+from logloom.operators import metrics, routing, sources, tokens, views
+from logloom.operators.routing import RouteRules
 from logloom.plans.inputs import Inputs
+from logloom.sources.routed import read_routed
 
 
 def assistant_logs(spark: SparkSession, root: str) -> DataFrame:
@@ -128,3 +130,27 @@ def daily_tokens(spark: SparkSession, root: str) -> DataFrame:
 def latest_token_usage(spark: SparkSession, root: str) -> DataFrame:
     """The five newest token rows."""
     return metrics.latest_token_usage(Inputs(spark, root).token_usage())
+
+
+def assistant_logs_over_routed(spark: SparkSession, routed_path: str, legacy: DataFrame | None,
+                               rules: RouteRules) -> DataFrame:
+    """The assistant view over a routed table (batch or stream output) plus the legacy history.
+
+    Only the assistant method folders are read; the routed rows already
+    passed the routing test, so only their payloads are parsed.
+    """
+    rows = read_routed(spark, routed_path, "assistant", rules.methods("assistant")).select(*sources.RAW_COLUMNS[:-1])
+    raw = J.with_parsed(rows)
+    if legacy is not None:
+        raw = raw.unionByName(sources.legacy_raw(legacy))
+    return views.assistant_logs(raw)
+
+
+def kpis_over_routed(spark: SparkSession, routed_path: str, legacy: DataFrame | None, rules: RouteRules) -> DataFrame:
+    """Headline counts over everything written to a routed table so far, plus the legacy history."""
+    return metrics.kpis(assistant_logs_over_routed(spark, routed_path, legacy, rules))
+
+
+def archive_logs(spark: SparkSession, root: str) -> DataFrame:
+    """Every well-formed archive line flattened, all methods, no agent names."""
+    return Inputs(spark, root).archive_logs()

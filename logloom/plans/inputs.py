@@ -6,11 +6,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logloom.operators import sources, tokens, views
+from logloom.operators import events, sources, tokens, views
 from logloom.operators.routing import RouteRules
 from logloom.session import use_utc
+from logloom.sources.archive import archive_entries
 from logloom.sources.tables import Tables
 
+ASSIST_METHODS = ["StreamAssist", "Assist"]
+
 
 class Inputs:
     """Tables of a data folder and the frames most queries start from."""
@@ -48,3 +51,12 @@ class Inputs:
 
     def token_usage(self) -> DataFrame:
         return tokens.token_usage(self.span_tokens(), self.trace_prompts())
+
+    def user_events(self) -> DataFrame:
+        return events.user_events(self.method_raw("WriteUserEvent"))
+
+    def archive_entries(self) -> DataFrame:
+        return archive_entries(self.tables.archive_line)
+
+    def archive_logs(self) -> DataFrame:
+        return views.archive_logs(self.archive_entries())

@@ -1,0 +1,17 @@
+"""Reference SQL for DuckDB that states what some queries return.
+
+Each ``<query>.sql`` file beside this module is a DuckDB query over the input
+tables registered as views under their table names.  Tests run both the
+Spark query and the SQL and compare the results.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+SQL_DIR = Path(__file__).parent / "sql"
+
+
+def oracle_queries() -> dict[str, str]:
+    """Query name to DuckDB SQL, for every query that has a reference."""
+    return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -23,23 +23,33 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be set to a folder every executor can reach.  When
-    it is unset and Spark runs in local mode, a fresh temporary folder is
-    created and registered, which is what tests and single-machine runs need.
+    On a cluster this must be set to a folder every executor can reach; jobs
+    write their tables, stream checkpoints and lineage checkpoints below it.
+    Only when it is unset and Spark runs in local mode (tests, one machine)
+    is a fresh temporary folder created and registered.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
-    root = tempfile.mkdtemp(prefix="logloom-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        current = sc.getCheckpointDir()
+        # The context keeps its checkpoints in a unique subfolder of the root.
+        root = current.rsplit("/", 1)[0] if current else None
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write")
+        root = tempfile.mkdtemp(prefix="logloom-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    root = root.rstrip("/")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` usable: register the shared root if needed."""
+    checkpoint_root(spark)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a writing job, under the shared root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

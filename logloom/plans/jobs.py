@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators import views
-from logloom.operators.routing import DROPPED, RouteRules, archivable, quarantined, tag_routes
+from logloom.operators.routing import ASSISTANT, DROPPED, RouteRules, archivable, quarantined, routed, tag_routes
 from logloom.plans.inputs import Inputs
 from logloom.session import ensure_checkpoint_dir, run_folder
 from logloom.sources.archive import archive_lines, archived_hours, write_archive
-from logloom.operators.sources import assistant_raw
 from logloom.sources.routed import LOG_COLUMNS, read_available, read_routed, routing_counts, try_read_parquet, write_routed
 from logloom.sources.store import VersionedTable
 from logloom.sources.tables import LEGACY_SEARCH_LOG, table_path
@@ -140,7 +139,7 @@ def upsert_daily_volume(spark: SparkSession, root: str) -> DataFrame:
     """
     i = Inputs(spark, root)
     ensure_checkpoint_dir(spark)
-    rows = arrival_batches(assistant_raw(i.tables.activity_log, i.rules)).where(F.col("timestamp").isNotNull())
+    rows = arrival_batches(routed(i.tables.activity_log, i.rules, ASSISTANT)).where(F.col("timestamp").isNotNull())
     deltas = (rows.groupBy("batch", F.date_format("timestamp", "yyyy-MM-dd").alias("date"))
               .agg(F.count(F.lit(1)).alias("count")).checkpoint())
     table = VersionedTable(spark, run_folder(spark, "daily-volume"), DAILY_VOLUME_SCHEMA)

@@ -46,7 +46,7 @@ def _json(text: str) -> str:
 
 
 def _is_object(text: str) -> str:
-    return f"(json_valid({text}) AND regexp_matches({text}, '^\\s*\\{{'))"
+    return f"COALESCE(json_valid({text}) AND regexp_matches({text}, '^\\s*\\{{'), false)"
 
 
 # Routed rows of the activity log with their parsed payload ``j``, method and product.

@@ -76,7 +76,7 @@ def set_aside_lines(spark: SparkSession, path: str) -> DataFrame:
     files = [r.object_name for r in bad_files.collect()]
     if not files:
         return spark.createDataFrame([], "object_name string, line_number int, line string")
-    whole = spark.read.option("wholetext", "true").text(files)
+    whole = spark.read.text(files, wholetext=True)
     numbered = whole.select(
         F.col("_metadata.file_path").alias("object_name"),
         F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias("_i", "line"))

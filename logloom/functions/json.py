@@ -99,8 +99,17 @@ def scalar_text(x: Column) -> Column:
 
 
 def text_at(v: Column, path: str) -> Column:
-    """Scalar text at exactly one spelling of a path."""
-    return scalar_text(node(v, path))
+    """Scalar text at exactly one spelling of a path.
+
+    The text is read straight from the path, without first copying the
+    sub-document out as a variant of its own; only a value whose text starts
+    like a container has its type checked.
+    """
+    vp = variant_path(path)
+    txt = F.try_variant_get(v, vp, "string")
+    kind = F.schema_of_variant(F.variant_get(v, vp, "variant"))
+    container = txt.substr(1, 1).isin("{", "[") & (kind.startswith("OBJECT") | kind.startswith("ARRAY"))
+    return F.when(container, F.lit(None).cast("string")).otherwise(txt)
 
 
 def text(v: Column, path: str) -> Column:

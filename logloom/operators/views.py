@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions import json as J
 from logloom.operators.sources import text_hint
+from logloom.session import ensure_checkpoint_dir
 
 ASSISTANT_COLUMNS = [
     "request", "response", "serviceLabel", "methodName", "userIamPrincipal", "userQuery",
@@ -132,21 +133,28 @@ def latest_agent_names(raw: DataFrame) -> DataFrame:
             .agg(F.max_by("agent_display_name", F.struct("timestamp", "agent_display_name")).alias("agent_display_name")))
 
 
-def with_agent_names(flat: DataFrame, names: DataFrame) -> DataFrame:
+# The name table is broadcast only when it has at most this many rows (about 10 MB).
+MAX_BROADCAST_NAMES = 100_000
+
+
+def with_agent_names(flat: DataFrame, names: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_NAMES) -> DataFrame:
     """Left join of entries to agent names on ``engine_id``.
 
     Each matching name gives one row, so an engine with n names repeats its
     entries n times; a NULL name, or no match, gives the engine id.  NULL ids
     never match.
 
-    The name table is an aggregate whose size is only known at run time, so
-    no broadcast is forced: adaptive execution measures the finished name
-    stage and turns the join into a broadcast join when it is under
-    ``spark.sql.adaptive.autoBroadcastJoinThreshold``.  Beyond that size it
-    stays a sort-merge join on the engine id, where skew-join handling splits
-    the partition of a hot engine.
+    The name table has one row per (engine, name) pair, which tracks the
+    number of agents, not the volume of activity.  It is materialised once
+    with a reliable checkpoint and counted; within ``max_broadcast_rows`` it
+    is broadcast, so the entries are joined where they are read and never
+    shuffled.  Beyond the bound the join stays a sort-merge join on the
+    engine id, where adaptive execution splits the partition of a hot engine.
     """
-    m = names.select(F.col("engine_id").alias("_m_engine"), F.col("agent_display_name").alias("_m_name"))
+    ensure_checkpoint_dir(names.sparkSession)
+    m = names.select(F.col("engine_id").alias("_m_engine"), F.col("agent_display_name").alias("_m_name")).checkpoint()
+    if m.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        m = F.broadcast(m)
     out = flat.join(m, flat.engine_id == m._m_engine, "left")
     return out.select(*[c for c in flat.columns if c != "agent_display_name"],
                       F.coalesce(F.col("_m_name"), F.col("engine_id")).alias("agent_display_name"))

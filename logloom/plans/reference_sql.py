@@ -42,7 +42,7 @@ def _day(ts: str) -> str:
 
 
 def _json(text: str) -> str:
-    return f"CASE WHEN json_valid({text}) THEN ({text})::JSON END"
+    return f"TRY_CAST({text} AS JSON)"
 
 
 def _is_object(text: str) -> str:
@@ -251,7 +251,7 @@ FROM activity_log WHERE timestamp IS NOT NULL GROUP BY 1"""
 
 _ARCHIVE_ENTRIES = f"""
 archive_entries AS (
-  SELECT object_name, line_number, (line)::JSON AS e FROM archive_line WHERE {_is_object('line')}
+  SELECT object_name, line_number, TRY_CAST(line AS JSON) AS e FROM archive_line WHERE {_is_object('line')}
 )"""
 
 METHOD_COUNTS = f"""WITH {_ARCHIVE_ENTRIES}
@@ -323,6 +323,290 @@ SELECT {_day('timestamp')} AS date, method_name AS methodName, count(*) AS calls
        count(*) FILTER (WHERE severity = 'ERROR') AS error_severity
 FROM routed WHERE method_name IN ('StreamAssist', 'Assist') AND timestamp IS NOT NULL GROUP BY 1, 2"""
 
+# The assistant view with one agent name per engine: the newest named creation entry.
+LATEST_VIEW = ASSISTANT_VIEW + """,
+latest_names AS (
+  SELECT engine_id, agent_display_name FROM (
+    SELECT engine_id, agent_display_name,
+           row_number() OVER (PARTITION BY engine_id
+                              ORDER BY timestamp DESC NULLS LAST, agent_display_name COLLATE "C" DESC) AS rn
+    FROM agent_rows WHERE engine_id IS NOT NULL AND agent_display_name IS NOT NULL)
+  WHERE rn = 1
+),
+latest_logs AS (
+  SELECT f.*, COALESCE(n.agent_display_name, f.engine_id) AS agent_display_name
+  FROM flat f LEFT JOIN latest_names n ON f.engine_id = n.engine_id
+)"""
+
+ENGINE_USAGE = f"""WITH {LATEST_VIEW}
+SELECT engine_id, max(agent_display_name) AS agent_display_name, count(*) AS entries,
+       count(DISTINCT userIamPrincipal) AS users, count(DISTINCT session_id) AS sessions,
+       count(DISTINCT answer_id) AS answers, min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM latest_logs GROUP BY engine_id"""
+
+SESSION_SUMMARY = f"""WITH {LATEST_VIEW}
+SELECT session_id,
+       first(userIamPrincipal ORDER BY timestamp ASC NULLS LAST, userIamPrincipal COLLATE "C" ASC)
+         FILTER (WHERE userIamPrincipal IS NOT NULL) AS user_principal,
+       first(engine_id ORDER BY timestamp ASC NULLS LAST, engine_id COLLATE "C" ASC)
+         FILTER (WHERE engine_id IS NOT NULL) AS engine_id,
+       count(*) AS entries, count(DISTINCT answer_id) AS answers,
+       count(*) FILTER (WHERE methodName = 'WriteUserEvent') AS feedback,
+       min(timestamp) AS first_seen, max(timestamp) AS last_seen,
+       CAST(floor((epoch_us(max(timestamp)) - epoch_us(min(timestamp))) / 1000000) AS BIGINT) AS duration_seconds
+FROM latest_logs WHERE session_id IS NOT NULL GROUP BY session_id"""
+
+DAILY_NEW_USERS = f"""WITH {LATEST_VIEW},
+firsts AS (SELECT userIamPrincipal, min(timestamp) AS first_ts FROM latest_logs
+           WHERE userIamPrincipal IS NOT NULL AND timestamp IS NOT NULL GROUP BY 1),
+per_day AS (SELECT {_day('first_ts')} AS date, count(*) AS new_users FROM firsts GROUP BY 1)
+SELECT date, new_users, CAST(sum(new_users) OVER (ORDER BY date) AS BIGINT) AS cumulative_users
+FROM per_day ORDER BY date"""
+
+TOP_QUERIES_PER_ENGINE = f"""WITH {LATEST_VIEW},
+counts AS (
+  SELECT engine_id, userQuery AS query, count(*) AS count FROM latest_logs
+  WHERE engine_id IS NOT NULL AND userQuery IS NOT NULL AND userQuery <> '' AND NOT starts_with(userQuery, '{{"')
+  GROUP BY 1, 2)
+SELECT engine_id, CAST(rank AS INTEGER) AS rank, query, count FROM (
+  SELECT *, row_number() OVER (PARTITION BY engine_id ORDER BY count DESC, query COLLATE "C" ASC) AS rank FROM counts)
+WHERE rank <= 3"""
+
+_BOTH_PRODUCTS = LATEST_VIEW + f""",
+nb AS (
+  SELECT timestamp, {_s('j', 'logMetadata.methodName')} AS methodName,
+         {_s('j', 'userIamPrincipal')} AS userIamPrincipal
+  FROM routed WHERE product = 'notebook'
+),
+both_products AS (
+  SELECT 'assistant' AS product, userIamPrincipal, session_id, timestamp, methodName FROM latest_logs
+  UNION ALL
+  SELECT 'notebook', userIamPrincipal, NULL, timestamp, methodName FROM nb
+)"""
+
+DAILY_ACTIVE_USERS = f"""WITH {_BOTH_PRODUCTS}
+SELECT {_day('timestamp')} AS date, product, count(DISTINCT userIamPrincipal) AS users, count(*) AS entries
+FROM both_products WHERE timestamp IS NOT NULL GROUP BY 1, 2
+UNION ALL
+SELECT {_day('timestamp')}, 'all', count(DISTINCT userIamPrincipal), count(*)
+FROM both_products WHERE timestamp IS NOT NULL GROUP BY 1"""
+
+USER_ACTIVITY_PROFILE = f"""WITH {_BOTH_PRODUCTS},
+method_counts AS (
+  SELECT userIamPrincipal, methodName, count(*) AS n FROM both_products
+  WHERE userIamPrincipal IS NOT NULL AND methodName IS NOT NULL GROUP BY 1, 2),
+top AS (
+  SELECT userIamPrincipal, methodName FROM (
+    SELECT *, row_number() OVER (PARTITION BY userIamPrincipal ORDER BY n DESC, methodName COLLATE "C" ASC) AS rn
+    FROM method_counts) WHERE rn = 1)
+SELECT b.userIamPrincipal AS "user",
+       count(*) FILTER (WHERE product = 'assistant') AS assistant_entries,
+       count(*) FILTER (WHERE product = 'notebook') AS notebook_entries,
+       count(DISTINCT session_id) AS sessions, min(timestamp) AS first_seen, max(timestamp) AS last_seen,
+       any_value(t.methodName) AS top_method
+FROM both_products b LEFT JOIN top t ON b.userIamPrincipal = t.userIamPrincipal
+WHERE b.userIamPrincipal IS NOT NULL GROUP BY 1"""
+
+RECENT_ACTIVITY = f"""WITH {ASSISTANT_VIEW}
+SELECT "user", query, timestamp FROM (
+  SELECT COALESCE(userIamPrincipal, 'Anonymous') AS "user", COALESCE(userQuery, methodName) AS query,
+         strftime(timestamp AT TIME ZONE 'UTC', '%H:%M:%S') AS timestamp, timestamp AS ts
+  FROM assistant_logs)
+ORDER BY timestamp DESC NULLS LAST, ts DESC NULLS LAST, "user" COLLATE "C" ASC, query COLLATE "C" ASC LIMIT 5"""
+
+RECENT_ACTIVITY_BY_TIME = f"""WITH {ASSISTANT_VIEW}
+SELECT "user", query, timestamp FROM (
+  SELECT COALESCE(userIamPrincipal, 'Anonymous') AS "user", COALESCE(userQuery, methodName) AS query,
+         strftime(timestamp AT TIME ZONE 'UTC', '%H:%M:%S') AS timestamp, timestamp AS ts
+  FROM assistant_logs)
+ORDER BY ts DESC NULLS LAST, "user" COLLATE "C" ASC, query COLLATE "C" ASC LIMIT 5"""
+
+ROUTE_ACTIVITY_LOGS = f"""WITH {TAGGED}
+SELECT product, lower(method_name) AS method, count(*) AS rows FROM routed GROUP BY 1, 2"""
+
+ARCHIVE_ACTIVITY_LOGS = f"""WITH {TAGGED}
+SELECT date_trunc('hour', receive_timestamp) AS hour, count(*) AS entries
+FROM tagged WHERE is_obj AND log_name IN (SELECT log_name FROM route_rule) GROUP BY 1"""
+
+ASSISTANT_SOURCE_UNION = f"""WITH {TAGGED}
+SELECT 'routed' AS source, lower(method_name) AS method, timestamp, json_payload FROM routed WHERE product = 'assistant'
+UNION ALL
+SELECT 'legacy', 'search', timestamp, json_payload FROM legacy_search_log"""
+
+UPSERT_DAILY_VOLUME = f"""WITH {TAGGED}
+SELECT {_day('timestamp')} AS date, count(*) AS count,
+       count(DISTINCT {_day('receive_timestamp')}) AS batches
+FROM routed WHERE product = 'assistant' AND timestamp IS NOT NULL GROUP BY 1"""
+
+UPSERT_AGENT_NAMES = f"""WITH {TAGGED},
+named AS (
+  SELECT {_first_id('j', 'engines', 'request.name', 'response.name', 'request.parent')} AS engine_id,
+         {_first('j', 'request.agent.displayName', 'response.displayName')} AS agent_display_name,
+         timestamp
+  FROM routed WHERE method_name = 'CreateAgent')
+SELECT engine_id, agent_display_name, timestamp AS updated_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY engine_id
+                               ORDER BY timestamp DESC, agent_display_name COLLATE "C" DESC) AS rn
+  FROM named WHERE engine_id IS NOT NULL AND agent_display_name IS NOT NULL AND timestamp IS NOT NULL)
+WHERE rn = 1"""
+
+STREAM_DAILY_VOLUME = f"""WITH {TAGGED}
+SELECT {_day('timestamp')} AS date, product, count(*) AS entries
+FROM routed WHERE timestamp IS NOT NULL GROUP BY 1, 2"""
+
+MATERIALIZE_VIEWS = f"""WITH {ASSISTANT_VIEW}, {SPAN_TOKENS_CTE.strip()}, {_ARCHIVE_ENTRIES.strip()}
+SELECT 'assistant_logs' AS view, count(*) AS rows FROM assistant_logs
+UNION ALL SELECT 'notebook_logs', count(*) FROM routed WHERE product = 'notebook'
+UNION ALL SELECT 'archive_logs', count(*) FROM archive_entries
+UNION ALL SELECT 'token_usage', count(*) FROM span_tokens"""
+
+LATEST_TOKEN_USAGE = f"""WITH {TOKEN_USAGE_CTE}
+SELECT * FROM token_usage
+ORDER BY start_time DESC, user_principal COLLATE "C" ASC NULLS FIRST, query_text COLLATE "C" ASC NULLS FIRST,
+         conversation_id COLLATE "C" ASC NULLS FIRST, model COLLATE "C" ASC NULLS FIRST,
+         input_tokens ASC NULLS FIRST, output_tokens ASC NULLS FIRST
+LIMIT 5"""
+
+_FULL_TEXT = (f"COALESCE({_s('j', 'request.query.text')}, "
+              f"CASE WHEN len({_PARTS_TEXT}) > 0 THEN array_to_string({_PARTS_TEXT}, chr(10)) END)")
+
+FULL_PROMPTS = f"""WITH {TAGGED}
+SELECT insert_id, timestamp, method_name AS methodName,
+       {_first('j', 'request.query.parts[0].text', 'request.query')} AS first_part,
+       {_FULL_TEXT} AS full_prompt,
+       CAST(CASE WHEN json_type(j, '$.request.query.parts') = 'ARRAY' THEN json_array_length(j, '$.request.query.parts') END
+            AS INTEGER) AS parts
+FROM routed WHERE method_name IN ('StreamAssist', 'Assist')"""
+
+CONVERSATION_TOKENS = f"""WITH {SPAN_TOKENS_CTE}
+SELECT conversation_id, count(*) AS calls, count(DISTINCT trace_id) AS traces,
+       CAST(sum(input_tokens) AS BIGINT) AS input_tokens, CAST(sum(output_tokens) AS BIGINT) AS output_tokens,
+       min(start_time) AS first_call, max(start_time) AS last_call,
+       COALESCE(list_sort(list_distinct(list(model) FILTER (WHERE model IS NOT NULL))), []) AS models
+FROM span_tokens WHERE conversation_id IS NOT NULL GROUP BY 1"""
+
+ACTIVITY_LOG_QUALITY = f"""WITH tagged AS (
+  SELECT a.*, {_json('a.json_payload')} AS j, {_is_object('a.json_payload')} AS is_obj FROM activity_log a),
+principal AS (
+  SELECT *, COALESCE(json_type(j, '$.userIamPrincipal'), json_type(j, '$.useriamprincipal')) AS ptype FROM tagged)
+SELECT * FROM (VALUES
+  ('payload_not_object', (SELECT count(*) FROM tagged WHERE NOT is_obj)),
+  ('timestamp_null', (SELECT count(*) FROM tagged WHERE timestamp IS NULL)),
+  ('trace_unparseable', (SELECT count(*) FROM tagged WHERE trace IS NOT NULL AND regexp_extract(trace, '([^/]*)$', 1) = '')),
+  ('no_principal', (SELECT count(*) FROM principal WHERE is_obj AND ptype IS DISTINCT FROM 'VARCHAR')),
+  ('repeated_insert_id', (SELECT count(insert_id) - count(DISTINCT insert_id) FROM tagged)),
+  ('late_arrival', (SELECT count(*) FROM tagged WHERE epoch_us(receive_timestamp) - epoch_us(timestamp) > 86400000000))
+) AS t("check", rows)"""
+
+_USER_EVENTS_FULL = TAGGED + f""",
+ue AS (
+  SELECT timestamp, {_s('j', 'userIamPrincipal')} AS user_principal,
+         {_s('j', 'request.userEvent.eventType')} AS event_type,
+         {_id(_s('j', 'request.userEvent.engine'), 'engines')} AS engine_id,
+         {_s('j', 'request.userEvent.portalInfo.agentInfo.agentId')} AS agent_id,
+         {_s('j', 'request.userEvent.feedback.feedbackType')} AS feedback_type,
+         {_s('j', 'request.userEvent.feedback.comment')} AS comment,
+         {_s('j', 'request.userEvent.feedback.llmModelVersion')} AS model_version,
+         {_id(_s('j', 'request.userEvent.feedback.conversationInfo.session'), 'sessions')} AS feedback_session_id,
+         COALESCE(json_extract(j, '$.request.userEvent.feedback.reasons'),
+                  json_extract(j, '$.request.userevent.feedback.reasons')) AS reasons_json,
+         COALESCE(json_extract(j, '$.request.userEvent.documents'), json_extract(j, '$.request.userevent.documents')) AS docs_json
+  FROM routed WHERE method_name = 'WriteUserEvent'
+),
+user_events AS (
+  SELECT *,
+    CASE WHEN json_type(reasons_json) = 'ARRAY' THEN
+      list_transform(json_extract(reasons_json, '$[*]'),
+        lambda x: CASE WHEN json_type(x) IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE', 'BOOLEAN')
+                       THEN json_extract_string(x, '$') END) END AS reasons,
+    CASE WHEN json_type(docs_json) = 'ARRAY' THEN
+      list_transform(json_extract(docs_json, '$[*]'),
+        lambda x: CASE WHEN json_type(x, '$.name') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE', 'BOOLEAN')
+                       THEN json_extract_string(x, '$.name') END) END AS documents
+  FROM ue
+)"""
+
+FEEDBACK_BY_MODEL_VERSION = f"""WITH {_USER_EVENTS_FULL}
+SELECT model_version, count(*) FILTER (WHERE feedback_type = 'LIKE') AS likes,
+       count(*) FILTER (WHERE feedback_type = 'DISLIKE') AS dislikes,
+       count(*) FILTER (WHERE comment IS NOT NULL AND regexp_matches(comment, '\\S')) AS with_comment,
+       count(DISTINCT feedback_session_id) AS sessions
+FROM user_events WHERE event_type = 'add-feedback' GROUP BY 1"""
+
+FEEDBACK_REASONS = f"""WITH {_USER_EVENTS_FULL},
+numbered AS (SELECT row_number() OVER () AS rid, feedback_type, reasons FROM user_events
+             WHERE event_type = 'add-feedback' AND reasons IS NOT NULL),
+mentions AS (SELECT rid, feedback_type, unnest(reasons) AS reason FROM numbered)
+SELECT feedback_type, reason, count(*) AS mentions, count(DISTINCT rid) AS events
+FROM mentions WHERE reason IS NOT NULL GROUP BY 1, 2"""
+
+SEARCH_DOCUMENTS = f"""WITH {_USER_EVENTS_FULL},
+numbered AS (SELECT row_number() OVER () AS rid, engine_id, documents FROM user_events
+             WHERE event_type = 'search' AND documents IS NOT NULL),
+appearances AS (SELECT rid, engine_id, unnest(documents) AS document FROM numbered)
+SELECT document, count(*) AS appearances, count(DISTINCT rid) AS searches, count(DISTINCT engine_id) AS engines
+FROM appearances WHERE document IS NOT NULL GROUP BY 1
+ORDER BY appearances DESC, document COLLATE "C" ASC LIMIT 20"""
+
+DISLIKE_COMMENTS = f"""WITH {_USER_EVENTS_FULL}
+SELECT timestamp, user_principal, engine_id, feedback_session_id, model_version, reasons, comment
+FROM user_events WHERE event_type = 'add-feedback' AND feedback_type = 'DISLIKE'
+  AND comment IS NOT NULL AND regexp_matches(comment, '\\S')"""
+
+AGENT_VISITS = f"""WITH {_USER_EVENTS_FULL},
+names AS (
+  SELECT {_id(_s('j', 'response.name'), 'agents')} AS agent_id,
+         {_first('j', 'request.agent.displayName', 'response.displayName')} AS name, timestamp
+  FROM routed WHERE method_name IN ('CreateAgent', 'UpdateAgent')),
+latest AS (
+  SELECT agent_id, name FROM (
+    SELECT *, row_number() OVER (PARTITION BY agent_id ORDER BY timestamp DESC NULLS LAST, name COLLATE "C" DESC) AS rn
+    FROM names WHERE agent_id IS NOT NULL AND name IS NOT NULL) WHERE rn = 1)
+SELECT v.agent_id, l.name AS agent_name, count(*) AS visits, count(DISTINCT v.user_principal) AS users
+FROM user_events v LEFT JOIN latest l ON v.agent_id = l.agent_id
+WHERE v.event_type = 'view-category-page' AND v.agent_id IS NOT NULL GROUP BY v.agent_id, l.name"""
+
+RATED_ANSWERS = f"""WITH {TAGGED},
+feedback AS (
+  SELECT timestamp AS feedback_time, {_s('j', 'request.userEvent.feedback.feedbackType')} AS feedback_type,
+         {_s('j', 'userIamPrincipal')} AS rater,
+         {_s('j', 'request.userEvent.feedback.conversationInfo.assistToken')} AS token
+  FROM routed WHERE method_name = 'WriteUserEvent' AND {_s('j', 'request.userEvent.eventType')} = 'add-feedback'),
+answers AS (
+  SELECT {_s('j', 'response.assistToken')} AS token, timestamp AS answer_time, insert_id,
+         {_s('j', 'userIamPrincipal')} AS answer_user,
+         {_first('j', 'request.query.parts[0].text', 'request.query', 'request.userEvent.eventType')} AS prompt,
+         {_first_id('j', 'engines', 'request.name', 'request.parent', 'logMetadata.name', 'response.name')} AS engine_id
+  FROM routed WHERE method_name IN ('StreamAssist', 'Assist')),
+first_answer AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY token ORDER BY answer_time ASC NULLS LAST, insert_id COLLATE "C" ASC) AS rn
+                 FROM answers WHERE token IS NOT NULL) WHERE rn = 1)
+SELECT f.feedback_time, f.feedback_type, f.rater, a.answer_time, a.answer_user, a.prompt, a.engine_id
+FROM feedback f JOIN first_answer a ON f.token = a.token WHERE f.token IS NOT NULL"""
+
+SEARCH_USAGE_BY_ENGINE = f"""WITH {LATEST_VIEW},
+serving AS (
+  SELECT timestamp, {_s('j', 'logMetadata.methodName')} AS methodName, {_s('j', 'userIamPrincipal')} AS userIamPrincipal,
+         {_first('j', 'response.assistToken', 'response.attributionToken')} AS token,
+         COALESCE({_id(_s('j', 'request.servingConfig'), 'engines')},
+                  {_first_id('j', 'engines', 'request.name', 'request.parent', 'logMetadata.name', 'response.name')}) AS engine
+  FROM assistant_raw)
+SELECT {_day('timestamp')} AS date, engine AS engine_id, methodName, count(*) AS calls,
+       count(DISTINCT userIamPrincipal) AS users, count(token) AS with_token
+FROM serving WHERE methodName IN ('Search', 'AnswerQuery') AND timestamp IS NOT NULL GROUP BY 1, 2, 3"""
+
+HOURLY_ARCHIVE_VOLUME = f"""WITH lines AS (
+  SELECT object_name, line,
+         TRY_CAST(regexp_replace(object_name, '.*(\\d{{4}})/(\\d{{2}})/(\\d{{2}})/(\\d{{2}})[^/]*$', '\\1-\\2-\\3 \\4:00:00+00')
+                  AS TIMESTAMPTZ) AS hour,
+         {_is_object('line')} AS ok,
+         CASE WHEN {_is_object('line')} THEN {_scalar('TRY_CAST(line AS JSON)', '$.insertId')} END AS insert_id
+  FROM archive_line),
+firsts AS (SELECT insert_id, min(hour) AS first_hour FROM lines WHERE ok AND insert_id IS NOT NULL GROUP BY 1)
+SELECT l.hour, count(DISTINCT object_name) AS files, count(*) AS lines, count(*) FILTER (WHERE NOT ok) AS malformed,
+       count(*) FILTER (WHERE ok AND l.hour > f.first_hour) AS repeated
+FROM lines l LEFT JOIN firsts f ON l.insert_id = f.insert_id GROUP BY l.hour"""
+
 REFERENCE_SQL = {
     "kpis": KPIS,
     "top_users": TOP_USERS,
@@ -353,4 +637,36 @@ REFERENCE_SQL = {
     "notebook_top_users": NOTEBOOK_TOP_USERS,
     "notebook_method_daily_counts": NOTEBOOK_METHOD_DAILY_COUNTS,
     "failed_answers_by_day": FAILED_ANSWERS_BY_DAY,
+    "engine_usage": ENGINE_USAGE,
+    "session_summary": SESSION_SUMMARY,
+    "daily_new_users": DAILY_NEW_USERS,
+    "top_queries_per_engine": TOP_QUERIES_PER_ENGINE,
+    "daily_active_users": DAILY_ACTIVE_USERS,
+    "user_activity_profile": USER_ACTIVITY_PROFILE,
+    "recent_activity": RECENT_ACTIVITY,
+    "recent_activity_by_time": RECENT_ACTIVITY_BY_TIME,
+    "route_activity_logs": ROUTE_ACTIVITY_LOGS,
+    "stream_route_activity_logs": ROUTE_ACTIVITY_LOGS,
+    "archive_activity_logs": ARCHIVE_ACTIVITY_LOGS,
+    "stream_archive_activity_logs": ARCHIVE_ACTIVITY_LOGS,
+    "assistant_source_union": ASSISTANT_SOURCE_UNION,
+    "upsert_daily_volume": UPSERT_DAILY_VOLUME,
+    "upsert_agent_names": UPSERT_AGENT_NAMES,
+    "stream_daily_volume": STREAM_DAILY_VOLUME,
+    "stream_method_counts": METHOD_COUNTS,
+    "stream_span_tokens": SPAN_TOKENS,
+    "live_metrics": KPIS,
+    "materialize_views": MATERIALIZE_VIEWS,
+    "latest_token_usage": LATEST_TOKEN_USAGE,
+    "full_prompts": FULL_PROMPTS,
+    "conversation_tokens": CONVERSATION_TOKENS,
+    "activity_log_quality": ACTIVITY_LOG_QUALITY,
+    "feedback_by_model_version": FEEDBACK_BY_MODEL_VERSION,
+    "feedback_reasons": FEEDBACK_REASONS,
+    "search_documents": SEARCH_DOCUMENTS,
+    "dislike_comments": DISLIKE_COMMENTS,
+    "agent_visits": AGENT_VISITS,
+    "rated_answers": RATED_ANSWERS,
+    "search_usage_by_engine": SEARCH_USAGE_BY_ENGINE,
+    "hourly_archive_volume": HOURLY_ARCHIVE_VOLUME,
 }

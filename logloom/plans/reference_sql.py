@@ -607,6 +607,65 @@ SELECT l.hour, count(DISTINCT object_name) AS files, count(*) AS lines, count(*)
        count(*) FILTER (WHERE ok AND l.hour > f.first_hour) AS repeated
 FROM lines l LEFT JOIN firsts f ON l.insert_id = f.insert_id GROUP BY l.hour"""
 
+ARCHIVE_VS_STREAM_RECONCILIATION = f"""WITH {TAGGED}, {_ARCHIVE_ENTRIES.strip()},
+sides AS (
+  SELECT insert_id, timestamp, method_name AS methodName, 0 AS side FROM tagged2
+  WHERE is_obj AND log_name IN (SELECT log_name FROM route_rule)
+  UNION ALL
+  SELECT {_scalar('e', '$.insertId')}, TRY_CAST(json_extract_string(e, '$.timestamp') AS TIMESTAMPTZ),
+         {_s("json_extract(e, '$.jsonPayload')", 'logMetadata.methodName')}, 1
+  FROM archive_entries
+),
+placed AS (
+  SELECT insert_id,
+         first(timestamp ORDER BY side, timestamp ASC NULLS LAST, methodName COLLATE "C" ASC NULLS FIRST) AS ts,
+         first(methodName ORDER BY side, timestamp ASC NULLS LAST, methodName COLLATE "C" ASC NULLS FIRST) AS methodName,
+         bool_or(side = 1) AS in_archive, bool_or(side = 0) AS in_log
+  FROM sides WHERE insert_id IS NOT NULL GROUP BY insert_id
+)
+SELECT {_day('ts')} AS date, methodName, count(*) FILTER (WHERE in_archive) AS archived,
+       count(*) FILTER (WHERE in_log) AS logged, count(*) FILTER (WHERE in_archive AND in_log) AS both
+FROM placed GROUP BY 1, 2"""
+
+_TRACE_ROOTS = """
+nodes AS (SELECT trace_id, span_id, any_value(parent_span_id) AS parent_span_id, any_value(name) AS name
+          FROM trace_span GROUP BY 1, 2),
+links AS (SELECT n.trace_id, n.span_id, p.span_id AS parent FROM nodes n
+          LEFT JOIN nodes p ON n.trace_id = p.trace_id AND n.parent_span_id = p.span_id),
+walk AS (
+  SELECT trace_id, span_id, span_id AS cur, 0 AS depth, [span_id] AS seen, false AS cycle FROM links
+  UNION ALL
+  SELECT w.trace_id, w.span_id, l.parent, w.depth + 1, list_append(w.seen, l.parent), list_contains(w.seen, l.parent)
+  FROM walk w JOIN links l ON w.trace_id = l.trace_id AND w.cur = l.span_id
+  WHERE l.parent IS NOT NULL AND NOT w.cycle
+),
+ends AS (
+  SELECT trace_id, span_id, arg_max(cur, depth) AS cur, max(depth) AS depth, bool_or(cycle) AS cycle
+  FROM walk GROUP BY 1, 2
+),
+roots AS (
+  SELECT e.trace_id, e.span_id, CASE WHEN NOT e.cycle THEN e.cur END AS root_span_id,
+         CASE WHEN NOT e.cycle THEN n.name END AS root_name, CAST(CASE WHEN NOT e.cycle THEN e.depth END AS INTEGER) AS depth
+  FROM ends e LEFT JOIN nodes n ON e.trace_id = n.trace_id AND e.cur = n.span_id
+)"""
+
+TRACE_ROOT_SPANS = f"""WITH RECURSIVE {_TRACE_ROOTS.strip()}
+SELECT trace_id, span_id, root_span_id, root_name, depth FROM roots"""
+
+ROOT_SPAN_TOKENS = f"""WITH RECURSIVE {_TRACE_ROOTS.strip()},
+spans_parsed AS (SELECT s.*, {_json('s.attributes')} AS a
+                 FROM (SELECT * FROM trace_span QUALIFY row_number() OVER (PARTITION BY trace_id, span_id) = 1) s),
+calls AS (
+  SELECT trace_id, span_id, {_int_attr('a', 'gen_ai.usage.input_tokens')} AS input_tokens,
+         {_int_attr('a', 'gen_ai.usage.output_tokens')} AS output_tokens
+  FROM spans_parsed WHERE name LIKE 'generate_content%' AND json_type(a, '$."gen_ai.usage.input_tokens"') IS NOT NULL
+)
+SELECT r.trace_id, r.root_span_id, any_value(r.root_name) AS root_name, count(*) AS model_calls,
+       CAST(sum(c.input_tokens) AS BIGINT) AS input_tokens, CAST(sum(c.output_tokens) AS BIGINT) AS output_tokens,
+       max(r.depth) AS max_depth
+FROM calls c JOIN roots r ON c.trace_id = r.trace_id AND c.span_id = r.span_id
+WHERE r.root_span_id IS NOT NULL GROUP BY 1, 2"""
+
 REFERENCE_SQL = {
     "kpis": KPIS,
     "top_users": TOP_USERS,
@@ -669,4 +728,110 @@ REFERENCE_SQL = {
     "rated_answers": RATED_ANSWERS,
     "search_usage_by_engine": SEARCH_USAGE_BY_ENGINE,
     "hourly_archive_volume": HOURLY_ARCHIVE_VOLUME,
+    "archive_vs_stream_reconciliation": ARCHIVE_VS_STREAM_RECONCILIATION,
+    "trace_root_spans": TRACE_ROOT_SPANS,
+    "root_span_tokens": ROOT_SPAN_TOKENS,
+}
+
+
+def _strict(j: str, *paths: str) -> str:
+    # Exactly the given spellings, in order.
+    return "COALESCE(" + ", ".join(_scalar(j, "$." + p) for p in paths) + ")"
+
+
+def _strict_id(j: str, seg: str, *paths: str) -> str:
+    return "COALESCE(" + ", ".join(_id(_scalar(j, "$." + p), seg) for p in paths) + ")"
+
+
+_VIEW_COLUMNS = f"""
+    CAST(json_extract(j, '$.request') AS VARCHAR) AS request,
+    CAST(json_extract(j, '$.response') AS VARCHAR) AS response,
+    {_s('j', 'logMetadata.serviceLabel')} AS serviceLabel,
+    {_s('j', 'logMetadata.methodName')} AS methodName,
+    {_s('j', 'userIamPrincipal')} AS userIamPrincipal"""
+
+_FULL_FLAT = f"""
+full_flat AS (
+  SELECT {_VIEW_COLUMNS},
+    {_first('j', 'request.query.parts[0].text', 'request.query', 'request.userEvent.eventType')} AS userQuery,
+    {_s('j', 'serviceTextReply')} AS serviceTextReply,
+    {_first('j', 'response.assistToken', 'response.attributionToken')} AS serviceAttributionToken,
+    {_s('j', 'logMetadata.serviceName')} AS serviceName,
+    {_first_id('j', 'sessions', 'response.answer.name', 'request.userEvent.feedback.conversationInfo.session')} AS session_id,
+    {_first_id('j', 'assistAnswers', 'response.answer.name')} AS answer_id,
+    {_first_id('j', 'engines', 'request.name', 'request.parent', 'logMetadata.name', 'response.name')} AS engine_id,
+    timestamp
+  FROM assistant_raw
+)"""
+
+ASSISTANT_LOGS_ROWS = f"""WITH {ASSISTANT_VIEW}, {_FULL_FLAT.strip()}
+SELECT f.*, COALESCE(m.agent_display_name, f.engine_id) AS agent_display_name
+FROM full_flat f LEFT JOIN mappings m ON f.engine_id = m.engine_id"""
+
+ASSISTANT_LOGS_LATEST_NAME_ROWS = f"""WITH {LATEST_VIEW}, {_FULL_FLAT.strip()}
+SELECT f.*, COALESCE(n.agent_display_name, f.engine_id) AS agent_display_name
+FROM full_flat f LEFT JOIN latest_names n ON f.engine_id = n.engine_id"""
+
+ASSISTANT_LOGS_STRICT_KEYS_ROWS = f"""WITH {TAGGED},
+assistant_raw AS (
+  SELECT timestamp, j FROM routed WHERE product = 'assistant'
+  UNION ALL
+  SELECT timestamp, {_json('json_payload')} FROM legacy_search_log
+),
+strict_flat AS (
+  SELECT
+    CAST(json_extract(j, '$.request') AS VARCHAR) AS request,
+    CAST(json_extract(j, '$.response') AS VARCHAR) AS response,
+    {_strict('j', 'logmetadata.servicelabel', 'logMetadata.serviceLabel')} AS serviceLabel,
+    {_strict('j', 'logmetadata.methodname', 'logMetadata.methodName')} AS methodName,
+    {_strict('j', 'useriamprincipal', 'userIamPrincipal')} AS userIamPrincipal,
+    {_strict('j', 'request.query.parts[0].text', 'request.query', 'request.userEvent.eventType')} AS userQuery,
+    {_strict('j', 'servicetextreply', 'serviceTextReply')} AS serviceTextReply,
+    {_strict('j', 'response.assisttoken', 'response.attributiontoken', 'response.assistToken')} AS serviceAttributionToken,
+    {_strict('j', 'logmetadata.servicename', 'logMetadata.serviceName')} AS serviceName,
+    {_strict_id('j', 'sessions', 'response.answer.name', 'request.userEvent.feedback.conversationInfo.session')} AS session_id,
+    {_strict_id('j', 'assistAnswers', 'response.answer.name')} AS answer_id,
+    {_strict_id('j', 'engines', 'request.name', 'request.parent', 'logMetadata.name', 'response.name')} AS engine_id,
+    timestamp
+  FROM assistant_raw
+),
+strict_mappings AS (
+  SELECT DISTINCT {_strict_id('j', 'engines', 'request.name', 'response.name', 'request.parent')} AS engine_id,
+         {_strict('j', 'request.agent.displayname', 'request.agent.displayName', 'response.displayname', 'response.displayName')}
+           AS agent_display_name
+  FROM assistant_raw WHERE {_strict('j', 'logmetadata.methodname', 'logMetadata.methodName')} = 'CreateAgent'
+)
+SELECT f.*, COALESCE(m.agent_display_name, f.engine_id) AS agent_display_name
+FROM strict_flat f LEFT JOIN strict_mappings m ON f.engine_id = m.engine_id"""
+
+NOTEBOOK_LOGS_ROWS = f"""WITH {TAGGED}
+SELECT {_VIEW_COLUMNS},
+    {_s('j', 'request.userQuery')} AS userQuery,
+    {_s('j', 'serviceTextReply')} AS serviceTextReply,
+    CAST(NULL AS VARCHAR) AS serviceAttributionToken,
+    {_s('j', 'logMetadata.serviceName')} AS serviceName,
+    timestamp
+FROM routed WHERE product = 'notebook'"""
+
+ARCHIVE_LOGS_ROWS = f"""WITH {_ARCHIVE_ENTRIES.strip()},
+entries AS (SELECT TRY_CAST(json_extract_string(e, '$.timestamp') AS TIMESTAMPTZ) AS timestamp,
+                   json_extract(e, '$.jsonPayload') AS j FROM archive_entries)
+SELECT {_VIEW_COLUMNS},
+    {_first('j', 'request.query.parts[0].text', 'request.query')} AS userQuery,
+    {_s('j', 'serviceTextReply')} AS serviceTextReply,
+    {_first('j', 'response.assistToken', 'response.attributionToken')} AS serviceAttributionToken,
+    {_s('j', 'logMetadata.serviceName')} AS serviceName,
+    {_first_id('j', 'sessions', 'response.answer.name')} AS session_id,
+    {_first_id('j', 'assistAnswers', 'response.answer.name')} AS answer_id,
+    {_first_id('j', 'engines', 'request.name', 'request.servingConfig')} AS engine_id,
+    timestamp
+FROM entries"""
+
+# Views whose columns hold JSON text: equal when the JSON values are equal.
+JSON_VIEW_SQL = {
+    "assistant_logs": (ASSISTANT_LOGS_ROWS, ["request", "response"]),
+    "assistant_logs_latest_name": (ASSISTANT_LOGS_LATEST_NAME_ROWS, ["request", "response"]),
+    "assistant_logs_strict_keys": (ASSISTANT_LOGS_STRICT_KEYS_ROWS, ["request", "response"]),
+    "notebook_logs": (NOTEBOOK_LOGS_ROWS, ["request", "response"]),
+    "archive_logs": (ARCHIVE_LOGS_ROWS, ["request", "response"]),
 }

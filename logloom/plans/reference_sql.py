@@ -498,6 +498,17 @@ SELECT * FROM (VALUES
   ('late_arrival', (SELECT count(*) FROM tagged WHERE epoch_us(receive_timestamp) - epoch_us(timestamp) > 86400000000))
 ) AS t("check", rows)"""
 
+def _int_at(j: str, dotted: str) -> str:
+    # A JSON integer, or a string of an optional sign and digits, at a path in either spelling.
+    camel = "$." + dotted
+    parts = []
+    for path in (camel, camel.lower()):
+        parts.append(f"CASE WHEN json_type({j}, '{path}') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string({j}, '{path}') AS BIGINT) "
+                     f"WHEN json_type({j}, '{path}') = 'VARCHAR' AND regexp_full_match(json_extract_string({j}, '{path}'), '[+-]?[0-9]+') "
+                     f"THEN TRY_CAST(json_extract_string({j}, '{path}') AS BIGINT) END")
+    return "COALESCE(" + ", ".join(parts) + ")"
+
+
 _USER_EVENTS_FULL = TAGGED + f""",
 ue AS (
   SELECT timestamp, {_s('j', 'userIamPrincipal')} AS user_principal,
@@ -510,7 +521,13 @@ ue AS (
          {_id(_s('j', 'request.userEvent.feedback.conversationInfo.session'), 'sessions')} AS feedback_session_id,
          COALESCE(json_extract(j, '$.request.userEvent.feedback.reasons'),
                   json_extract(j, '$.request.userevent.feedback.reasons')) AS reasons_json,
-         COALESCE(json_extract(j, '$.request.userEvent.documents'), json_extract(j, '$.request.userevent.documents')) AS docs_json
+         COALESCE(json_extract(j, '$.request.userEvent.documents'), json_extract(j, '$.request.userevent.documents')) AS docs_json,
+         TRY_CAST({_s('j', 'request.userEvent.eventTime')} AS TIMESTAMPTZ) AS event_time,
+         {_s('j', 'request.userEvent.userPseudoId')} AS user_pseudo_id,
+         {_s('j', 'request.userEvent.portalInfo.portalPageType')} AS page_type,
+         {_s('j', 'request.userEvent.searchInfo.searchQuery')} AS search_query,
+         {_int_at('j', 'request.userEvent.searchInfo.offset')} AS search_offset,
+         {_s('j', 'request.userEvent.userInfo.userAgent')} AS user_agent
   FROM routed WHERE method_name = 'WriteUserEvent'
 ),
 user_events AS (
@@ -666,6 +683,12 @@ SELECT r.trace_id, r.root_span_id, any_value(r.root_name) AS root_name, count(*)
 FROM calls c JOIN roots r ON c.trace_id = r.trace_id AND c.span_id = r.span_id
 WHERE r.root_span_id IS NOT NULL GROUP BY 1, 2"""
 
+USER_EVENTS = f"""WITH {_USER_EVENTS_FULL}
+SELECT timestamp, user_principal, event_type, event_time, engine_id, user_pseudo_id, page_type, agent_id,
+       search_query, search_offset, documents, feedback_type, comment, model_version, reasons,
+       feedback_session_id, user_agent
+FROM user_events"""
+
 REFERENCE_SQL = {
     "kpis": KPIS,
     "top_users": TOP_USERS,
@@ -731,6 +754,8 @@ REFERENCE_SQL = {
     "archive_vs_stream_reconciliation": ARCHIVE_VS_STREAM_RECONCILIATION,
     "trace_root_spans": TRACE_ROOT_SPANS,
     "root_span_tokens": ROOT_SPAN_TOKENS,
+    "user_events": USER_EVENTS,
+    "stream_user_events": USER_EVENTS,
 }
 
 

@@ -79,8 +79,45 @@ def spellings(path: str) -> list[str]:
     return [path] if low == path else [path, low]
 
 
-def node(v: Column, path: str) -> Column:
+# Lookups accept the variant either as a column name or as a Column.  With a
+# name, each lookup is written as one SQL expression and handed to Spark in a
+# single call, which keeps building wide projections cheap; a Column (for
+# example a lambda variable inside ``transform``) is combined with Column
+# functions, which compute the same values.
+
+Var = Column | str
+
+_SCALAR_SQL = ("CASE WHEN substr({g}, 1, 1) IN ('{{', '[') AND (startswith({k}, 'OBJECT') OR startswith({k}, 'ARRAY')) "
+               "THEN CAST(NULL AS STRING) ELSE {g} END")
+
+
+def _lit(path: str) -> str:
+    return "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _ref(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _text_sql(v: str, path: str) -> str:
+    vp = _lit(variant_path(path))
+    g = f"try_variant_get({_ref(v)}, {vp}, 'string')"
+    k = f"schema_of_variant(variant_get({_ref(v)}, {vp}, 'variant'))"
+    return _SCALAR_SQL.format(g=g, k=k)
+
+
+def _id_sql(text_sql: str, segment: str) -> str:
+    return f"nullif(regexp_extract({text_sql}, {_lit('/' + segment + '/([^/]*)')}, 1), '')"
+
+
+def _coalesce_sql(parts: list[str]) -> str:
+    return parts[0] if len(parts) == 1 else "coalesce(" + ", ".join(parts) + ")"
+
+
+def node(v: Var, path: str) -> Column:
     """Sub-document at a dotted path, as a variant; NULL when absent."""
+    if isinstance(v, str):
+        return F.expr(f"variant_get({_ref(v)}, {_lit(variant_path(path))}, 'variant')")
     return F.variant_get(v, variant_path(path), "variant")
 
 
@@ -98,13 +135,15 @@ def scalar_text(x: Column) -> Column:
     return F.when(container, F.lit(None).cast("string")).otherwise(txt)
 
 
-def text_at(v: Column, path: str) -> Column:
+def text_at(v: Var, path: str) -> Column:
     """Scalar text at exactly one spelling of a path.
 
     The text is read straight from the path, without first copying the
     sub-document out as a variant of its own; only a value whose text starts
     like a container has its type checked.
     """
+    if isinstance(v, str):
+        return F.expr(_text_sql(v, path))
     vp = variant_path(path)
     txt = F.try_variant_get(v, vp, "string")
     kind = F.schema_of_variant(F.variant_get(v, vp, "variant"))
@@ -112,26 +151,32 @@ def text_at(v: Column, path: str) -> Column:
     return F.when(container, F.lit(None).cast("string")).otherwise(txt)
 
 
-def text(v: Column, path: str) -> Column:
+def text(v: Var, path: str) -> Column:
     """Scalar text at a path in either key spelling (camelCase first)."""
-    return F.coalesce(*[text_at(v, p) for p in spellings(path)])
+    return first_text(v, [path])
 
 
-def first_text(v: Column, paths: Sequence[str], exact: bool = False) -> Column:
+def first_text(v: Var, paths: Sequence[str], exact: bool = False) -> Column:
     """First non-NULL scalar among paths; an empty string counts as a value."""
-    cols: list[Column] = []
-    for p in paths:
-        cols.extend(text_at(v, q) for q in ([p] if exact else spellings(p)))
-    return F.coalesce(*cols)
+    spelled = [q for p in paths for q in ([p] if exact else spellings(p))]
+    if isinstance(v, str):
+        return F.expr(_coalesce_sql([_text_sql(v, q) for q in spelled]))
+    return F.coalesce(*[text_at(v, q) for q in spelled])
 
 
-def json_text(v: Column, path: str) -> Column:
+def json_text(v: Var, path: str) -> Column:
     """Sub-document at a path serialised as JSON text; NULL when absent."""
+    if isinstance(v, str):
+        return F.expr(_coalesce_sql([f"to_json(variant_get({_ref(v)}, {_lit(variant_path(q))}, 'variant'))"
+                                     for q in spellings(path)]))
     return F.coalesce(*[F.to_json(node(v, p)) for p in spellings(path)])
 
 
-def array_at(v: Column, path: str) -> Column:
+def array_at(v: Var, path: str) -> Column:
     """Array at a path, as ``array<variant>``; NULL when absent or not an array."""
+    if isinstance(v, str):
+        return F.expr(_coalesce_sql([f"try_variant_get({_ref(v)}, {_lit(variant_path(q))}, 'array<variant>')"
+                                     for q in spellings(path)]))
     return F.coalesce(*[F.try_variant_get(v, variant_path(p), "array<variant>") for p in spellings(path)])
 
 
@@ -143,16 +188,16 @@ def resource_id(path_text: Column, segment: str) -> Column:
     return F.nullif(F.regexp_extract(path_text, f"/{re.escape(segment)}/([^/]*)", 1), F.lit(""))
 
 
-def first_resource_id(v: Column, paths: Iterable[str], segment: str, exact: bool = False) -> Column:
+def first_resource_id(v: Var, paths: Iterable[str], segment: str, exact: bool = False) -> Column:
     """First non-NULL id over candidate paths.
 
     The id is taken from each candidate before falling back, so a path that
     exists but lacks the segment falls through to the next candidate.
     """
-    cols: list[Column] = []
-    for p in paths:
-        cols.extend(resource_id(text_at(v, q), segment) for q in ([p] if exact else spellings(p)))
-    return F.coalesce(*cols)
+    spelled = [q for p in paths for q in ([p] if exact else spellings(p))]
+    if isinstance(v, str):
+        return F.expr(_coalesce_sql([_id_sql(_text_sql(v, q), re.escape(segment)) for q in spelled]))
+    return F.coalesce(*[resource_id(text_at(v, q), segment) for q in spelled])
 
 
 def last_component(path_text: Column) -> Column:
@@ -160,7 +205,7 @@ def last_component(path_text: Column) -> Column:
     return F.nullif(F.substring_index(path_text, "/", -1), F.lit(""))
 
 
-def joined_part_texts(v: Column, parts_path: str = "request.query.parts") -> Column:
+def joined_part_texts(v: Var, parts_path: str = "request.query.parts") -> Column:
     """Non-NULL ``text`` values of an array of parts, in order, joined by newlines.
 
     NULL when the array is absent or holds no text; a bare ``array_join`` over
@@ -184,6 +229,6 @@ def integer_value(x: Column) -> Column:
     return F.when(ok, txt.try_cast("bigint"))
 
 
-def first_integer(v: Column, path: str) -> Column:
+def first_integer(v: Var, path: str) -> Column:
     """``integer_value`` at a path in either key spelling (camelCase first)."""
     return F.coalesce(*[integer_value(node(v, p)) for p in spellings(path)])

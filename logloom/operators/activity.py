@@ -186,7 +186,7 @@ def failed_answers_by_day(raw: DataFrame) -> DataFrame:
 
     ``raw`` holds parsed assist entries with ``severity``.
     """
-    p = F.col("payload")
+    p = "payload"
     df = _dated(J.with_parsed(raw).select(
         "timestamp", "severity",
         J.text(p, "logMetadata.methodName").alias("methodName"),

@@ -59,7 +59,7 @@ def event_columns(p: Column) -> list[Column]:
 def user_events(raw: DataFrame) -> DataFrame:
     """One typed row per ``WriteUserEvent`` entry of ``raw`` (which must hold only such entries)."""
     df = J.with_parsed(raw)
-    return df.select(F.col("timestamp"), *event_columns(F.col("payload")))
+    return df.select(F.col("timestamp"), *event_columns("payload"))
 
 
 def _count(cond: Column) -> Column:
@@ -89,7 +89,7 @@ def agent_names_by_id(raw: DataFrame) -> DataFrame:
     entries the one with the greatest timestamp wins (NULL timestamps are
     oldest), ties by the greatest name.
     """
-    p = F.col("payload")
+    p = "payload"
     df = J.with_parsed(raw).select(
         J.resource_id(J.text(p, "response.name"), "agents").alias("agent_id"),
         J.first_text(p, ["request.agent.displayName", "response.displayName"]).alias("name"),
@@ -199,7 +199,7 @@ def rated_answers(feedback_raw: DataFrame, answer_raw: DataFrame, prompt: Column
     to the earliest entry per token before the join (NULL timestamps last,
     ties by insert id), so each feedback row matches at most one answer.
     """
-    p = F.col("payload")
+    p = "payload"
     fb = (J.with_parsed(feedback_raw)
           .select(F.col("timestamp").alias("feedback_time"),
                   J.text(p, _e("feedback.feedbackType")).alias("feedback_type"),

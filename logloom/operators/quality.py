@@ -32,9 +32,8 @@ def activity_log_quality(logs: DataFrame) -> DataFrame:
     sum over ids of (count - 1).
     """
     df = J.with_parsed(logs)
-    p = F.col("payload")
-    obj = is_object(F.col("json_payload"), p)
-    principal = F.coalesce(*[J.node(p, s) for s in J.spellings("userIamPrincipal")])
+    obj = is_object(F.col("json_payload"), F.col("payload"))
+    principal = F.coalesce(*[J.node("payload", s) for s in J.spellings("userIamPrincipal")])
     has_principal = principal.isNotNull() & (F.schema_of_variant(principal) == "STRING")
     trace = F.col("trace")
     agg = df.agg(
@@ -110,6 +109,5 @@ def reconcile_archive(archived: DataFrame, logged: DataFrame) -> DataFrame:
 def logged_entries(logs: DataFrame, log_names: list[str]) -> DataFrame:
     """Object-payload entries of the given logs with id, time and method, for reconciliation."""
     df = J.with_parsed(logs.where(F.col("log_name").isin(*log_names)))
-    p = F.col("payload")
-    return (df.where(is_object(F.col("json_payload"), p))
-            .select("insert_id", "timestamp", method_of(p).alias("methodName")))
+    return (df.where(is_object(F.col("json_payload"), F.col("payload")))
+            .select("insert_id", "timestamp", method_of("payload").alias("methodName")))

@@ -77,7 +77,7 @@ class RouteRules:
         return F.try_element_at(F.create_map(*pairs), F.concat(log_name, F.lit(_SEP), method))
 
 
-def method_of(payload: Column) -> Column:
+def method_of(payload: J.Var) -> Column:
     """``logMetadata.methodName`` in either key spelling, scalars only."""
     return J.text(payload, "logMetadata.methodName")
 
@@ -95,9 +95,8 @@ def tag_routes(logs: DataFrame, rules: RouteRules) -> DataFrame:
     The payload is parsed once per row.
     """
     df = J.with_parsed(logs)
-    p = F.col("payload")
-    obj = is_object(F.col("json_payload"), p)
-    df = df.withColumn("_object", obj).withColumn("method_name", F.when(F.col("_object"), method_of(p)))
+    obj = is_object(F.col("json_payload"), F.col("payload"))
+    df = df.withColumn("_object", obj).withColumn("method_name", F.when(F.col("_object"), method_of("payload")))
     if rules.inline:
         df = df.withColumn("product", F.when(F.col("_object"), rules.product_of(F.col("log_name"), F.col("method_name"))))
     else:

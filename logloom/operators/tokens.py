@@ -54,7 +54,7 @@ def trace_prompts(raw: DataFrame) -> DataFrame:
     timestamps last, so repeated entries do not change the result.  ``min_by``
     over a struct key keeps this a partial aggregation.
     """
-    p = F.col("payload")
+    p = "payload"
     df = raw.select(
         J.last_component(F.col("trace")).alias("trace_id"),
         F.col("timestamp"),

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from logloom.functions import json as J
 from logloom.operators.sources import text_hint
-from logloom.session import ensure_checkpoint_dir
 
 ASSISTANT_COLUMNS = [
     "request", "response", "serviceLabel", "methodName", "userIamPrincipal", "userQuery",
@@ -30,11 +29,11 @@ ARCHIVE_COLUMNS = ASSISTANT_COLUMNS[:-1]
 _AGENT_METHOD = "CreateAgent"
 
 
-def _p() -> Column:
-    return F.col("payload")
+def _p() -> str:
+    return "payload"
 
 
-def _common(p: Column) -> list[Column]:
+def _common(p: J.Var) -> list[Column]:
     return [
         J.json_text(p, "request").alias("request"),
         J.json_text(p, "response").alias("response"),
@@ -48,12 +47,12 @@ QUERY_PATHS = ["request.query.parts[0].text", "request.query", "request.userEven
 ENGINE_PATHS = ["request.name", "request.parent", "logMetadata.name", "response.name"]
 
 
-def assistant_query(p: Column) -> Column:
+def assistant_query(p: J.Var) -> Column:
     """The assistant view's prompt: first part's text, else the query, else the event type."""
     return J.first_text(p, QUERY_PATHS)
 
 
-def assistant_engine(p: Column) -> Column:
+def assistant_engine(p: J.Var) -> Column:
     """The assistant view's engine id, from the first candidate path that names one."""
     return J.first_resource_id(p, ENGINE_PATHS, "engines")
 
@@ -145,15 +144,15 @@ def with_agent_names(flat: DataFrame, names: DataFrame, max_broadcast_rows: int
     never match.
 
     The name table has one row per (engine, name) pair, which tracks the
-    number of agents, not the volume of activity.  It is materialised once
-    with a reliable checkpoint and counted; within ``max_broadcast_rows`` it
-    is broadcast, so the entries are joined where they are read and never
-    shuffled.  Beyond the bound the join stays a sort-merge join on the
-    engine id, where adaptive execution splits the partition of a hot engine.
+    number of agents, not the volume of activity.  It is computed once,
+    cached (it is small, and a lost block is recomputed from its lineage)
+    and counted; within ``max_broadcast_rows`` it is broadcast, so the
+    entries are joined where they are read and never shuffled.  Beyond the
+    bound the join stays a sort-merge join on the engine id, where adaptive
+    execution splits the partition of a hot engine.
     """
-    ensure_checkpoint_dir(names.sparkSession)
-    m = names.select(F.col("engine_id").alias("_m_engine"), F.col("agent_display_name").alias("_m_name")).checkpoint()
-    if m.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    m = names.select(F.col("engine_id").alias("_m_engine"), F.col("agent_display_name").alias("_m_name")).cache()
+    if m.count() <= max_broadcast_rows:
         m = F.broadcast(m)
     out = flat.join(m, flat.engine_id == m._m_engine, "left")
     return out.select(*[c for c in flat.columns if c != "agent_display_name"],

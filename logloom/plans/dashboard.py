@@ -91,7 +91,7 @@ def user_display_labels(spark: SparkSession, root: str) -> DataFrame:
 def full_prompts(spark: SparkSession, root: str) -> DataFrame:
     """First-part prompt beside the whole multi-part prompt of each assist entry."""
     raw = Inputs(spark, root).method_raw("StreamAssist", "Assist")
-    p = F.col("payload")
+    p = "payload"
     parts = J.array_at(p, "request.query.parts")
     return raw.select(
         "insert_id", "timestamp",

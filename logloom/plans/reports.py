@@ -66,7 +66,7 @@ def search_documents(spark: SparkSession, root: str) -> DataFrame:
 def rated_answers(spark: SparkSession, root: str) -> DataFrame:
     """Likes and dislikes joined to the answers they rate."""
     i = Inputs(spark, root)
-    p = F.col("payload")
+    p = "payload"
     return events.rated_answers(i.method_raw("WriteUserEvent"), i.method_raw(*ASSIST_METHODS),
                                 views.assistant_query(p), views.assistant_engine(p))
 
@@ -145,7 +145,7 @@ def user_activity_profile(spark: SparkSession, root: str) -> DataFrame:
 def search_usage_by_engine(spark: SparkSession, root: str) -> DataFrame:
     """Search and answer-query calls per engine per day."""
     i = Inputs(spark, root)
-    p = F.col("payload")
+    p = "payload"
     serving = J.resource_id(J.text(p, "request.servingConfig"), "engines").alias("serving_engine")
     flat = views.flatten_assistant(i.assistant_raw(), extra=[serving])
     return activity.search_usage_by_engine(flat)
@@ -225,7 +225,7 @@ def hourly_archive_volume(spark: SparkSession, root: str) -> DataFrame:
 def archive_vs_stream_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Entries per day and method found in only one of archive and log."""
     i = Inputs(spark, root)
-    p = F.col("payload")
+    p = "payload"
     archived = i.archive_entries().select("insert_id", "timestamp", J.text(p, "logMetadata.methodName").alias("methodName"))
     return quality.reconcile_archive(archived.where(F.col("insert_id").isNotNull()),
                                      quality.logged_entries(i.tables.activity_log, i.rules.log_names()))

@@ -66,9 +66,30 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry JSON documents that queries parse.
+JSON_TABLES = {"activity_log", "archive_line", "legacy_search_log"}
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` below ``root`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spread(df) if name in JSON_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it comes in fewer partitions than there are cores.
+
+    Parsing JSON payloads is the costly step of most queries.  Large tables
+    come in many files and row groups, so their scans already run in
+    parallel and are left as they are.  A small table stored as one row
+    group is read by a single task; a round-robin repartition of it (a
+    shuffle of that small table only) lets every core parse a share.
+    Filters and column pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 class Tables:

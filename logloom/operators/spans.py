@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logloom.operators.tokens import span_tokens
+from logloom.functions import json as J
+from logloom.operators.tokens import GENERATION_PATTERN, MODEL, span_tokens
 from logloom.session import ensure_checkpoint_dir
 
 
@@ -84,3 +85,24 @@ def root_span_tokens(spans: DataFrame, roots: DataFrame | None = None) -> DataFr
                  F.sum("input_tokens").alias("input_tokens"),
                  F.sum("output_tokens").alias("output_tokens"),
                  F.max("depth").alias("max_depth")))
+
+
+def model_call_latency(spans: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Calls, errors and approximate latency quantiles of model calls, per model.
+
+    Model calls are the distinct spans whose name matches the generation
+    pattern; latency is ``end_time - start_time`` in whole milliseconds,
+    rounded down.  Quantiles come from mergeable summaries (rank error at most
+    ``1 / accuracy`` of the group), so a busy model never gathers its spans
+    in one task; groups smaller than ``accuracy`` are answered exactly.
+    """
+    calls = J.with_parsed(spans.where(F.col("name").like(GENERATION_PATTERN))
+                          .dropDuplicates(["trace_id", "span_id"]), "attributes", "_a")
+    ms = F.floor((F.unix_micros("end_time") - F.unix_micros("start_time")) / F.lit(1000)).cast("bigint")
+    q = F.percentile_approx(F.col("latency_ms"), [0.5, 0.9, 0.99], accuracy)
+    return (calls.select(J.scalar_text(F.variant_get(F.col("_a"), J.key_path(MODEL), "variant")).alias("model"), ms.alias("latency_ms"), "status")
+            .groupBy("model")
+            .agg(F.count(F.lit(1)).alias("calls"),
+                 F.count(F.when(F.col("status") == "ERROR", F.lit(1))).alias("errors"), q.alias("_q"))
+            .select("model", "calls", "errors", *[F.col("_q")[i].cast("bigint").alias(n)
+                                                  for i, n in enumerate(["p50_ms", "p90_ms", "p99_ms"])]))

@@ -204,6 +204,11 @@ def root_span_tokens(spark: SparkSession, root: str) -> DataFrame:
     return spans.root_span_tokens(Inputs(spark, root).tables.trace_span)
 
 
+def model_call_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Calls, errors and latency quantiles of model calls per model."""
+    return spans.model_call_latency(Inputs(spark, root).tables.trace_span)
+
+
 # Data quality.
 
 

@@ -38,3 +38,29 @@ def test_roots_depths_and_cycles(spark):
     df = span_rows(spark, spans + spans[:3])
     got = {(r.trace_id, r.span_id): (r.root_span_id, r.root_name, r.depth) for r in trace_root_spans(df).collect()}
     assert got == brute(spans)
+
+
+def test_model_call_latency_exact_for_small_groups(spark):
+    import datetime as dt
+    import math
+    from logloom.operators.spans import model_call_latency
+    from logloom.sources.tables import TRACE_SPAN
+    base = dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc)
+    rows, lat = [], {"m1": [], None: []}
+    for i in range(25):
+        ms = 7 * i + 3
+        model = "m1" if i % 5 else None
+        attrs = '{"gen_ai.request.model": "m1"}' if model else "{}"
+        rows.append((f"s{i}", "t", None, "generate_content chat", "CLIENT", base,
+                     base + dt.timedelta(microseconds=ms * 1000 + 999), "ERROR" if i == 3 else "OK", attrs))
+        lat[model].append(ms)
+    rows.append(rows[0])  # an exact copy of a span row counts once
+    rows.append(("x", "t", None, "retrieve", "CLIENT", base, base, "OK", "{}"))
+    got = {r.model: (r.calls, r.errors, r.p50_ms, r.p90_ms, r.p99_ms)
+           for r in model_call_latency(spark.createDataFrame(rows, TRACE_SPAN)).collect()}
+
+    def at(v, q):
+        v = sorted(v)
+        return v[math.ceil(q * len(v)) - 1]
+    want = {m: (len(v), int(m == "m1"), at(v, 0.5), at(v, 0.9), at(v, 0.99)) for m, v in lat.items()}
+    assert got == want

@@ -101,17 +101,20 @@ def write_by_day(df: DataFrame, path: str, ts_col: str) -> int:
     return df.sparkSession.read.parquet(path).count()
 
 
-def materialize_views(spark: SparkSession, root: str) -> DataFrame:
-    """Write the four views as day-partitioned tables; rows written per view."""
-    i = Inputs(spark, root)
-    out = run_folder(spark, "views")
+def materialize(i: Inputs, out: str) -> DataFrame:
+    """Write (or rewrite) the four views below ``out`` as day-partitioned tables; rows per view."""
     written = [
         ("assistant_logs", write_by_day(i.assistant_logs(), f"{out}/assistant_logs", "timestamp")),
         ("notebook_logs", write_by_day(i.notebook_logs(), f"{out}/notebook_logs", "timestamp")),
         ("archive_logs", write_by_day(i.archive_logs(), f"{out}/archive_logs", "timestamp")),
         ("token_usage", write_by_day(i.token_usage(), f"{out}/token_usage", "start_time")),
     ]
-    return spark.createDataFrame(written, "view string, rows bigint")
+    return i.spark.createDataFrame(written, "view string, rows bigint")
+
+
+def materialize_views(spark: SparkSession, root: str) -> DataFrame:
+    """Write the four views as day-partitioned tables; rows written per view."""
+    return materialize(Inputs(spark, root), run_folder(spark, "views"))
 
 
 def merge_daily_volume(table: VersionedTable, batch_counts: DataFrame, batch_id: str) -> bool:

@@ -86,7 +86,7 @@ def set_aside_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def envelope() -> Column:
-    """The entry's fields other than the payload, serialised as a JSON object."""
+    """The entry's fields other than the payload, serialised as a JSON object; NULL fields stay as null."""
     return F.to_json(F.struct(
         F.col("insert_id").alias("insertId"),
         F.col("log_name").alias("logName"),
@@ -94,7 +94,7 @@ def envelope() -> Column:
         F.date_format("receive_timestamp", ISO_MICROS).alias("receiveTimestamp"),
         F.col("severity"),
         F.col("trace"),
-    ))
+    ), {"ignoreNullFields": "false"})
 
 
 def archive_lines(entries: DataFrame) -> DataFrame:

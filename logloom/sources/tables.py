@@ -72,26 +72,42 @@ JSON_TABLES = {"activity_log", "archive_line", "legacy_search_log"}
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` below ``root`` with its declared schema."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-    return spread(df) if name in JSON_TABLES else df
+    path = table_path(root, name)
+    df = spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spread(df, path) if name in JSON_TABLES else df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when it comes in fewer partitions than there are cores.
+# Tables up to this size may be spread over the cores before parsing.
+MAX_SPREAD_BYTES = 1 << 30
+
+
+def spread(df: DataFrame, path: str | None = None, max_bytes: int = MAX_SPREAD_BYTES) -> DataFrame:
+    """Spread a small scan over all cores when it would keep most of them idle.
 
     Parsing JSON payloads is the costly step of most queries.  Large tables
     come in many files and row groups, so their scans already run in
-    parallel and are left as they are.  A small table stored as one row
-    group is read by a single task; a round-robin repartition of it (a
-    shuffle of that small table only) lets every core parse a share.
-    Filters and column pruning still reach the scan below the repartition.
+    parallel and are left as they are: shuffling them would cost more than
+    it saves.  A small table (at most ``max_bytes`` on disk) stored in so
+    few row groups that it would occupy at most a quarter of the cores is
+    repartitioned round-robin, a shuffle of that small table only, so every
+    core parses a share.  Filters and column pruning still reach the scan
+    below the repartition.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    if df.rdd.getNumPartitions() * 4 > cores:
+        return df
+    if path is not None and _size_on_disk(df.sparkSession, path) > max_bytes:
         return df
     return df.repartition(cores)
 
 
+def _size_on_disk(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
+
 class Tables:
     """The input tables of one data folder, read lazily with declared schemas."""
 

@@ -105,3 +105,24 @@ def test_assistant_sources_skip_missing(spark, data_dir, scratch):
     df = jobs.assistant_sources(spark, f"{scratch}/routed", legacy, rules.methods("assistant"))
     want = routed(logs, rules, "assistant").count() + spark.read.parquet(legacy).count()
     assert df.count() == want
+
+
+def test_materialize_replaces_on_rerun(spark, data_dir, scratch):
+    from logloom.plans.inputs import Inputs
+    i = Inputs(spark, str(data_dir / "sf0.001"))
+    first = {r.view: r.rows for r in jobs.materialize(i, scratch).collect()}
+    second = {r.view: r.rows for r in jobs.materialize(i, scratch).collect()}
+    assert first == second
+    assert spark.read.parquet(f"{scratch}/assistant_logs").count() == i.assistant_logs().count()
+    assert first["token_usage"] == i.token_usage().count()
+
+
+def test_archive_lines_keep_null_fields(spark, data_dir):
+    import json
+    from logloom.operators.routing import archivable
+    from logloom.sources.archive import archive_lines
+    logs, rules = _tables(spark, data_dir)
+    line = archive_lines(archivable(logs.where(F.col("trace").isNull()), rules)).first().value
+    doc = json.loads(line)
+    assert {"insertId", "logName", "timestamp", "receiveTimestamp", "severity", "trace", "jsonPayload"} <= doc.keys()
+    assert doc["trace"] is None

@@ -73,3 +73,33 @@ def test_upsert_agent_names_equals_latest(spark, data_dir):
     i = dashboard.Inputs(spark, root)
     latest = {r.engine_id: r.agent_display_name for r in views.latest_agent_names(i.assistant_raw(legacy=False)).collect()}
     assert stored == latest
+
+
+def test_approx_engine_reach_within_bound(spark, data_dir):
+    logs = dashboard.Inputs(spark, str(data_dir / "sf0.01")).assistant_logs(mapping="latest")
+    exact = {r.engine_id: (r.entries, r.users, r.sessions) for r in activity.engine_usage(logs).collect()}
+    est = {r.engine_id: (r.entries, r.users, r.sessions) for r in activity.approx_engine_reach(logs).collect()}
+    assert exact.keys() == est.keys()
+    for k, (entries, users, sessions) in exact.items():
+        e_entries, e_users, e_sessions = est[k]
+        assert e_entries == entries
+        for got, want in ((e_users, users), (e_sessions, sessions)):
+            assert abs(got - want) <= (1 if want < 100 else 0.05 * want)
+
+
+def test_token_quantile_ranks_within_one_percent(spark, data_dir):
+    spans = tokens.span_tokens(dashboard.Inputs(spark, str(data_dir / "sf0.01")).tables.trace_span)
+    full = spans.where(F.col("input_tokens").isNotNull() & F.col("output_tokens").isNotNull())
+    values = {}
+    for r in full.select("model", (F.col("input_tokens") + F.col("output_tokens")).alias("v")).collect():
+        values.setdefault(r.model, []).append(r.v)
+    for r in tokens.token_quantiles_by_model(spans).collect():
+        v = sorted(values[r.model])
+        assert r.calls == len(v)
+        for q, got in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            target = math.ceil(q * len(v))
+            if len(v) < 100:
+                assert got == v[target - 1]
+            else:
+                ranks = [i + 1 for i, x in enumerate(v) if x == got]
+                assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * len(v)

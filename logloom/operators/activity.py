@@ -1,8 +1,10 @@
 """Activity reports over the flat views: days, engines, sessions and users.
 
 Every report is one or two aggregations.  Distinct counts are exact unless
-the function name says ``approx``; the approximate ones use HyperLogLog++
-sketches, which merge partial results and keep memory per group constant.
+the function name says ``approx``; the approximate ones use HyperLogLog
+sketches (Spark's ``hll_sketch_agg``), which merge partial results, keep
+memory per group bounded, and stay in a compact, nearly exact sparse form
+for small groups.
 """
 
 from __future__ import annotations
@@ -16,6 +18,15 @@ from logloom.functions.time import day_label, whole_seconds_between
 
 ALL_PRODUCTS = "all"
 
+# HyperLogLog size as log2 of the register count; 16 gives a relative
+# standard error of about 0.4%.
+HLL_LG_K = 16
+
+
+def approx_distinct(c: str, lg_k: int = HLL_LG_K) -> Column:
+    """Estimated number of distinct non-NULL values of ``c``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k))
+
 
 def _count(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
@@ -53,14 +64,11 @@ def daily_active_users(assistant: DataFrame, notebook: DataFrame) -> DataFrame:
                     "users", "entries"))
 
 
-def approx_daily_active_users(assistant: DataFrame, notebook: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Entries and an estimate of distinct principals per UTC day over both products.
-
-    ``rsd`` is the relative standard deviation of the HyperLogLog++ sketch.
-    """
+def approx_daily_active_users(assistant: DataFrame, notebook: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
+    """Entries and an estimate of distinct principals per UTC day over both products."""
     df = _dated(product_rows(assistant, notebook, "userIamPrincipal", "timestamp"))
     return (df.groupBy("date")
-            .agg(F.count(F.lit(1)).alias("entries"), F.approx_count_distinct("userIamPrincipal", rsd).alias("users")))
+            .agg(F.count(F.lit(1)).alias("entries"), approx_distinct("userIamPrincipal", lg_k).alias("users")))
 
 
 def notebook_method_daily_counts(logs: DataFrame) -> DataFrame:
@@ -92,12 +100,12 @@ def engine_usage(logs: DataFrame) -> DataFrame:
                  F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
 
 
-def approx_engine_reach(logs: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_engine_reach(logs: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Entries and estimated distinct users and sessions per engine."""
     return (logs.groupBy("engine_id")
             .agg(F.count(F.lit(1)).alias("entries"),
-                 F.approx_count_distinct("userIamPrincipal", rsd).alias("users"),
-                 F.approx_count_distinct("session_id", rsd).alias("sessions")))
+                 approx_distinct("userIamPrincipal", lg_k).alias("users"),
+                 approx_distinct("session_id", lg_k).alias("sessions")))
 
 
 def _earliest(c: str) -> Column:

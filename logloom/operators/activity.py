@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.functions.aggregates import count_if
 from logloom.functions import json as J
 from logloom.functions.labels import ANONYMOUS_GROUP, is_plain_query, non_empty
 from logloom.functions.time import day_label, whole_seconds_between
@@ -28,9 +29,6 @@ def approx_distinct(c: str, lg_k: int = HLL_LG_K) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), lg_k))
 
 
-def _count(cond: Column) -> Column:
-    return F.count(F.when(cond, F.lit(1)))
-
 
 def _dated(df: DataFrame) -> DataFrame:
     return df.where(F.col("timestamp").isNotNull()).withColumn("date", day_label(F.col("timestamp")))
@@ -75,7 +73,7 @@ def notebook_method_daily_counts(logs: DataFrame) -> DataFrame:
     """Entries, users and prompts per UTC day and method of the notebook view."""
     return (_dated(logs).groupBy("date", "methodName")
             .agg(F.count(F.lit(1)).alias("entries"), F.count_distinct("userIamPrincipal").alias("users"),
-                 _count(non_empty(F.col("userQuery"))).alias("queries")))
+                 count_if(non_empty(F.col("userQuery"))).alias("queries")))
 
 
 def method_daily_counts(logs: DataFrame) -> DataFrame:
@@ -122,7 +120,7 @@ def session_summary(logs: DataFrame, feedback_method: str = "WriteUserEvent") ->
                 _earliest("engine_id").alias("engine_id"),
                 F.count(F.lit(1)).alias("entries"),
                 F.count_distinct("answer_id").alias("answers"),
-                _count(F.col("methodName") == feedback_method).alias("feedback"),
+                count_if(F.col("methodName") == feedback_method).alias("feedback"),
                 F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
     return agg.withColumn("duration_seconds", whole_seconds_between(F.col("last_seen"), F.col("first_seen")))
 
@@ -169,8 +167,8 @@ def user_activity_profile(assistant: DataFrame, notebook: DataFrame) -> DataFram
     prod = F.col("product")
     return (df.where(F.col("userIamPrincipal").isNotNull())
             .groupBy(F.col("userIamPrincipal").alias("user"))
-            .agg(_count(prod == "assistant").alias("assistant_entries"),
-                 _count(prod == "notebook").alias("notebook_entries"),
+            .agg(count_if(prod == "assistant").alias("assistant_entries"),
+                 count_if(prod == "notebook").alias("notebook_entries"),
                  F.count_distinct("session_id").alias("sessions"),
                  F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"),
                  F.mode("methodName", deterministic=True).alias("top_method")))
@@ -186,7 +184,7 @@ def search_usage_by_engine(logs: DataFrame) -> DataFrame:
           .withColumn("engine", F.coalesce("serving_engine", "engine_id")))
     return (df.groupBy("date", F.col("engine").alias("engine_id"), "methodName")
             .agg(F.count(F.lit(1)).alias("calls"), F.count_distinct("userIamPrincipal").alias("users"),
-                 _count(F.col("serviceAttributionToken").isNotNull()).alias("with_token")))
+                 count_if(F.col("serviceAttributionToken").isNotNull()).alias("with_token")))
 
 
 def failed_answers_by_day(raw: DataFrame) -> DataFrame:
@@ -201,13 +199,13 @@ def failed_answers_by_day(raw: DataFrame) -> DataFrame:
         J.text(p, "response.answer.state").alias("state")))
     st = F.col("state")
     return (df.groupBy("date", "methodName")
-            .agg(F.count(F.lit(1)).alias("calls"), _count(st == "FAILED").alias("failed"),
-                 _count(st.isNull()).alias("no_answer"), _count(F.col("severity") == "ERROR").alias("error_severity")))
+            .agg(F.count(F.lit(1)).alias("calls"), count_if(st == "FAILED").alias("failed"),
+                 count_if(st.isNull()).alias("no_answer"), count_if(F.col("severity") == "ERROR").alias("error_severity")))
 
 
 def notebook_top_users(logs: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most active notebook principals, anonymous entries as one group."""
     return (logs.groupBy(F.coalesce("userIamPrincipal", F.lit(ANONYMOUS_GROUP)).alias("user"))
-            .agg(F.count(F.lit(1)).alias("count"), _count(non_empty(F.col("userQuery"))).alias("queries"))
+            .agg(F.count(F.lit(1)).alias("count"), count_if(non_empty(F.col("userQuery"))).alias("queries"))
             .orderBy(F.col("count").desc(), F.col("user").asc())
             .limit(k))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.functions.aggregates import count_if
 from logloom.functions import json as J
 from logloom.functions.labels import non_empty
 
@@ -62,9 +63,6 @@ def user_events(raw: DataFrame) -> DataFrame:
     return df.select(F.col("timestamp"), *event_columns("payload"))
 
 
-def _count(cond: Column) -> Column:
-    return F.count(F.when(cond, F.lit(1)))
-
 
 def event_type_counts(events: DataFrame) -> DataFrame:
     """Rows and distinct users per (event_type, feedback_type); NULL is a value of either."""
@@ -122,8 +120,8 @@ def feedback_by_engine(events: DataFrame) -> DataFrame:
     """Likes, dislikes, other feedback, users and like share per engine."""
     ft = F.col("feedback_type")
     agg = (_feedback(events).groupBy("engine_id")
-           .agg(_count(ft == LIKE).alias("likes"), _count(ft == DISLIKE).alias("dislikes"),
-                _count(ft.isNull() | ~ft.isin(LIKE, DISLIKE)).alias("other"),
+           .agg(count_if(ft == LIKE).alias("likes"), count_if(ft == DISLIKE).alias("dislikes"),
+                count_if(ft.isNull() | ~ft.isin(LIKE, DISLIKE)).alias("other"),
                 F.count_distinct("user_principal").alias("users")))
     rated = F.col("likes") + F.col("dislikes")
     return agg.withColumn("like_share", F.when(rated > 0, F.col("likes").cast("double") / rated))
@@ -138,8 +136,8 @@ def feedback_by_model_version(events: DataFrame) -> DataFrame:
     """Likes, dislikes, comments and rated sessions per model version."""
     ft = F.col("feedback_type")
     return (_feedback(events).groupBy("model_version")
-            .agg(_count(ft == LIKE).alias("likes"), _count(ft == DISLIKE).alias("dislikes"),
-                 _count(has_text(F.col("comment"))).alias("with_comment"),
+            .agg(count_if(ft == LIKE).alias("likes"), count_if(ft == DISLIKE).alias("dislikes"),
+                 count_if(has_text(F.col("comment"))).alias("with_comment"),
                  F.count_distinct("feedback_session_id").alias("sessions")))
 
 

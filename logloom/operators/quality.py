@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logloom.functions.aggregates import count_if
 from logloom.functions import json as J
 from logloom.functions.time import day_label
 from logloom.operators.routing import is_object, method_of
@@ -17,9 +18,6 @@ QUALITY_CHECKS = ["payload_not_object", "timestamp_null", "trace_unparseable", "
                   "repeated_insert_id", "late_arrival"]
 
 
-def _count(cond: Column) -> Column:
-    return F.count(F.when(cond, F.lit(1)))
-
 
 def lag_micros(df_receive: Column, df_event: Column) -> Column:
     return F.unix_micros(df_receive) - F.unix_micros(df_event)
@@ -37,12 +35,12 @@ def activity_log_quality(logs: DataFrame) -> DataFrame:
     has_principal = principal.isNotNull() & (F.schema_of_variant(principal) == "STRING")
     trace = F.col("trace")
     agg = df.agg(
-        _count(~obj).alias("payload_not_object"),
-        _count(F.col("timestamp").isNull()).alias("timestamp_null"),
-        _count(trace.isNotNull() & J.last_component(trace).isNull()).alias("trace_unparseable"),
-        _count(obj & ~has_principal).alias("no_principal"),
+        count_if(~obj).alias("payload_not_object"),
+        count_if(F.col("timestamp").isNull()).alias("timestamp_null"),
+        count_if(trace.isNotNull() & J.last_component(trace).isNull()).alias("trace_unparseable"),
+        count_if(obj & ~has_principal).alias("no_principal"),
         (F.count("insert_id") - F.count_distinct("insert_id")).alias("repeated_insert_id"),
-        _count(lag_micros(F.col("receive_timestamp"), F.col("timestamp")) > MICROS_PER_DAY).alias("late_arrival"),
+        count_if(lag_micros(F.col("receive_timestamp"), F.col("timestamp")) > MICROS_PER_DAY).alias("late_arrival"),
     )
     return agg.unpivot([], QUALITY_CHECKS, "check", "rows").select("check", F.col("rows").cast("bigint"))
 
@@ -53,8 +51,8 @@ def ingest_lag_by_day(logs: DataFrame) -> DataFrame:
     return (logs.where(F.col("timestamp").isNotNull())
             .groupBy(day_label(F.col("timestamp")).alias("date"))
             .agg(F.count(F.lit(1)).alias("entries"),
-                 _count(lag > MICROS_PER_HOUR).alias("late_1h"),
-                 _count(lag > MICROS_PER_DAY).alias("late_1d"),
+                 count_if(lag > MICROS_PER_HOUR).alias("late_1h"),
+                 count_if(lag > MICROS_PER_DAY).alias("late_1d"),
                  F.floor(F.max(lag) / F.lit(1_000_000)).cast("bigint").alias("max_lag_seconds")))
 
 
@@ -80,7 +78,7 @@ def hourly_archive_volume(lines: DataFrame) -> DataFrame:
                 .groupBy("hour").agg(F.count(F.lit(1)).alias("repeated")))
     per_hour = (df.groupBy("hour")
                 .agg(F.count_distinct("object_name").alias("files"), F.count(F.lit(1)).alias("lines"),
-                     _count(~F.col("well_formed")).alias("malformed")))
+                     count_if(~F.col("well_formed")).alias("malformed")))
     return (per_hour.join(repeated, per_hour.hour.eqNullSafe(repeated.hour), "left")
             .select(per_hour.hour, "files", "lines", "malformed",
                     F.coalesce(F.col("repeated"), F.lit(0)).cast("bigint").alias("repeated")))
@@ -103,7 +101,7 @@ def reconcile_archive(archived: DataFrame, logged: DataFrame) -> DataFrame:
                    F.max((F.col("_side") == 0).cast("int")).alias("in_log")))
     return (per_id.groupBy(day_label(F.col("at.ts")).alias("date"), F.col("at.m").alias("methodName"))
             .agg(F.sum("in_archive").cast("bigint").alias("archived"), F.sum("in_log").cast("bigint").alias("logged"),
-                 _count((F.col("in_archive") == 1) & (F.col("in_log") == 1)).alias("both")))
+                 count_if((F.col("in_archive") == 1) & (F.col("in_log") == 1)).alias("both")))
 
 
 def logged_entries(logs: DataFrame, log_names: list[str]) -> DataFrame:

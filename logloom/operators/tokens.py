@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from logloom.functions.aggregates import total_tokens
 from logloom.functions import json as J
 
 CONVERSATION = "gen_ai.conversation.id"
@@ -81,18 +82,13 @@ def token_usage(tokens: DataFrame, prompts: DataFrame) -> DataFrame:
                     "input_tokens", "output_tokens"))
 
 
-def _total(i, o):
-    # NULL when either side is NULL: a call without output tokens counts in
-    # the input sum but not in the total.
-    return i + o
-
 
 def tokens_by_user(usage: DataFrame) -> DataFrame:
     """Calls and token sums per (user_principal, model); NULL is a value of either."""
     i, o = F.col("input_tokens"), F.col("output_tokens")
     return (usage.groupBy("user_principal", "model")
             .agg(F.count(F.lit(1)).alias("calls"), F.sum(i).alias("input_tokens"),
-                 F.sum(o).alias("output_tokens"), F.sum(_total(i, o)).alias("total_tokens")))
+                 F.sum(o).alias("output_tokens"), F.sum(total_tokens(i, o)).alias("total_tokens")))
 
 
 def tokens_by_model_day(usage: DataFrame) -> DataFrame:
@@ -101,7 +97,7 @@ def tokens_by_model_day(usage: DataFrame) -> DataFrame:
     return (usage.where(F.col("start_time").isNotNull())
             .groupBy(F.date_format("start_time", "yyyy-MM-dd").alias("date"), "model")
             .agg(F.count(F.lit(1)).alias("calls"), F.sum(i).alias("input_tokens"),
-                 F.sum(o).alias("output_tokens"), F.sum(_total(i, o)).alias("total_tokens")))
+                 F.sum(o).alias("output_tokens"), F.sum(total_tokens(i, o)).alias("total_tokens")))
 
 
 def top_users_by_tokens(usage: DataFrame, k: int = 10) -> DataFrame:
@@ -111,7 +107,7 @@ def top_users_by_tokens(usage: DataFrame, k: int = 10) -> DataFrame:
            .groupBy("user_principal")
            .agg(F.count(F.lit(1)).alias("calls"),
                 F.coalesce(F.sum(i), F.lit(0)).cast("bigint").alias("input_tokens"),
-                F.coalesce(F.sum(_total(i, o)), F.lit(0)).cast("bigint").alias("total_tokens")))
+                F.coalesce(F.sum(total_tokens(i, o)), F.lit(0)).cast("bigint").alias("total_tokens")))
     return agg.orderBy(F.col("total_tokens").desc(), F.col("user_principal").asc()).limit(k)
 
 

@@ -109,13 +109,16 @@ def _size_on_disk(spark: SparkSession, path: str) -> int:
 
 
 class Tables:
-    """The input tables of one data folder, read lazily with declared schemas."""
+    """The input tables of one data folder, each read once with its declared schema."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._read: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
-        raise AttributeError(name)
+        if name not in SCHEMAS:
+            raise AttributeError(name)
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.root, name)
+        return self._read[name]

@@ -16,6 +16,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StructType, VariantType
 
 _STEP = re.compile(r"([^.\[\]]+)|\[(\d+)\]")
 
@@ -38,7 +39,21 @@ def with_parsed(df: DataFrame, text_col: str = "json_payload", out: str = "paylo
     """
     if out in df.columns:
         return df
-    return df.select("*", F.explode(F.array(parse(text_col))).alias(out))
+    return df.select("*", F.explode(F.array(to_variant(df, text_col))).alias(out))
+
+
+def to_variant(df: DataFrame, col: str) -> Column:
+    """Column ``col`` of ``df`` as a variant, whatever form the payload arrived in.
+
+    JSON text is parsed (NULL when malformed); a struct or map, as table
+    sinks store payloads, is converted field by field; a variant is kept.
+    """
+    kind = df.schema[col].dataType
+    if isinstance(kind, (StructType, MapType)):
+        return F.to_variant_object(F.col(col))
+    if isinstance(kind, VariantType):
+        return F.col(col)
+    return parse(col)
 
 
 def is_object_text(text: Column | str, parsed: Column) -> Column:

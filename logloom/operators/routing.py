@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from logloom.functions import json as J
 
@@ -87,6 +88,14 @@ def is_object(text: Column, payload: Column) -> Column:
     return payload.isNotNull() & text.rlike(r"^\s*\{")
 
 
+def payload_is_object(df: DataFrame, text_col: str = "json_payload", payload_col: str = "payload") -> Column:
+    """``is_object`` for a payload column that may be JSON text, a struct or map, or a variant."""
+    kind = df.schema[text_col].dataType
+    if isinstance(kind, StringType):
+        return is_object(F.col(text_col), F.col(payload_col))
+    return F.col(payload_col).isNotNull() & F.schema_of_variant(F.col(payload_col)).startswith("OBJECT")
+
+
 def tag_routes(logs: DataFrame, rules: RouteRules) -> DataFrame:
     """Add ``payload``, ``method_name``, ``outcome``, ``product`` and routed ``method``.
 
@@ -95,7 +104,7 @@ def tag_routes(logs: DataFrame, rules: RouteRules) -> DataFrame:
     The payload is parsed once per row.
     """
     df = J.with_parsed(logs)
-    obj = is_object(F.col("json_payload"), F.col("payload"))
+    obj = payload_is_object(df)
     df = df.withColumn("_object", obj).withColumn("method_name", F.when(F.col("_object"), method_of("payload")))
     if rules.inline:
         df = df.withColumn("product", F.when(F.col("_object"), rules.product_of(F.col("log_name"), F.col("method_name"))))

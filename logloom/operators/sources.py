@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from logloom.functions import json as J
 from logloom.operators.routing import ASSISTANT, NOTEBOOK, RouteRules, routed
@@ -23,6 +24,13 @@ def text_hint(methods: list[str]) -> F.Column:
     return hint
 
 
+def where_may_name(df: DataFrame, methods: list[str]) -> DataFrame:
+    """Rows whose payload may name one of ``methods``, by ``text_hint`` when the payload is text."""
+    if not isinstance(df.schema["json_payload"].dataType, StringType):
+        return df
+    return df.where(text_hint(methods))
+
+
 def legacy_raw(legacy: DataFrame) -> DataFrame:
     """The legacy search history with its parsed payload; every row kept."""
     return J.with_parsed(legacy).select(*RAW_COLUMNS)
@@ -43,4 +51,4 @@ def notebook_raw(logs: DataFrame, rules: RouteRules) -> DataFrame:
 
 def method_raw(logs: DataFrame, rules: RouteRules, methods: list[str]) -> DataFrame:
     """Routed entries of some methods, with every log column and the parsed payload."""
-    return routed(logs.where(text_hint(methods)), rules, methods=methods)
+    return routed(where_may_name(logs, methods), rules, methods=methods)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logloom.functions import json as J
-from logloom.operators.sources import text_hint
+from logloom.operators.sources import where_may_name
 
 ASSISTANT_COLUMNS = [
     "request", "response", "serviceLabel", "methodName", "userIamPrincipal", "userQuery",
@@ -96,7 +96,7 @@ def flatten_assistant(raw: DataFrame, strict: bool = False, extra: list[Column]
 
 def _agent_candidates(raw: DataFrame) -> DataFrame:
     # Rows that cannot name the method skip the JSON parse.
-    return J.with_parsed(raw.where(text_hint([_AGENT_METHOD])))
+    return J.with_parsed(where_may_name(raw, [_AGENT_METHOD]))
 
 
 def agent_entries(raw: DataFrame, strict: bool = False, keep: list[str] | None = None) -> DataFrame:

@@ -154,3 +154,22 @@ def kpis_over_routed(spark: SparkSession, routed_path: str, legacy: DataFrame |
 def archive_logs(spark: SparkSession, root: str) -> DataFrame:
     """Every well-formed archive line flattened, all methods, no agent names."""
     return Inputs(spark, root).archive_logs()
+
+
+VIEW_NAMES = ("assistant_logs", "notebook_logs", "archive_logs", "token_usage")
+
+
+def register_views(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
+    """Publish (or replace) the four views as temporary views for ad-hoc SQL.
+
+    Each is registered as ``prefix + name``; for example, after
+    ``register_views(spark, data)``,
+    ``spark.sql("SELECT methodName, count(*) FROM archive_logs GROUP BY methodName")``
+    counts archived entries per method.
+    """
+    i = Inputs(spark, root)
+    frames = {"assistant_logs": i.assistant_logs(), "notebook_logs": i.notebook_logs(),
+              "archive_logs": i.archive_logs(), "token_usage": i.token_usage()}
+    for name in VIEW_NAMES:
+        frames[name].createOrReplaceTempView(prefix + name)
+    return [prefix + n for n in VIEW_NAMES]

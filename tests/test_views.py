@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from logloom.operators import metrics, sources, tokens, views
 from logloom.operators.routing import RouteRules
-from rows import ENGINE, log_rows, payload, span_rows, ts
+from rows import ENGINE, LOG, log_rows, payload, span_rows, ts
 
 RULES = RouteRules.of([(r[0], r[1], r[2]) for r in __import__("rows").RULES])
 
@@ -102,3 +102,31 @@ def test_empty_notebook_view_has_columns(spark):
     assert nb.count() == 0 and nb.columns == views.NOTEBOOK_COLUMNS
     assert metrics.kpis(nb.select(F.col("userIamPrincipal"), F.lit(None).cast("string").alias("session_id"),
                                   F.lit(None).cast("string").alias("engine_id"))).first().total_queries == 0
+
+
+def test_struct_payloads_read_like_text(spark):
+    # Made-up entries whose payload arrives as a struct, as a table sink stores it.
+    ddl = ("insert_id string, timestamp timestamp, log_name string, trace string, json_payload struct<"
+           "logMetadata: struct<methodName: string>, userIamPrincipal: string, request: struct<query: string>>")
+    df = spark.createDataFrame([("a", ts(1), LOG, None, (("Search",), "u@example.com", ("hello",)))], ddl)
+    raw = sources.assistant_raw(df, RULES)
+    got = views.flatten_assistant(raw).select("methodName", "userIamPrincipal", "userQuery").collect()
+    assert [tuple(r) for r in got] == [("Search", "u@example.com", "hello")]
+
+
+def test_registered_views_answer_sql(spark, data_dir):
+    from logloom.plans.dashboard import register_views
+    names = register_views(spark, str(data_dir / "sf0.001"), prefix="t_")
+    assert names == ["t_assistant_logs", "t_notebook_logs", "t_archive_logs", "t_token_usage"]
+    got = {r.methodName: r.n for r in spark.sql("SELECT methodName, count(*) AS n FROM t_archive_logs GROUP BY methodName").collect()}
+    assert sum(got.values()) == spark.table("t_archive_logs").count() > 0
+
+
+def test_struct_payload_agent_names(spark):
+    # Made-up agent creation entry with a struct payload.
+    ddl = ("insert_id string, timestamp timestamp, log_name string, trace string, json_payload struct<"
+           "logMetadata: struct<methodName: string>, request: struct<parent: string, agent: struct<displayName: string>>>")
+    df = spark.createDataFrame([("a", ts(1), LOG, None, (("CreateAgent",), (ENGINE.format(e="e9"), ("Helper",))))], ddl)
+    raw = sources.assistant_raw(df, RULES)
+    assert [tuple(r) for r in views.agent_mappings(raw).collect()] == [("e9", "Helper")]
+    assert sources.method_raw(df, RULES, ["CreateAgent"]).count() == 1

@@ -7,6 +7,7 @@ select.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
@@ -93,8 +94,14 @@ def spread(df: DataFrame, path: str | None = None, max_bytes: int = MAX_SPREAD_B
     core parses a share.  Filters and column pruning still reach the scan
     below the repartition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 4 > cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except (AttributeError, NotImplementedError, PySparkException):
+        # Sessions without access to the context or RDDs (Spark Connect)
+        # read the table as it is.
+        return df
+    if partitions * 4 > cores:
         return df
     if path is not None and _size_on_disk(df.sparkSession, path) > max_bytes:
         return df

@@ -9,6 +9,7 @@ from logloom.functions import json as J
 from logloom.operators import metrics, routing, sources, tokens, views
 from logloom.operators.routing import RouteRules
 from logloom.plans.inputs import Inputs
+from logloom.session import ensure_checkpoint_dir
 from logloom.sources.routed import read_routed
 
 
@@ -173,3 +174,23 @@ def register_views(spark: SparkSession, root: str, prefix: str = "") -> list[str
     for name in VIEW_NAMES:
         frames[name].createOrReplaceTempView(prefix + name)
     return [prefix + n for n in VIEW_NAMES]
+
+
+# The assistant-view columns that the five log metrics read.
+METRIC_COLUMNS = ["userIamPrincipal", "session_id", "engine_id", "userQuery", "methodName", "timestamp"]
+
+
+def refresh(spark: SparkSession, root: str, with_tokens: bool = True) -> dict[str, DataFrame]:
+    """The seven dashboard result sets of one refresh, from one snapshot of the data.
+
+    Five of them read the assistant view.  Its narrow projection (six
+    columns) is computed once and written with a reliable checkpoint to the
+    shared checkpoint folder, so the payloads are parsed once per refresh,
+    all five metrics see the same rows, and a lost executor does not
+    recompute the view.  With ``with_tokens=False`` the token results are
+    empty frames.
+    """
+    ensure_checkpoint_dir(spark)
+    i = Inputs(spark, root)
+    logs = i.assistant_logs().select(*METRIC_COLUMNS).checkpoint()
+    return metrics.metrics_bundle(logs, i.token_usage() if with_tokens else None)

@@ -130,3 +130,18 @@ def test_struct_payload_agent_names(spark):
     raw = sources.assistant_raw(df, RULES)
     assert [tuple(r) for r in views.agent_mappings(raw).collect()] == [("e9", "Helper")]
     assert sources.method_raw(df, RULES, ["CreateAgent"]).count() == 1
+
+
+def test_refresh_bundle_equals_single_queries(spark, data_dir):
+    from collections import Counter
+    from logloom.plans import dashboard
+    root = str(data_dir / "sf0.001")
+    bundle = dashboard.refresh(spark, root)
+    assert sorted(bundle) == ["daily_tokens", "daily_volume", "kpis", "recent_activity", "tokens_by_model",
+                              "top_queries", "top_users"]
+    for name, df in bundle.items():
+        single = getattr(dashboard, name)(spark, root)
+        assert df.columns == single.columns
+        assert Counter(df.collect()) == Counter(single.collect()), name
+    empty = dashboard.refresh(spark, root, with_tokens=False)
+    assert empty["tokens_by_model"].count() == 0 and empty["daily_tokens"].count() == 0

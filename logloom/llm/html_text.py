@@ -16,6 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 WINDOW = 3  # lines summed into one block
 MIN_SHARE = 0.2  # without an article element: share of the heaviest stretch that others need to be kept
@@ -105,7 +106,7 @@ def main_text(page: str | None) -> str:
     return " ".join(text for a, b, k in zip(surges, dives, keep) if k for text in lines[a:b] if text)
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def extract_text(pages: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Column function: the main text of each page's HTML.  NULL gives an empty text."""
     for batch in pages:

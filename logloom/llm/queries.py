@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import decontamination, html_text, minhash, packing, quality, texts, toxicity, url_filter
+from logloom.llm import (decontamination, embeddings, html_text, licenses, lm_scoring, minhash, packing, quality, texts,
+                         toxicity, url_filter)
 
 URL_RULES = [
     url_filter.Rule("allow", "com", "/"),
@@ -78,3 +79,21 @@ def test_items_in_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 0.8 of their five-word shingles."""
     return minhash.near_duplicates(table(spark, folder, "documents"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences named in documents."""
+    return licenses.find_licences(table(spark, folder, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embedding vectors with a cosine of 0.95 or more."""
+    vectors = table(spark, folder, "embeddings")
+    return embeddings.near_duplicate_vectors(vectors.select("vec_id", F.col("embedding").alias("vec")))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more each document resembles the good ones than the corpus at large."""
+    docs = table(spark, folder, "documents")
+    good = table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    return lm_scoring.score_documents(docs, docs.join(good, "doc_id", "left_semi"))

@@ -18,12 +18,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType, VariantType
 
+_END = "#end"
 _STEP = re.compile(r"([^.\[\]]+)|\[(\d+)\]")
 
 
 def parse(text: Column | str) -> Column:
-    """JSON text to a variant; NULL when the text is NULL or not valid JSON."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """JSON text to a variant; NULL when the text is NULL or not one whole JSON value.
+
+    The parser stops after the first value and ignores what follows.  So the
+    text is parsed as the first element of an array whose second and last one
+    is a mark, which is only found there if nothing follows the value.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    whole = F.transform(F.array(marked), lambda v: F.when(
+        (F.try_variant_get(v, "$[1]", "string") == _END) & F.try_variant_get(v, "$[2]", "string").isNull(),
+        F.try_variant_get(v, "$[0]", "variant")))
+    return whole[0]
 
 
 def with_parsed(df: DataFrame, text_col: str = "json_payload", out: str = "payload") -> DataFrame:
@@ -56,12 +67,6 @@ def to_variant(df: DataFrame, col: str) -> Column:
     return parse(col)
 
 
-def is_object_text(text: Column | str, parsed: Column) -> Column:
-    """True when ``text`` is valid JSON whose top-level value is an object."""
-    text = F.col(text) if isinstance(text, str) else text
-    return parsed.isNotNull() & text.rlike(r"^\s*\{")
-
-
 def variant_path(path: str) -> str:
     """Dotted path to a variant path: ``a.b[0].c`` becomes ``$.a.b[0].c``.
 

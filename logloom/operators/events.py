@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions.aggregates import count_if
 from logloom.functions import json as J
+from logloom.functions.time import iso_instant
 from logloom.functions.labels import non_empty
 
 EVENT = "request.userEvent"
@@ -40,7 +41,7 @@ def event_columns(p: Column) -> list[Column]:
     return [
         J.text(p, "userIamPrincipal").alias("user_principal"),
         J.text(p, _e("eventType")).alias("event_type"),
-        J.text(p, _e("eventTime")).try_cast("timestamp").alias("event_time"),
+        iso_instant(J.text(p, _e("eventTime"))).alias("event_time"),
         J.resource_id(J.text(p, _e("engine")), "engines").alias("engine_id"),
         J.text(p, _e("userPseudoId")).alias("user_pseudo_id"),
         J.text(p, _e("portalInfo.portalPageType")).alias("page_type"),

@@ -9,6 +9,7 @@ expressions serve batch and streaming inputs.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -24,58 +25,38 @@ QUARANTINED = "quarantined"
 ASSISTANT = "assistant"
 NOTEBOOK = "notebook"
 
-# Rules are configuration; above this many they are joined instead of inlined.
-MAX_INLINE_RULES = 5000
-
 _SEP = "\u0000"
 
 
 @dataclass(frozen=True)
 class RouteRules:
-    """Routing rules as (log_name, method, product) triples, or a table to join.
+    """Routing rules as (log_name, method, product) triples.
 
-    The rule table is configuration (21 rows by default).  Up to
-    ``MAX_INLINE_RULES`` rules are read to the driver once and become a map
-    literal, so routing is a single map lookup per row with no join; a larger
-    table is joined instead.
+    The rules are configuration, so they are read to the driver once and become
+    a map literal: routing is one lookup per row, with no join.
     """
 
-    rules: tuple[tuple[str, str, str], ...] | None
-    table: DataFrame | None = None
+    rules: tuple[tuple[str, str, str], ...]
 
     @classmethod
-    def from_table(cls, rules: DataFrame, max_inline: int = MAX_INLINE_RULES) -> "RouteRules":
-        """Inline small rule tables as expressions; join large ones."""
-        picked = rules.select("log_name", "method", "product").limit(max_inline + 1).collect()
-        if len(picked) <= max_inline:
-            return cls(tuple(sorted({(r.log_name, r.method, r.product) for r in picked})))
-        return cls(None, rules.select("log_name", "method", "product").dropDuplicates(["log_name", "method"]))
+    def from_table(cls, rules: DataFrame) -> "RouteRules":
+        return cls.of([tuple(r) for r in rules.select("log_name", "method", "product").collect()])
 
     @classmethod
     def of(cls, rules: list[tuple[str, str, str]]) -> "RouteRules":
         return cls(tuple(sorted(set(rules))))
 
-    @property
-    def inline(self) -> bool:
-        return self.rules is not None
-
     def log_names(self, product: str | None = None) -> list[str]:
-        assert self.rules is not None
         return sorted({ln for ln, _, p in self.rules if product is None or p == product})
 
     def methods(self, product: str | None = None) -> list[str]:
-        assert self.rules is not None
         return sorted({m for _, m, p in self.rules if product is None or p == product})
 
     def product_of(self, log_name: Column, method: Column) -> Column:
         """Product of the matching rule, NULL when none matches."""
-        assert self.rules is not None
-        if not self.rules:
-            return F.lit(None).cast("string")
-        pairs: list[Column] = []
-        for ln, m, p in self.rules:
-            pairs += [F.lit(ln + _SEP + m), F.lit(p)]
-        return F.try_element_at(F.create_map(*pairs), F.concat(log_name, F.lit(_SEP), method))
+        products = {ln + _SEP + m: p for ln, m, p in self.rules}
+        known = F.from_json(F.lit(json.dumps(products)), "map<string,string>")  # folded into a literal by Catalyst
+        return F.try_element_at(known, F.concat(log_name, F.lit(_SEP), method))
 
 
 def method_of(payload: J.Var) -> Column:
@@ -106,14 +87,7 @@ def tag_routes(logs: DataFrame, rules: RouteRules) -> DataFrame:
     df = J.with_parsed(logs)
     obj = payload_is_object(df)
     df = df.withColumn("_object", obj).withColumn("method_name", F.when(F.col("_object"), method_of("payload")))
-    if rules.inline:
-        df = df.withColumn("product", F.when(F.col("_object"), rules.product_of(F.col("log_name"), F.col("method_name"))))
-    else:
-        r = rules.table.select(
-            F.col("log_name").alias("_rule_log"), F.col("method").alias("_rule_method"), F.col("product").alias("_rule_product"))
-        df = (df.join(r, (df.log_name == r._rule_log) & (df.method_name == r._rule_method), "left")
-              .withColumn("product", F.when(F.col("_object"), F.col("_rule_product")))
-              .drop("_rule_log", "_rule_method", "_rule_product"))
+    df = df.withColumn("product", F.when(F.col("_object"), rules.product_of(F.col("log_name"), F.col("method_name"))))
     outcome = (F.when(~F.col("_object"), F.lit(QUARANTINED))
                .when(F.col("product").isNotNull(), F.lit(ROUTED))
                .otherwise(F.lit(DROPPED)))
@@ -124,9 +98,7 @@ def tag_routes(logs: DataFrame, rules: RouteRules) -> DataFrame:
 
 def _prefilter(logs: DataFrame, rules: RouteRules, product: str | None) -> DataFrame:
     # The log-name test is pushed into the Parquet scan, before any parsing.
-    if rules.inline:
-        return logs.where(F.col("log_name").isin(*rules.log_names(product)))
-    return logs
+    return logs.where(F.col("log_name").isin(*rules.log_names(product)))
 
 
 def routed(logs: DataFrame, rules: RouteRules, product: str | None = None,

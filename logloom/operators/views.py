@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from logloom.functions import json as J
 from logloom.operators.sources import where_may_name
+from logloom.session import ensure_checkpoint_dir
 
 ASSISTANT_COLUMNS = [
     "request", "response", "serviceLabel", "methodName", "userIamPrincipal", "userQuery",
@@ -144,14 +145,15 @@ def with_agent_names(flat: DataFrame, names: DataFrame, max_broadcast_rows: int
     never match.
 
     The name table has one row per (engine, name) pair, which tracks the
-    number of agents, not the volume of activity.  It is computed once,
-    cached (it is small, and a lost block is recomputed from its lineage)
-    and counted; within ``max_broadcast_rows`` it is broadcast, so the
+    number of agents, not the volume of activity.  Each call computes it
+    afresh, so that newly arrived names count, writes it as a checkpoint and
+    counts it; within ``max_broadcast_rows`` it is broadcast, so the
     entries are joined where they are read and never shuffled.  Beyond the
     bound the join stays a sort-merge join on the engine id, where adaptive
     execution splits the partition of a hot engine.
     """
-    m = names.select(F.col("engine_id").alias("_m_engine"), F.col("agent_display_name").alias("_m_name")).cache()
+    ensure_checkpoint_dir(names.sparkSession)
+    m = names.select(F.col("engine_id").alias("_m_engine"), F.col("agent_display_name").alias("_m_name")).checkpoint()
     if m.count() <= max_broadcast_rows:
         m = F.broadcast(m)
     out = flat.join(m, flat.engine_id == m._m_engine, "left")

@@ -29,7 +29,7 @@ class Inputs:
 
     def assistant_raw(self, legacy: bool = True) -> DataFrame:
         return sources.assistant_raw(self.tables.activity_log, self.rules,
-                                     self.tables.legacy_search_log if legacy else None)
+                                     self.tables.or_empty("legacy_search_log") if legacy else None)
 
     def notebook_raw(self) -> DataFrame:
         return sources.notebook_raw(self.tables.activity_log, self.rules)
@@ -40,11 +40,15 @@ class Inputs:
     def assistant_logs(self, mapping: str = "all", strict: bool = False) -> DataFrame:
         return views.assistant_logs(self.assistant_raw(), mapping=mapping, strict=strict)
 
+    def assistant_entries(self) -> DataFrame:
+        """The assistant view without agent names: one row per entry."""
+        return views.flatten_assistant(self.assistant_raw())
+
     def notebook_logs(self) -> DataFrame:
         return views.notebook_logs(self.notebook_raw())
 
     def span_tokens(self) -> DataFrame:
-        return tokens.span_tokens(self.tables.trace_span)
+        return tokens.span_tokens(self.tables.or_empty("trace_span"))
 
     def trace_prompts(self) -> DataFrame:
         return tokens.trace_prompts(self.method_raw("StreamAssist"))

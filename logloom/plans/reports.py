@@ -82,13 +82,13 @@ def daily_sessions(spark: SparkSession, root: str) -> DataFrame:
 def daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Distinct principals per day and product."""
     i = Inputs(spark, root)
-    return activity.daily_active_users(i.assistant_logs(mapping="latest"), i.notebook_logs())
+    return activity.daily_active_users(i.assistant_entries(), i.notebook_logs())
 
 
 def approx_daily_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct principals per day over both products."""
     i = Inputs(spark, root)
-    return activity.approx_daily_active_users(i.assistant_logs(mapping="latest"), i.notebook_logs())
+    return activity.approx_daily_active_users(i.assistant_entries(), i.notebook_logs())
 
 
 def notebook_method_daily_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -118,28 +118,28 @@ def engine_usage(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_engine_reach(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct users and sessions per engine."""
-    return activity.approx_engine_reach(Inputs(spark, root).assistant_logs(mapping="latest"))
+    return activity.approx_engine_reach(Inputs(spark, root).assistant_entries())
 
 
 def session_summary(spark: SparkSession, root: str) -> DataFrame:
     """One row per assistant session."""
-    return activity.session_summary(Inputs(spark, root).assistant_logs(mapping="latest"))
+    return activity.session_summary(Inputs(spark, root).assistant_entries())
 
 
 def daily_new_users(spark: SparkSession, root: str) -> DataFrame:
     """Principals first seen per day, with the running total."""
-    return activity.daily_new_users(Inputs(spark, root).assistant_logs(mapping="latest"))
+    return activity.daily_new_users(Inputs(spark, root).assistant_entries())
 
 
 def top_queries_per_engine(spark: SparkSession, root: str) -> DataFrame:
     """The three most frequent plain prompts per engine."""
-    return activity.top_queries_per_engine(Inputs(spark, root).assistant_logs(mapping="latest"))
+    return activity.top_queries_per_engine(Inputs(spark, root).assistant_entries())
 
 
 def user_activity_profile(spark: SparkSession, root: str) -> DataFrame:
     """Per principal activity across both products."""
     i = Inputs(spark, root)
-    return activity.user_activity_profile(i.assistant_logs(mapping="latest"), i.notebook_logs())
+    return activity.user_activity_profile(i.assistant_entries(), i.notebook_logs())
 
 
 def search_usage_by_engine(spark: SparkSession, root: str) -> DataFrame:

@@ -11,12 +11,13 @@ UTC = "UTC"
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC.
+    """Pin the session time zone to UTC, and accept JSON objects that repeat a key (the last value counts).
 
     Calendar days, clock labels and ISO texts in this library are UTC by
     definition, and Spark derives them from the session time zone.
     """
     spark.conf.set("spark.sql.session.timeZone", UTC)
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions import json as J
+from logloom.functions.time import iso_instant
 from logloom.operators.routing import is_object
 
 ENTRY_COLUMNS = ["timestamp", "json_payload"]
@@ -41,7 +42,7 @@ def parse_archive_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return df.select(
         *[c for c in lines.columns],
         ok.alias("well_formed"),
-        F.when(ok, J.text_at(e, "timestamp").try_cast("timestamp")).alias("timestamp"),
+        F.when(ok, iso_instant(J.text_at(e, "timestamp"))).alias("timestamp"),
         F.when(ok, J.text_at(e, "insertId")).alias("insert_id"),
         F.when(ok, payload).alias("payload"),
         F.when(ok, F.to_json(payload)).alias("json_payload"),

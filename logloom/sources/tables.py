@@ -7,7 +7,7 @@ select.
 
 from __future__ import annotations
 
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampType
 
@@ -67,52 +67,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Tables whose rows carry JSON documents that queries parse.
-JSON_TABLES = {"activity_log", "archive_line", "legacy_search_log"}
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` below ``root`` with its declared schema."""
-    path = table_path(root, name)
-    df = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return spread(df, path) if name in JSON_TABLES else df
-
-
-# Tables up to this size may be spread over the cores before parsing.
-MAX_SPREAD_BYTES = 1 << 30
-
-
-def spread(df: DataFrame, path: str | None = None, max_bytes: int = MAX_SPREAD_BYTES) -> DataFrame:
-    """Spread a small scan over all cores when it would keep most of them idle.
-
-    Parsing JSON payloads is the costly step of most queries.  Large tables
-    come in many files and row groups, so their scans already run in
-    parallel and are left as they are: shuffling them would cost more than
-    it saves.  A small table (at most ``max_bytes`` on disk) stored in so
-    few row groups that it would occupy at most a quarter of the cores is
-    repartitioned round-robin, a shuffle of that small table only, so every
-    core parses a share.  Filters and column pruning still reach the scan
-    below the repartition.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except (AttributeError, NotImplementedError, PySparkException):
-        # Sessions without access to the context or RDDs (Spark Connect)
-        # read the table as it is.
-        return df
-    if partitions * 4 > cores:
-        return df
-    if path is not None and _size_on_disk(df.sparkSession, path) > max_bytes:
-        return df
-    return df.repartition(cores)
-
-
-def _size_on_disk(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength())
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
 class Tables:
@@ -129,3 +86,12 @@ class Tables:
         if name not in self._read:
             self._read[name] = read_table(self.spark, self.root, name)
         return self._read[name]
+
+    def or_empty(self, name: str) -> DataFrame:
+        """Table ``name``, or no rows if the data folder has none: new installations lack some tables."""
+        try:
+            return getattr(self, name)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], SCHEMAS[name])

@@ -33,7 +33,7 @@ def bigram_counts(docs: DataFrame) -> DataFrame:
     """How often each bigram occurs in all texts: bigram, before, word, n."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column("text"), 16 << 20):
+            for part in slices(batch.column("text"), 2 << 20):
                 _, bigram, before, word = _bigrams(part)
                 _, first, n = np.unique(bigram, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
@@ -79,7 +79,7 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for part in slices(batch.column("text")):
+            for part in slices(batch.column("text"), 2 << 20):
                 text, bigram, _, _ = _bigrams(part)
                 order = np.lexsort((bigram, text))
                 text, bigram = text[order], bigram[order]

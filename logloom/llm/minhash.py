@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,7 +77,7 @@ def signatures(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _sketch(docs: DataFrame) -> DataFrame:
-    """Per document with at least one word: its id, a hash of its shingles, and its band hashes."""
+    """Per document with at least one word: its id, a hash of its shingles, their number, and its band hashes."""
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,10 +94,10 @@ def _sketch(docs: DataFrame) -> DataFrame:
                 offsets = pa.array(np.arange(len(keep) + 1, dtype=np.int32) * BANDS)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").take(pa.array(keep + at)), pa.array(content[keep].view(np.int64)),
-                     pa.ListArray.from_arrays(offsets, pa.array(bands[keep].ravel()))], ["doc_id", "content", "bands"])
+                     pa.array(size[keep]), pa.ListArray.from_arrays(offsets, pa.array(bands[keep].ravel()))], ["doc_id", "content", "size", "bands"])
                 at += len(part)
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {kind}, content long, bands array<long>")
+    return docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {kind}, content long, size long, bands array<long>")
 
 
 def overlap(a: np.ndarray, b: np.ndarray) -> float:
@@ -134,8 +135,85 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
             .mapInArrow(verify, f"a {kind}, b {kind}"))
 
 
+def _shingle_items(texts: DataFrame) -> DataFrame:
+    """Each document's shingles as a plain set: the second time a shingle occurs is an item of its own."""
+    kind = texts.schema["doc_id"].dataType.simpleString()
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for part in slices(batch.column("text"), 1 << 20):
+                found = shingles(hash_words(part), SHINGLE)
+                order = np.lexsort((found.hashes, found.text))
+                shingle, text = found.hashes[order], found.text[order]
+                new = np.append(True, (shingle[1:] != shingle[:-1]) | (text[1:] != text[:-1]))[:len(order)]
+                place = np.arange(len(order))
+                turn = place - np.maximum.accumulate(np.where(new, place, 0))
+                items = mix(shingle + turn.astype(np.uint64) * np.uint64(BASE)).view(np.int64)
+                ends = np.append(0, np.cumsum(np.bincount(text, minlength=len(part)))).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").slice(at, len(part)), pa.ListArray.from_arrays(pa.array(ends), pa.array(items))],
+                    ["doc_id", "items"])
+                at += len(part)
+
+    return texts.select("doc_id", "text").mapInArrow(split, f"doc_id {kind}, items array<long>")
+
+
+def _links_within(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """Links from each asking row to rows of its band that belong to other components, one for each component."""
+    sizes = rows["items"].map(len).to_numpy()
+    row = np.repeat(np.arange(len(rows)), sizes)
+    bands = rows["band"].to_numpy().view(np.uint64)
+    keys = mix(np.concatenate(rows["items"].to_numpy()).view(np.uint64) + bands[row] * np.uint64(BASE))
+    asking, docs, component = (rows[c].to_numpy() for c in ("asking", "doc_id", "component"))
+    target = np.flatnonzero(~asking[row])
+    target = target[np.argsort(keys[target], kind="stable")]
+    known, owner = keys[target], row[target]
+    ends = np.cumsum(sizes)
+    links = []
+    for i in np.flatnonzero(asking):
+        own = np.sort(keys[ends[i] - sizes[i]:ends[i]])
+        low, high = np.searchsorted(known, own), np.searchsorted(known, own, side="right")
+        count = high - low
+        at = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
+        shared = np.bincount(owner[at], minlength=len(rows))
+        close = np.flatnonzero(shared >= threshold * (sizes[i] + sizes - shared))
+        close = close[(shared[close] > 0) & (component[close] != component[i])]
+        links.extend((docs[i], docs[k]) for k in close[np.unique(component[close], return_index=True)[1]])
+    return pd.DataFrame(links, columns=["a", "b"])
+
+
+def _unconnected(buckets: DataFrame, texts: DataFrame, threshold: float, block: int) -> DataFrame:
+    """Links between documents that share a bucket but no component yet.
+
+    ``buckets`` has band, doc_id, size and component.  Within a bucket, the
+    documents outside its largest component ask all others.  Both sides are cut
+    into blocks of about ``block`` shingles, so a large bucket is spread over
+    many tasks, and only links leave a task, never its pairs.
+    """
+    parts = buckets.groupBy("band", "component").agg(F.sum("size").alias("s"))
+    load = saved(parts.groupBy("band").agg(
+        F.max(F.struct("s", "component")).alias("main"), F.sum("s").alias("all"))
+        .select("band", F.col("main.component").alias("main"), F.ceil(F.col("all") / block).alias("targets"),
+                F.ceil((F.col("all") - F.col("main.s")) / block).alias("askers"), "all"), "load")
+    total = load.agg(F.sum(F.col("all") * (F.col("askers") + 1))).first()[0] or 0
+    dealt = buckets.join(load, "band")
+
+    def side(rows: DataFrame, asking: bool, own: str, other: str) -> DataFrame:
+        return rows.select("band", "doc_id", "component", F.lit(asking).alias("asking"),
+                           F.pmod(F.xxhash64("doc_id"), own).alias(own),
+                           F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other))
+
+    sides = side(dealt, False, "targets", "askers").unionByName(
+        side(dealt.where("component <> main"), True, "askers", "targets"))
+    task = F.pmod(F.xxhash64("band", "targets", "askers"), F.lit(total // block + 1))
+    kind = buckets.schema["doc_id"].dataType.simpleString()
+    return (sides.select("band", "doc_id", "component", "asking", task.alias("task")).join(_shingle_items(texts), "doc_id")
+            .groupBy("task").applyInPandas(lambda rows: _links_within(rows, threshold), f"a {kind}, b {kind}"))
+
+
 def near_duplicates(docs: DataFrame, *, threshold: float = 0.8, max_broadcast_ids: int = 500_000,
-                    pairs_per_document: int = 40) -> DataFrame:
+                    block_shingles: int = 250_000) -> DataFrame:
     """Group documents connected by a multiset overlap of ``threshold`` or more.
 
     Returns one row per document: doc_id, group_id (the smallest doc_id of its
@@ -145,20 +223,21 @@ def near_duplicates(docs: DataFrame, *, threshold: float = 0.8, max_broadcast_id
 
     Texts that are equal word by word are grouped first and compared once.  In
     each bucket of a band, all documents are compared with one of them, the
-    pivot.  What this leaves unconnected is compared with other pivots, and
-    pair by pair as soon as few enough pairs are left; no pair is skipped.
+    pivot, which connects most groups.  What it leaves unconnected is compared
+    in full, in blocks of ``block_shingles``; no pair is skipped.
     """
     ids = docs.select("doc_id")
     sketches = saved(_sketch(docs.where("doc_id IS NOT NULL")), "sketches")
     # Texts with the same shingles are copies; the first of them stands for all.
     copies = sketches.select("doc_id", "content", F.xxhash64("bands").alias("bands"))
     first = copies.groupBy("content", "bands").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    copy_links = (copies.join(first.where("n > 1"), ["content", "bands"]).where("doc_id <> first")
-                  .select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
+    copy_links = saved(copies.join(first.where("n > 1"), ["content", "bands"]).where("doc_id <> first")
+                       .select(F.col("doc_id").alias("a"), F.col("first").alias("b")), "copies")
     single = sketches.join(copy_links.select(F.col("a").alias("doc_id")).distinct(), "doc_id", "left_anti")
-    rows = single.select("doc_id", F.explode("bands").alias("band"))
-    shared = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    rows = saved(rows.join(shared, "band"), "bands")
+    rows = single.select("doc_id", "size", F.explode("bands").alias("band"))
+    rank = F.struct(F.xxhash64("doc_id"), "doc_id")
+    pivots = rows.groupBy("band").agg(F.count("*").alias("n"), F.min(rank).alias("pivot")).where("n > 1")
+    rows = saved(rows.join(pivots.select("band", F.col("pivot.doc_id").alias("pivot")), "band"), "bands")
 
     candidates = rows.select("doc_id").distinct()
     texts = docs.select("doc_id", "text")
@@ -167,45 +246,17 @@ def near_duplicates(docs: DataFrame, *, threshold: float = 0.8, max_broadcast_id
         candidates = F.broadcast(candidates)
     texts = saved(texts.join(candidates, "doc_id", "left_semi").dropDuplicates(["doc_id"]), "texts")
 
-    documents = sketches.count()
-    groups = components(copy_links)
-    compared = None
-    labelled = rows.withColumn("component", F.col("doc_id"))
-    for attempt in range(16):
-        rank = F.struct(F.xxhash64(F.lit(attempt), "doc_id"), "doc_id", "component")
-        buckets = (labelled.groupBy("band").agg(F.min(rank).alias("pivot"), F.min("component").alias("low"),
-                                                F.max("component").alias("high")).where("low <> high"))
-        mixed = labelled.join(buckets.select("band", F.col("pivot.doc_id").alias("pivot"),
-                                             F.col("pivot.component").alias("pivot_component")), "band")
-        if compared is not None:
-            mixed = saved(mixed, "mixed")
-            sizes = mixed.groupBy("band", "component").agg(F.count("*").cast("double").alias("n"))
-            left = sizes.groupBy("band").agg(((F.sum("n") ** 2 - F.sum(F.col("n") ** 2)) / 2).alias("pairs"))
-            remaining = left.agg(F.sum("pairs")).first()[0] or 0
-            if not remaining:
-                break
-            last = remaining <= pairs_per_document * documents or attempt == 15
-        else:
-            last = False
-        if last:
-            other = mixed.select("band", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-            pairs = (mixed.select("band", F.col("doc_id").alias("a"), "component").join(other, "band")
-                     .where("a < b AND component <> other").select("a", "b"))
-        else:
-            pairs = (mixed.where("component <> pivot_component")
-                     .select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b")))
-        pairs = pairs.distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = saved(pairs, "pairs")
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        links = saved(_verified(pairs, texts, threshold), "links")
-        if not links.isEmpty():
-            groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
-        if last:
-            break
-        labelled = (rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                    .withColumn("component", F.coalesce("component", "doc_id")))
+    pairs = saved(rows.where("doc_id <> pivot").select(F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"))
+                  .distinct(), "pairs")
+    groups = components(copy_links.unionByName(_verified(pairs, texts, threshold)))
+    labelled = (rows.drop("pivot").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+                .withColumn("component", F.coalesce("component", "doc_id")))
+    mixed = (labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .where("low <> high").select("band"))
+    buckets = saved(labelled.join(mixed, "band"), "buckets")
+    links = saved(_unconnected(buckets, texts, threshold, block_shingles), "links")
+    if not links.isEmpty():
+        groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
     group = F.coalesce("component", "doc_id")
     return (ids.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
             .select("doc_id", group.alias("group_id"), F.coalesce(F.col("doc_id") == group, F.lit(True)).alias("kept")))

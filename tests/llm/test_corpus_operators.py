@@ -142,3 +142,24 @@ def test_packed_pieces_fill_sequences_without_gaps(spark):
     assert ends.max() <= 100 and (packed["offset"] == ends.shift().where(follows, 0)).all()
     bound = packing.lower_bound(np.array(lengths), np.ones(500, int), 100)
     assert bound <= packed["sequence_id"].nunique() <= bound * 1.03 + 1
+
+
+def test_a_large_group_of_loose_copies_is_compared_whole_in_blocks(spark):
+    rng, base = np.random.default_rng(5), words(8, 90)
+    rows = []
+    for i in range(120):  # edits in up to four places: many pairs lie on either side of the threshold
+        text = list(base)
+        for k in rng.choice(90, i % 5, replace=False):
+            text[k] = f"edit{i}"
+        rows.append((i, " ".join(text)))
+    sets = [{tuple(t.split()[k:k + 5]) for k in range(86)} for _, t in rows]
+    group = list(range(len(rows)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if len(a & b) >= 0.8 * len(a | b) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 1 < len(set(group)) < len(rows)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = by_id(minhash.near_duplicates(docs, block_shingles=2000))
+    assert [found[i]["group_id"] for i in range(len(rows))] == group

@@ -30,40 +30,47 @@ def _bigrams(texts: pa.Array) -> tuple[np.ndarray, ...]:
 
 
 def bigram_counts(docs: DataFrame) -> DataFrame:
-    """How often each bigram occurs in all texts: bigram, before, word, n."""
+    """How often each bigram occurs in all texts: before, word, n.  A bigram may have several rows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch.column("text"), 2 << 20):
                 _, bigram, before, word = _bigrams(part)
                 _, first, n = np.unique(bigram, return_index=True, return_counts=True)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x[first].view(np.int64)) for x in (bigram, before, word)] + [pa.array(n)],
-                    ["bigram", "before", "word", "n"])
+                    [pa.array(x[first].view(np.int64)) for x in (before, word)] + [pa.array(n)], ["before", "word", "n"])
 
-    counted = docs.select("text").mapInArrow(count, "bigram long, before long, word long, n long")
-    return counted.groupBy("bigram", "before", "word").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "before long, word long, n long")
 
 
-def loss_differences(target: DataFrame, background: DataFrame, *, weight: float = 10.0) -> DataFrame:
+def loss_differences(target: DataFrame, background: DataFrame, *, weight: float = 10.0,
+                     max_broadcast_words: int = 500_000) -> DataFrame:
     """Per bigram of the corpus: the target model's loss less the background model's, in nats.
 
     Each model estimates a word after another from their bigram, backed by
     ``weight`` imagined words drawn from its single-word counts plus one for
-    each word of the shared vocabulary.
+    each word of the shared vocabulary.  A vocabulary of up to
+    ``max_broadcast_words`` travels to the bigrams; a larger one is joined by a
+    shuffle.
     """
-    both = saved(background.withColumnRenamed("n", "background")
-                 .join(target.select("bigram", F.col("n").alias("target")), "bigram", "left").fillna(0, ["target"]), "bigrams")
+    none = F.lit(0).cast("long")
+    each = (background.select("before", "word", F.col("n").alias("background"), none.alias("target"))
+            .unionByName(target.select("before", "word", none.alias("background"), F.col("n").alias("target"))))
+    both = saved(each.groupBy("before", "word").agg(F.sum("background").alias("background"), F.sum("target").alias("target")),
+                 "bigrams")
     sums = [F.sum(c).alias(f"{c}_sum") for c in ("target", "background")]
     words = saved(both.groupBy("word").agg(*sums), "words")
     befores = both.groupBy("before").agg(*[F.sum(c).alias(f"{c}_before") for c in ("target", "background")])
     totals = words.agg(F.count("*").alias("v"), F.sum("target_sum").alias("t"), F.sum("background_sum").alias("b")).first()
+    if totals["v"] <= max_broadcast_words:  # each word but a text's last is also one before another
+        words, befores = F.broadcast(words), F.broadcast(befores)
 
     def log_probability(model: str, total: int | None):
         single = (F.col(f"{model}_sum") + 1) / F.lit(float((total or 0) + totals["v"] or 1))
         return F.log((F.col(model) + weight * single) / (F.col(f"{model}_before") + weight))
 
     return (both.join(words, "word").join(befores, "before")
-            .select("bigram", (log_probability("background", totals["b"]) - log_probability("target", totals["t"])).alias("loss")))
+            .select(F.xxhash64("before", "word").alias("bigram"),
+                    (log_probability("background", totals["b"]) - log_probability("target", totals["t"])).alias("loss")))
 
 
 def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
@@ -74,22 +81,24 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     are scored as one text.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    losses = saved(loss_differences(bigram_counts(target), bigram_counts(docs)), "losses")
+    losses = loss_differences(bigram_counts(target), bigram_counts(docs))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for part in slices(batch.column("text"), 2 << 20):
-                text, bigram, _, _ = _bigrams(part)
+                text, bigram, before, word = _bigrams(part)
                 order = np.lexsort((bigram, text))
                 text, bigram = text[order], bigram[order]
                 new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | np.append(True, bigram[1:] != bigram[:-1])[:len(text)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(text[new] + at)), pa.array(bigram[new].view(np.int64)),
-                     pa.array(np.diff(np.append(new, len(text))).astype(np.int32))], ["doc_id", "bigram", "n"])
+                    [batch.column("doc_id").take(pa.array(text[new] + at)), pa.array(before[order[new]].view(np.int64)),
+                     pa.array(word[order[new]].view(np.int64)), pa.array(np.diff(np.append(new, len(text))).astype(np.int32))],
+                    ["doc_id", "before", "word", "n"])
                 at += len(part)
 
-    said = docs.select("doc_id", "text").mapInArrow(split, f"doc_id {kind}, bigram long, n int")
+    said = (docs.select("doc_id", "text").mapInArrow(split, f"doc_id {kind}, before long, word long, n int")
+            .select("doc_id", F.xxhash64("before", "word").alias("bigram"), "n"))
     scored = (said.join(losses, "bigram").groupBy("doc_id")
               .agg(F.sum("n").alias("n_words"), (F.sum(F.col("n") * F.col("loss")) / F.sum("n")).alias("score")))
     ids = docs.select("doc_id").distinct()

@@ -75,7 +75,8 @@ def root_span_tokens(spans: DataFrame, roots: DataFrame | None = None) -> DataFr
     token parsing; spans without a root (cycles) are left out.
     """
     roots = trace_root_spans(spans) if roots is None else roots
-    calls = (span_tokens(spans.select("trace_id", "span_id", "name", "start_time", "attributes")
+    calls = (span_tokens(spans.where(F.col("name").like(GENERATION_PATTERN))
+                         .select("trace_id", "span_id", "name", "start_time", "attributes")
                          .dropDuplicates(["trace_id", "span_id"]), keep=["span_id"]))
     return (calls.join(roots, ["trace_id", "span_id"])
             .where(F.col("root_span_id").isNotNull())

@@ -84,5 +84,5 @@ class VersionedTable:
         if batch_id in {b for _, b in vs}:
             return False
         seq = vs[-1][0] + 1 if vs else 1
-        combine(self.current()).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/v={seq:09d}_{batch_id}")
+        combine(self.current()).repartition(1).write.mode("overwrite").parquet(f"{self.path}/v={seq:09d}_{batch_id}")
         return True

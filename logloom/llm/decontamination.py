@@ -1,8 +1,8 @@
 """Test items of benchmarks that turn up in training documents, also reworded or edited.
 
-Four-word seeds of the test items are looked up in every document.  Seeds that
-are far more common than the rest of their item are dropped, and each place
-that a rare seed points to is aligned with the item by Smith-Waterman.
+Four-word seeds of the test items are looked up in every document.  Each place
+that a seed points to is aligned with the item by Smith-Waterman, unless too
+few of the item's words occur there for the score that is asked for.
 """
 
 from __future__ import annotations
@@ -16,11 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logloom.llm.hashing import hash_words, shingles
-from logloom.llm.storage import saved
 from logloom.llm.texts import slices
 
 SEED = 4           # words
-COMMON = 8         # a seed this many times as frequent as its item's median seed is not rare
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
@@ -38,8 +36,8 @@ class Items:
         self.present = np.zeros(1 << 20, bool)  # most words of a document are ruled out by one look-up
         self.present[self.seeds & np.uint64(0xFFFFF)] = True
 
-    def places(self, texts: pa.Array) -> Iterator[tuple[int, int, int, np.ndarray, np.ndarray]]:
-        """Where items may be: text, item, first word, the seeds met and the words there."""
+    def places(self, texts: pa.Array, min_score: float) -> Iterator[tuple[int, int, int, np.ndarray]]:
+        """Where items may be with ``min_score`` or more: text, item, first word and the words there."""
         words = hash_words(texts)
         found = shingles(words, SEED)
         maybe = np.flatnonzero(self.present[found.hashes & np.uint64(0xFFFFF)])
@@ -49,7 +47,7 @@ class Items:
         seed = np.repeat(low, count) + np.arange(len(hit)) - np.repeat(np.cumsum(count) - count, count)
         text, item, start = found.text[hit], self.item[seed], found.word[hit] - self.place[seed]
         order = np.lexsort((start, item, text))
-        text, item, start, seed = text[order], item[order], start[order], seed[order]
+        text, item, start = text[order], item[order], start[order]
         slack = self.length[item] // 2 + SEED  # words that edits may have put in or taken out
         new = (np.diff(text, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0) | (np.diff(start, prepend=0) > slack)
         bounds = np.append(np.flatnonzero(new), len(start))
@@ -57,7 +55,13 @@ class Items:
             t, i = text[a], item[a]
             begin = max(words.first[t], start[a] - slack[a])
             end = min(words.end[t], start[b - 1] + self.length[i] + slack[a])
-            yield t, i, begin - words.first[t], np.unique(seed[a:b]), words.hashes[begin:end]
+            # An alignment with a positive score spans less than three times the item's length,
+            # so it lies whole in one of these overlapping parts of a long place.
+            step = 3 * self.length[i]
+            for at in range(begin, max(begin + 1, end - step), step):
+                window = words.hashes[at:min(end, at + 2 * step)]
+                if np.isin(self.words[i], window).mean() >= min_score:  # no alignment can score more than this share
+                    yield t, i, at - words.first[t], window
 
 
 def align(item: np.ndarray, windows: list[np.ndarray]) -> np.ndarray:
@@ -105,45 +109,24 @@ def _match(docs: DataFrame, items: DataFrame, min_score: float) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            windows: dict[int, dict[bytes, list[tuple[int, int]]]] = {}  # copies of a window are aligned once
             at = 0
             for part in slices(batch.column("text"), 1 << 20):
-                rows = list(index.places(part))
-                if rows:
-                    text, item, first, seeds, words = zip(*rows)
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").take(pa.array(np.array(text) + at)), pa.array(item, pa.int32()),
-                         pa.array(first, pa.int64()), pa.array(seeds, pa.list_(pa.int32())),
-                         pa.array([w.view(np.int64) for w in words], pa.list_(pa.int64()))],
-                        ["doc_id", "item", "first_word", "seeds", "words"])
+                for text, item, first, words in index.places(part, min_score):
+                    windows.setdefault(item, {}).setdefault(words.tobytes(), []).append((text + at, first))
                 at += len(part)
-
-    places = saved(docs.select("doc_id", "text").mapInArrow(
-        look_up, f"doc_id {doc_kind}, item int, first_word long, seeds array<int>, words array<long>"), "places")
-    # How often each seed of the block occurs: at most one row per seed.
-    counts = places.select(F.explode("seeds").alias("seed")).groupBy("seed").count().toArrow()
-    frequency = np.zeros(len(index.seeds), np.int64)
-    frequency[counts["seed"].to_numpy()] = counts["count"].to_numpy()
-    rare = np.zeros(len(index.seeds), bool)
-    order = np.argsort(index.item, kind="stable")
-    for own in np.split(order, np.flatnonzero(np.diff(index.item[order])) + 1):
-        seen = frequency[own][frequency[own] > 0]
-        rare[own] = frequency[own] <= COMMON * (np.median(seen) if len(seen) else 1)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            item = batch.column("item").to_numpy()
-            hopeful = np.array([rare[s].any() for s in batch.column("seeds").to_numpy(zero_copy_only=False)], bool)
-            share = np.zeros(len(item))
-            for i in np.unique(item[hopeful]):
-                own = np.flatnonzero(hopeful & (item == i))
-                own = own[np.argsort(batch.column("words").value_lengths().to_numpy()[own], kind="stable")]
-                for at in range(0, len(own), 64):
-                    some = own[at:at + 64]
-                    windows = batch.column("words").take(pa.array(some)).to_numpy(zero_copy_only=False)
-                    share[some] = align(index.words[i], [w.view(np.uint64) for w in windows])
-            keep = np.flatnonzero(share >= min_score)
+            rows = []
+            for item, places in windows.items():
+                distinct = sorted(places, key=len)
+                for k in range(0, len(distinct), 64):
+                    some = distinct[k:k + 64]
+                    shares = align(index.words[item], [np.frombuffer(w, np.uint64) for w in some])
+                    rows.extend((row, item, share, first) for w, share in zip(some, shares) if share >= min_score
+                                for row, first in places[w])
+            row, item, share, first = zip(*rows) if rows else ((),) * 4
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(keep)), names.take(pa.array(item[keep])), pa.array(share[keep]),
-                 batch.column("first_word").take(pa.array(keep))], ["doc_id", "item_id", "score", "first_word"])
+                [batch.column("doc_id").take(pa.array(row, pa.int64())), names.take(pa.array(item, pa.int64())),
+                 pa.array(share, pa.float64()), pa.array(first, pa.int64())], ["doc_id", "item_id", "score", "first_word"])
 
-    return places.mapInArrow(score, f"doc_id {doc_kind}, item_id {item_kind}, score double, first_word long")
+    return docs.select("doc_id", "text").mapInArrow(
+        look_up, f"doc_id {doc_kind}, item_id {item_kind}, score double, first_word long")

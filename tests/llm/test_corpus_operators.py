@@ -63,6 +63,18 @@ def test_edited_test_items_are_found_and_other_texts_are_not(spark):
     assert decontamination.find_test_items(docs.limit(0), items).count() == 0
 
 
+def test_edited_copies_of_a_test_item_are_found_however_many_there_are(spark):
+    item = words(1, 40)
+    edited = [f"new{k}" if k % 5 == 4 else word for k, word in enumerate(item)]
+    rows = [(0, " ".join(item))] + [(i, " ".join(words(i + 10, 50) + edited)) for i in range(1, 30)]
+    rows += [(30, " ".join((words(9, 30) + item[:4]) * 40 + edited))]  # one seed throughout a long text
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(9, " ".join(item))], "item_id long, text string")
+    found = by_id(decontamination.find_test_items(docs, items))
+    assert set(found) == set(range(31))
+    assert found[0]["score"] == 1.0 and all(0.7 < found[i]["score"] < 0.75 for i in range(1, 31))
+
+
 def test_alignment_matches_a_plain_smith_waterman():
     rng = np.random.default_rng(0)
     for _ in range(20):

@@ -114,6 +114,30 @@ def test_linked_vectors_equal_brute_force(spark):
     assert embeddings.near_duplicate_vectors(table.limit(0)).count() == 0
 
 
+def test_a_large_group_of_near_vectors_is_counted_without_listing_its_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = np.vstack([rng.normal(size=32) + rng.normal(size=(500, 32)) * 0.2, rng.normal(size=(500, 32))])
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.95
+    np.fill_diagonal(near, False)
+    assert near.sum() > 50_000
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, vec array<double>")
+    sizes, save = [], embeddings.saved
+
+    def counted(df, name):
+        out = save(df, name)
+        sizes.append(out.count())
+        return out
+
+    monkeypatch.setattr(embeddings, "saved", counted)
+    for options in ({"leaf_rows": 64}, {"leaf_rows": 2000, "block_rows": 150}):
+        found = by_id(embeddings.near_duplicate_vectors(table, **options), "vec_id")
+        links = np.array([found[i]["n_links"] for i in range(len(rows))])
+        assert (links <= near.sum(axis=1)).all() and links.sum() >= 0.97 * near.sum()
+    assert links.tolist() == near.sum(axis=1).tolist()  # the second time, all rows are in one leaf
+    assert max(sizes) < 10 * len(rows)
+
+
 def test_cross_entropy_difference_equals_a_plain_count(spark):
     texts = {1: "a b a b", 2: "a c c", 3: "", 4: None, 5: "B a"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")

@@ -1,10 +1,8 @@
-"""Main text of web pages by line-block distribution.
+"""Main text of web pages.
 
-Markup is stripped so that every block of a page becomes a line and every
-boundary between page sections a run of blank lines.  Text lengths are summed
-over sliding windows of lines.  The sum surges where text begins and dives to
-zero where a section ends; the text between such points is kept if it belongs
-to the article.
+Markup and boilerplate such as menus, adverts, forms and comments are removed.
+What is left inside article and main elements is the text; on pages without
+them, all that is left is.
 """
 
 from __future__ import annotations
@@ -13,14 +11,10 @@ import html
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-WINDOW = 3  # lines summed into one block
-MIN_SHARE = 0.2  # without an article element: share of the heaviest stretch that others need to be kept
-
 HIDDEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|head|template|noscript|svg|iframe|select|textarea|object)\b[^>]*>.*?(?:</\1\s*>|\Z)",
     re.S | re.I)
@@ -30,7 +24,6 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i kbd mark q
                    "sub sup time tt u var wbr ins del img".split())
 VOID = frozenset("br hr img input meta link wbr source area base col embed track".split())
 ARTICLE = frozenset({"article", "main"})
-SECTIONS = ARTICLE | {"body", "section", "nav", "aside", "header", "footer"}
 BOILERPLATE = frozenset("nav aside footer form dialog menu button".split())
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|cookies?|consent|notice|sidebar|menu|nav\w*|breadcrumbs?|footer|"
@@ -54,22 +47,23 @@ def _lines(page: str) -> tuple[list[str], list[bool]]:
 
     lines, inside, line, depth, at, i = [], [], [], 0, 0, 0
 
-    def end_line(blank: int = 0) -> None:
+    def end_line() -> None:
         text = " ".join(html.unescape("".join(line)).split())
         line.clear()
-        lines.extend([text] + [""] * blank if text else [""] * blank)
-        inside.extend([depth > 0] * (len(lines) - len(inside)))
+        if text:
+            lines.append(text)
+            inside.append(depth > 0)
 
     while i < len(tags):
         tag = tags[i]
         line.append(page[at:tag.start()])
         at, name = tag.end(), (tag[2] or "").lower()
         if name and name not in INLINE:
-            end_line(WINDOW if name in SECTIONS else 0)
+            end_line()
         if name in ARTICLE:
             depth = max(0, depth + (-1 if tag[1] else 1))
         if name and not tag[1] and i in closes and name != "body" and _is_boilerplate(name, tag[3], depth > 0):
-            end_line(WINDOW)
+            end_line()
             if name in ARTICLE:
                 depth -= 1
             i = closes[i]
@@ -87,23 +81,11 @@ def _is_boilerplate(name: str, attributes: str, in_article: bool) -> bool:
 
 
 def main_text(page: str | None) -> str:
-    """The article of one page; blocks are joined by one space.  None and pages without text give an empty text."""
+    """The main text of one page; blocks are joined by one space.  None and pages without text give an empty text."""
     if not page:
         return ""
     lines, inside = _lines(page)
-    lengths = np.array([len(text) for text in lines], np.int64)
-    total = np.append(0, np.cumsum(lengths))
-    # A block is the text of a line and of the next ones; it is zero only between sections.
-    ends = np.minimum(np.arange(len(lines)) + WINDOW, len(lines))
-    filled = (total[ends] - total[:-1] > 0).astype(np.int8)
-    surges = np.flatnonzero(np.diff(filled, prepend=0) == 1)
-    dives = np.flatnonzero(np.diff(filled, append=0) == -1) + 1
-    if not len(surges):
-        return ""
-    mass = total[dives] - total[surges]
-    in_article = np.array([any(i and t for i, t in zip(inside[a:b], lines[a:b])) for a, b in zip(surges, dives)])
-    keep = in_article if in_article.any() else mass >= MIN_SHARE * mass.max()
-    return " ".join(text for a, b, k in zip(surges, dives, keep) if k for text in lines[a:b] if text)
+    return " ".join([text for text, i in zip(lines, inside) if i] or lines)
 
 
 @F.arrow_udf(StringType())

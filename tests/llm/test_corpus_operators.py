@@ -35,6 +35,13 @@ def test_main_text_without_an_article_element_and_of_odd_pages():
     assert html_text.main_text("just text") == "just text"
 
 
+def test_short_parts_of_a_page_without_an_article_element_are_kept():
+    story = "A long story. " * 30
+    page = (f"<body><div><p>Introduction.</p><div class=advert>Buy</div><p>{story}</p><form>Search</form>"
+            "<section><h2>Short section</h2></section></div><footer>Imprint</footer>")
+    assert html_text.main_text(page) == f"Introduction. {story}Short section"
+
+
 def test_curated_rules_decide_and_mined_ones_fill_the_gaps(spark):
     urls = ["http://A.Example.com/en/1", "http://www.example.com/en/1", "http://x.com/de?q", "http://x.com?q=/", None, "nothing",
             "http://site.org/en/2"] + [f"http://s{i}.example.com/en/{i}" for i in range(40)]

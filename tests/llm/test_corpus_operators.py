@@ -101,6 +101,25 @@ def test_licence_notices(spark):
     assert {(r["doc_id"], r["licence"]) for r in found} == {(1, "MIT"), (2, "Apache-2.0"), (6, "GPL-3.0")}
 
 
+def test_full_texts_and_standard_headers_of_licences(spark):
+    header = ("{0} is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {1} Public License "
+              "as published by\n# the Free Software Foundation, either version {2} of the License, or\n# (at your option) any "
+              "later version.\n# {0} is distributed in the hope that it will be useful.")
+    full = {name: max((text for n, text in licenses.TEMPLATES if n == name), key=len)
+            for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT")}
+    texts = {**{name: "Copyright (c) 2020 Someone\n" + text.replace("copyright holder nor", "Example Company nor")
+                for name, text in full.items()},
+             "GPL-3.0": header.format("This program", "General", 3), "GPL-2.0": header.format("Example", "General", 2),
+             "LGPL-2.1": header.format("This library", "Lesser General", "2.1"),
+             "AGPL-3.0": header.format("This program", "Affero General", 3),
+             "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
+             "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the "
+                        "MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id string, text string")
+    found = licenses.find_licences(docs).collect()
+    assert sorted((r["doc_id"], r["licence"]) for r in found) == sorted((name, name) for name in texts)
+
+
 def test_linked_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(150, 32))

@@ -29,16 +29,26 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies; rows that repeat a doc_id count as copies."""
-    dropped = minhash.near_duplicates(docs).where("NOT kept").select("doc_id").distinct()
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    return kept.select(docs.columns)
+    """One row of each group of near copies, that with the smallest doc_id.
+
+    Rows are told apart by a key of their own, so a doc_id may repeat, with the
+    same text or with another.
+    """
+    rows = saved(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    groups = saved(minhash.near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"))
+                   .select(F.col("doc_id").alias("_row"), "group_id"), "groups")
+    several = groups.where("_row <> group_id").select("group_id").distinct()
+    members = groups.join(several, "group_id").join(rows.select("_row", "doc_id"), "_row")
+    first = members.groupBy("group_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    dropped = members.join(first, "group_id").where("_row <> first._row").select("_row")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = decontamination.find_test_items(docs, table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no benchmark item.  Texts are judged, as a doc_id may repeat with another text."""
+    texts = docs.select(F.md5("text").alias("doc_id"), "text")
+    leaks = decontamination.find_test_items(texts, table(spark, folder, "benchmark")).select(F.col("doc_id").alias("_text")).distinct()
+    return docs.withColumn("_text", F.md5("text")).join(leaks, "_text", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

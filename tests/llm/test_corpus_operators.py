@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from logloom.llm import decontamination, embeddings, html_text, licenses, lm_scoring, minhash, packing, url_filter
 
 RULES = [url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "example.com", "/en/"),
@@ -225,3 +226,15 @@ def test_a_large_group_of_loose_copies_is_compared_whole_in_blocks(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = by_id(minhash.near_duplicates(docs, block_shingles=2000))
     assert [found[i]["group_id"] for i in range(len(rows))] == group
+
+
+def test_the_pipeline_tells_rows_with_the_same_id_apart(spark, scratch):
+    a, b, c, item = (" ".join(words(seed, 60)) for seed in (11, 12, 13, 14))
+    rows = [(1, a), (1, a), (2, b), (3, b), (3, c), (None, c), (4, item), (4, "Another text."), (5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, scratch)
+    assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, [
+        (1, a), (2, b), (3, c), (4, item), (4, "Another text."), (5, None)]))
+    spark.createDataFrame([(9, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    clean = corpus_pipeline.drop_test_items(spark, kept, scratch)
+    assert {tuple(row) for row in clean.collect()} == {(1, a), (2, b), (3, c), (4, "Another text."), (5, None)}

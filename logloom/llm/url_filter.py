@@ -100,7 +100,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule], *, default: str = "allow", *
               .withColumn("_fit", fitting_rule(rules, F.col("host"), F.col("path"))))
     labelled = (judged.where("_fit IS NOT NULL")
                 .select(url_tokens(F.col("host"), F.col("path")).alias("tokens"), F.col("_fit.verdict").alias("verdict"),
-                        F.xxhash64("url").alias("_key")))
+                        F.xxhash64("url").alias("_key")).distinct())  # a URL counts once, however often it repeats
     mined = mine_rules(labelled, **mining)
     verdict = F.coalesce("_fit.verdict", mined_verdict(mined, url_tokens(F.col("host"), F.col("path"))), F.lit(default))
     return judged.withColumn("rule", F.col("_fit.rule")).withColumn("verdict", verdict).drop("_fit")

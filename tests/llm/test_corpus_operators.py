@@ -56,6 +56,12 @@ def test_curated_rules_decide_and_mined_ones_fill_the_gaps(spark):
     assert url_filter.judge_urls(pages.limit(0), RULES).count() == 0
 
 
+def test_a_repeated_url_does_not_shift_the_mined_rules(spark):
+    urls = [f"http://s{i}.example.com/en/{i}" for i in range(40)] + ["http://shop.com/en/sale"] * 400 + ["http://site.org/en/2"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    assert by_id(url_filter.judge_urls(pages, RULES), "page_id")[440]["verdict"] == "block"
+
+
 def test_edited_test_items_are_found_and_other_texts_are_not(spark):
     item = words(1, 40)
     edited = list(item)

@@ -9,17 +9,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from logloom.llm.texts import utf8
+from logloom.llm.texts import Utf8, utf8
 
 BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 
 
 class Words(NamedTuple):
-    """The words of a batch: their hashes, and each text's first word and end."""
+    """The words of a batch: their hashes, each text's first word and end, and each word's bytes in the batch."""
 
     hashes: np.ndarray
     first: np.ndarray
     end: np.ndarray
+    begins: np.ndarray
+    ends: np.ndarray
 
 
 class Shingles(NamedTuple):
@@ -47,24 +49,32 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_words(texts: pa.Array) -> Words:
     """Split lower-cased texts at ASCII white space and hash each word by its bytes."""
-    batch = utf8(pc.utf8_lower(texts.fill_null("")))
-    low = batch.starts[0] if len(texts) else 0
+    return hash_runs(utf8(pc.utf8_lower(texts.fill_null(""))), np.arange(256) > 32)
+
+
+def hash_runs(batch: Utf8, inside: np.ndarray, shift: int = 0) -> Words:
+    """Hash each longest run of bytes b for which ``inside[b]`` holds; no run goes beyond a text's end.
+
+    ``shift`` is added to every byte.  It must be positive if runs can hold
+    zero bytes, which would otherwise not count.
+    """
+    low = batch.starts[0] if len(batch.starts) else 0
     data = batch.data[low:low + batch.lengths.sum()]
     starts = batch.starts - low
     if not len(data):
-        none = np.zeros(len(texts), np.int64)
-        return Words(np.zeros(0, np.uint64), none, none)
-    inside = data > 32
+        none = np.zeros(len(starts), np.int64)
+        return Words(np.zeros(0, np.uint64), none, none, none[:0], none[:0])
+    inside = inside[data]
     breaks = np.zeros(len(data) + 1, bool)  # a text's end also ends a word
     breaks[starts] = breaks[-1] = True
     begins = np.flatnonzero(inside & (breaks[:-1] | ~np.append(False, inside[:-1])))
     ends = np.flatnonzero(inside & (breaks[1:] | ~np.append(inside[1:], False))) + 1
     up, down = _powers(1 << int(len(data)).bit_length())
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(data * up[:len(data)], out=total[1:])
+    np.cumsum((data + np.uint64(shift)) * up[:len(data)], out=total[1:])
     hashes = mix((total[ends] - total[begins]) * down[begins])
     first = np.searchsorted(begins, starts)
-    return Words(hashes, first, np.searchsorted(begins, starts + batch.lengths))
+    return Words(hashes, first, np.searchsorted(begins, starts + batch.lengths), begins, ends)
 
 
 def shingles(words: Words, size: int) -> Shingles:

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logloom.llm import (decontamination, embeddings, html_text, licenses, lm_scoring, minhash, packing, quality, texts,
-                         toxicity, url_filter)
+from logloom.llm import (decontamination, embeddings, host_rules, html_text, licenses, lm_scoring, minhash, packing,
+                         quality, texts, toxicity, url_filter)
 
 URL_RULES = [
     url_filter.Rule("allow", "com", "/"),
@@ -97,3 +97,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     good = table(spark, folder, "labels").where("quality = 1").select("doc_id")
     return lm_scoring.score_documents(docs, docs.join(good, "doc_id", "left_semi"))
+
+
+def host_judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the quality rules and come from a source that mostly does."""
+    return host_rules.judge_texts(table(spark, folder, "documents"), "source")

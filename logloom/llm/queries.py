@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm import (decontamination, embeddings, host_rules, html_text, licenses, lm_scoring, minhash, packing,
-                         quality, texts, toxicity, url_filter)
+                         quality, texts, token_alignment, toxicity, url_filter)
 
 URL_RULES = [
     url_filter.Rule("allow", "com", "/"),
@@ -29,9 +29,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def tokenizer_file() -> str:
-    """The word-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A vocabulary in the folder that TOKENIZER_DIR names; the word-level BPE unless another is asked for."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,3 +102,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def host_judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the quality rules and come from a source that mostly does."""
     return host_rules.judge_texts(table(spark, folder, "documents"), "source")
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a sentence-piece model meet in each document."""
+    return token_alignment.align_tokenizers(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                            tokenizer_file("piece_bpe_32k.model"))

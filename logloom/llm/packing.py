@@ -22,58 +22,33 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from logloom.llm.storage import saved
-from logloom.llm.texts import slices
+from logloom.llm.texts import slices, utf8
+from logloom.llm.word_tokens import Encoder, WordTokens, cut
 
-SEPARATOR = b"\0\0\0\0"  # id 0 ends every document
-MARKS = ".,;:!?*%&$#)"
-CACHED_WORDS = 600_000   # about 130 MB in each Python worker
-
-
-class WordIds(dict):
-    """Token ids, as little-endian 32-bit integers, of words seen before.
-
-    The tokenizer lower-cases its input and never joins text across white
-    space, so a text's ids are those of its words in turn.
-    """
-
-    def __init__(self, file: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(file)
-
-    def of_texts(self, texts: list[str]) -> Iterator[bytes]:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        for text in texts:
-            if "<|" in text:  # may hold a special token, which counts in its exact spelling only
-                yield self._encode([text])[0]
-                continue
-            words = text.encode().lower().split()
-            ids = list(map(self.get, words))
-            if None in ids:
-                self._learn({word for word, known in zip(words, ids) if known is None})
-                ids = map(self.__getitem__, words)
-            yield b"".join(ids)
-
-    def _learn(self, words: set[bytes]) -> None:
-        # Marks after a word are tokens of their own: "word," and "word." need one encoding of "word".
-        split = {}
-        for word in words:
-            text = word.decode()
-            stem = text.rstrip(MARKS)
-            split[word] = (stem, text[len(stem):]) if stem and stem[-1].isalpha() else (text, "")
-        new = list({part for parts in split.values() for part in parts if part.encode() not in self})
-        self.update(zip([part.encode() for part in new], self._encode(new)))
-        for word, (stem, marks) in split.items():
-            self[word] = self[stem.encode()] + self[marks.encode()]
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+SLICE_BYTES = 1 << 20  # text that a task tokenises at once
 
 
 @lru_cache(maxsize=1)
-def _word_ids(file: str) -> WordIds:
-    return WordIds(file)  # kept by the Python worker from task to task
+def _word_tokens(file: str) -> WordTokens:
+    """A tokenizer that drops white space.  A Python worker keeps it from task to task."""
+    tokenizer = Tokenizer.from_file(file)
+    return WordTokens(Encoder(lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)], " \0 "))
+
+
+def token_ids(words: WordTokens, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of whole texts as 32-bit integers, end to end with id 0 after each text, and their bounds."""
+    batch = utf8(texts)
+    low = batch.starts[0] if len(texts) else 0
+    data, starts = batch.data[low:low + batch.lengths.sum()], batch.starts - low
+    space = (data == 0x20) | (data >= 0x09) & (data <= 0x0D)
+    begins = np.append(~space & np.append(True, space[:-1])[:len(data)], True)
+    begins[starts] = True
+    begins = np.flatnonzero(begins)
+    (ids, counts), = words.of(cut(data, begins))
+    ends = np.append(0, np.cumsum(counts))[np.searchsorted(begins, starts + batch.lengths)]
+    out = np.zeros(len(ids) + len(texts), "<u4")
+    out[np.arange(len(ids)) + np.searchsorted(ends, np.arange(len(ids)), side="right")] = ids
+    return out, np.append(0, ends + np.arange(1, len(texts) + 1))
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame:
@@ -84,30 +59,27 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFra
     """
     kind = docs.schema["doc_id"].dataType
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _word_ids(tokenizer_file)
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _word_tokens(tokenizer_file)
         for batch in batches:
             at = 0
-            for texts in slices(batch.column("text")):
-                row, start, length, crc = [], [], [], []
-                for i, ids in enumerate(words.of_texts(texts.fill_null("").to_pylist()), at):
-                    ids += SEPARATOR
-                    for a in range(0, len(ids), 4 * capacity):
-                        piece = ids[a:a + 4 * capacity]
-                        row.append(i)
-                        start.append(a // 4)
-                        length.append(len(piece) // 4)
-                        crc.append(zlib.crc32(piece))
-                at += len(texts)
-                start = np.array(start, np.int64)
+            for texts in slices(batch.column("text"), SLICE_BYTES):
+                ids, bounds = token_ids(words, texts)
+                lengths = np.diff(bounds)
+                number = -(-lengths // capacity)
+                row = np.repeat(np.arange(len(texts)), number)
+                piece = np.arange(len(row)) - np.repeat(np.cumsum(number) - number, number)
+                length = np.minimum(capacity, lengths[row] - piece * capacity)
+                first = bounds[row] + piece * capacity
+                crc = [zlib.crc32(ids[a:b]) for a, b in zip(first.tolist(), (first + length).tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(row, pa.int64())),
-                     pa.array((start // capacity).astype(np.int32)), pa.array(start),
-                     pa.array(length, pa.int64()), pa.array(crc, pa.int64())],
+                    [batch.column("doc_id").take(pa.array(row + at)), pa.array(piece.astype(np.int32)),
+                     pa.array(piece * capacity), pa.array(length), pa.array(crc, pa.int64())],
                     ["doc_id", "piece", "start", "length", "ids_crc32"])
+                at += len(texts)
 
     return docs.select("doc_id", "text").mapInArrow(
-        cut, f"doc_id {kind.simpleString()}, piece int, start long, length long, ids_crc32 long")
+        pieces, f"doc_id {kind.simpleString()}, piece int, start long, length long, ids_crc32 long")
 
 
 def lower_bound(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> int:

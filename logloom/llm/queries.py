@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.llm import (decontamination, embeddings, host_rules, html_text, licenses, lm_scoring, minhash, packing,
-                         quality, texts, token_alignment, toxicity, url_filter)
+                         quality, ranked_search, texts, token_alignment, toxicity, url_filter)
 
 URL_RULES = [
     url_filter.Rule("allow", "com", "/"),
@@ -108,3 +108,8 @@ def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level BPE and of a sentence-piece model meet in each document."""
     return token_alignment.align_tokenizers(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"),
                                             tokenizer_file("piece_bpe_32k.model"))
+
+
+def best_documents_for_test_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each benchmark item by their weighted words."""
+    return ranked_search.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"))

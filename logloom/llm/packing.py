@@ -26,6 +26,11 @@ from logloom.llm.texts import slices, utf8
 from logloom.llm.word_tokens import Encoder, WordTokens, cut
 
 SLICE_BYTES = 1 << 20  # text that a task tokenises at once
+OTHER, SPACE, LETTER, MARK = range(4)
+#: ASCII bytes by kind.  A mark after a letter begins a token of its own; an apostrophe may not.
+BYTE_KINDS = np.array([SPACE if chr(b) in " \t\n\v\f\r" else LETTER if chr(b).isalpha() else MARK if chr(b) in ".,;:!?*%&$#)"
+                       else OTHER for b in range(128)] + [OTHER] * 128, np.uint8)
+LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 
 
 @lru_cache(maxsize=1)
@@ -40,8 +45,11 @@ def token_ids(words: WordTokens, texts: pa.Array) -> tuple[np.ndarray, np.ndarra
     batch = utf8(texts)
     low = batch.starts[0] if len(texts) else 0
     data, starts = batch.data[low:low + batch.lengths.sum()], batch.starts - low
-    space = (data == 0x20) | (data >= 0x09) & (data <= 0x0D)
-    begins = np.append(~space & np.append(True, space[:-1])[:len(data)], True)
+    kind = BYTE_KINDS[data]
+    begins = np.append((kind != SPACE) & (np.append(SPACE, kind[:-1])[:len(data)] == SPACE), True)
+    if b"<|" not in data.tobytes():  # else there may be special tokens, which count whole and in their exact spelling
+        begins[1:-1] |= (kind[:-1] == LETTER) & (kind[1:] == MARK)
+        data = LOWER_CASE[data]
     begins[starts] = True
     begins = np.flatnonzero(begins)
     (ids, counts), = words.of(cut(data, begins))

@@ -38,7 +38,8 @@ class Encoder(NamedTuple):
     """A tokenizer: a function that encodes a list of texts, and what to put between words encoded as one text.
 
     The joiner holds a zero byte, which no tokenizer here merges with anything,
-    so its token marks where a word ends.  If ``covered`` gives the bytes of
+    so its token marks where a word ends.  It begins with a space if the
+    tokenizer drops white space.  If ``covered`` gives the bytes of
     each token, a word that its tokens don't spell exactly gets none.
     """
 
@@ -72,8 +73,9 @@ class WordTokens:
 
     def _learn(self, new: list[bytes]) -> None:
         texts = [word.decode() for word in new]
-        # Other tokens might result if something followed white space, or if a word held the joiner's byte.
-        single = [text for text in texts if "\0" in text or text[-1:].isspace()]
+        # Other tokens might result if a word held the joiner's byte, or if white space were followed by something else.
+        keeps_space = not all(encoder.joiner.startswith(" ") for encoder in self.encoders)
+        single = [text for text in texts if "\0" in text or keeps_space and text[-1:].isspace()]
         apart = set(single)
         joined = [text for text in texts if text not in apart] if apart else texts
         self.known.update(zip([text.encode() for text in joined + single], range(len(self.known), len(self.known) + len(new))))

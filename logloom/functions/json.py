@@ -32,7 +32,7 @@ def parse(text: Column | str) -> Column:
     text = F.col(text) if isinstance(text, str) else text
     marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
     whole = F.transform(F.array(marked), lambda v: F.when(
-        (F.try_variant_get(v, "$[1]", "string") == _END) & F.try_variant_get(v, "$[2]", "string").isNull(),
+        (F.try_variant_get(v, "$[1]", "string") == _END) & F.try_variant_get(v, "$[2]", "variant").isNull(),
         F.try_variant_get(v, "$[0]", "variant")))
     return whole[0]
 

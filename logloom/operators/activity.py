@@ -209,3 +209,22 @@ def notebook_top_users(logs: DataFrame, k: int = 5) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("count"), count_if(non_empty(F.col("userQuery"))).alias("queries"))
             .orderBy(F.col("count").desc(), F.col("user").asc())
             .limit(k))
+
+
+def weekly_retention(entries: DataFrame) -> DataFrame:
+    """How many of the users who first came in a week have entries in it and in later ones.
+
+    ``entries`` have userIamPrincipal and timestamp; rows without either are
+    left out.  Weeks start on Monday, UTC.  A user's weeks are gathered in one
+    small set, whose least one is the user's cohort, so the log is not joined
+    with itself.
+    """
+    week = F.to_date(F.date_trunc("week", "timestamp"))
+    users = (entries.where(F.col("userIamPrincipal").isNotNull() & F.col("timestamp").isNotNull())
+             .groupBy("userIamPrincipal").agg(F.collect_set(week).alias("weeks")))
+    active = (users.select(F.array_min("weeks").alias("cohort"), F.explode("weeks").alias("week"))
+              .groupBy("cohort", "week").agg(F.count(F.lit(1)).alias("active_users")))
+    own_week = F.when(F.col("week") == F.col("cohort"), F.col("active_users"))
+    return active.select(F.date_format("cohort", "yyyy-MM-dd").alias("cohort_week"),
+                         (F.datediff("week", "cohort") / 7).cast("int").alias("week_number"),
+                         F.max(own_week).over(Window.partitionBy("cohort")).alias("cohort_users"), "active_users")

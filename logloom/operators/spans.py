@@ -10,7 +10,7 @@ reliable checkpoint, so a lost executor never recomputes earlier rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logloom.functions import json as J
@@ -107,3 +107,44 @@ def model_call_latency(spans: DataFrame, accuracy: int = 10_000) -> DataFrame:
                  F.count(F.when(F.col("status") == "ERROR", F.lit(1))).alias("errors"), q.alias("_q"))
             .select("model", "calls", "errors", *[F.col("_q")[i].cast("bigint").alias(n)
                                                   for i, n in enumerate(["p50_ms", "p90_ms", "p99_ms"])]))
+
+
+def self_times(spans: DataFrame) -> DataFrame:
+    """Each span's duration and the part of it that no child covers, in microseconds.
+
+    Repeated rows of a span are copies.  A child counts only where it lies
+    within its parent, and time that several children cover counts once.  A
+    span that ends before it starts has no duration and covers nothing.
+
+    Children are visited by their start.  Each adds what lies beyond the latest
+    end so far, so one sorted pass per parent finds the union of its children.
+    """
+    start, end = F.unix_micros("start_time"), F.unix_micros("end_time")
+    spans = (spans.groupBy("trace_id", "span_id")
+             .agg(F.min(F.struct("parent_span_id", "name", start.alias("start"), F.greatest(start, end).alias("end"))).alias("s"))
+             .select("trace_id", "span_id", "s.*"))
+    parents = spans.where("end > start").select("trace_id", F.col("span_id").alias("parent_span_id"),
+                                                F.col("start").alias("from"), F.col("end").alias("to"))
+    children = (spans.join(parents, ["trace_id", "parent_span_id"])
+                .select("trace_id", "parent_span_id", F.greatest("start", "from").alias("start"), F.least("end", "to").alias("end"))
+                .where("end > start"))
+    earlier = (Window.partitionBy("trace_id", "parent_span_id").orderBy("start", "end")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    added = F.col("end") - F.greatest("start", F.least("end", F.coalesce(F.max("end").over(earlier), F.col("start"))))
+    covered = (children.withColumn("added", added).groupBy("trace_id", F.col("parent_span_id").alias("span_id"))
+               .agg(F.sum("added").alias("covered")))
+    total = F.col("end") - F.col("start")
+    return (spans.join(covered, ["trace_id", "span_id"], "left")
+            .select("trace_id", "span_id", "name", total.alias("total_us"),
+                    (total - F.coalesce("covered", F.lit(0))).alias("self_us")))
+
+
+def request_time_breakdown(spans: DataFrame) -> DataFrame:
+    """Where requests spend their time: durations and self times per root span's name and span name.
+
+    Spans without a root, whose parents form a cycle, are left out.
+    """
+    roots = trace_root_spans(spans).where(F.col("root_span_id").isNotNull()).select("trace_id", "span_id", "root_name")
+    return (self_times(spans).join(roots, ["trace_id", "span_id"])
+            .groupBy("root_name", "name")
+            .agg(F.count(F.lit(1)).alias("spans"), F.sum("total_us").alias("total_us"), F.sum("self_us").alias("self_us")))

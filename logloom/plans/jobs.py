@@ -6,10 +6,14 @@ and returns a small DataFrame that reads back what it wrote.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.operators import views
+from logloom.operators.privacy import pseudonymised
+from logloom.operators.repair import clean_log
 from logloom.operators.routing import ASSISTANT, DROPPED, RouteRules, archivable, quarantined, routed, tag_routes
 from logloom.plans.inputs import Inputs
 from logloom.session import ensure_checkpoint_dir, run_folder
@@ -184,3 +188,43 @@ def upsert_agent_names(spark: SparkSession, root: str) -> DataFrame:
     for b in [r.batch for r in per_batch.select("batch").distinct().orderBy("batch").collect()]:
         merge_agent_names(table, per_batch.where(F.col("batch") == b).drop("batch"), b)
     return table.current()
+
+
+CLEAN_LOG = "clean_activity_log"
+
+
+def publish_clean_log(rows: DataFrame, view: str = CLEAN_LOG) -> str:
+    """Write a clean log to a new folder, then let the SQL view ``view`` show it in place of the previous one.
+
+    Readers see either the old log or the new one, and a run that fails
+    leaves the old one as it is.  Returns the folder.
+    """
+    path = run_folder(rows.sparkSession, "clean-log")
+    (rows.withColumn("log_date", F.to_date("timestamp")).hint("rebalance", "log_date")
+     .write.partitionBy("log_date").parquet(path))
+    rows.sparkSession.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{path}`")
+    return path
+
+
+def repair_activity_log(spark: SparkSession, root: str) -> DataFrame:
+    """Write and publish the user-activity log with every entry once, restored from the archive where damaged."""
+    i = Inputs(spark, root)
+    publish_clean_log(clean_log(i.tables.activity_log, i.tables.archive_line, i.rules))
+    return spark.table(CLEAN_LOG).select("insert_id", "source", "timestamp", "methodName", "deliveries")
+
+
+def pseudonymised_usage_export(spark: SparkSession, root: str, secret: bytes | None = None) -> DataFrame:
+    """Write usage of both products under pseudonyms that only the holder of the secret can link to people.
+
+    Without a secret a new one is drawn, so that the keys fit no other export.
+    """
+    i = Inputs(spark, root)
+    columns = ["timestamp", "methodName", "engine_id", "userIamPrincipal", "session_id", "userQuery"]
+    nothing = F.lit(None).cast("string")
+    notebook = i.notebook_logs().withColumns({"engine_id": nothing, "session_id": nothing})
+    usage = (i.assistant_entries().select(F.lit("assistant").alias("product"), *columns)
+             .unionByName(notebook.select(F.lit("notebook").alias("product"), *columns)))
+    path = run_folder(spark, "usage-export")
+    shared = pseudonymised(usage, secret or secrets.token_bytes(32))
+    shared.write.parquet(path)
+    return spark.read.schema(shared.schema).parquet(path)

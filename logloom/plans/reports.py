@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions import json as J
-from logloom.operators import activity, approx, events, quality, spans, tokens, views
+from logloom.operators import access, activity, approx, events, quality, spans, tokens, views
 from logloom.plans.inputs import ASSIST_METHODS, Inputs
 
 # User interface events.
@@ -234,3 +234,20 @@ def archive_vs_stream_reconciliation(spark: SparkSession, root: str) -> DataFram
     archived = i.archive_entries().select("insert_id", "timestamp", J.text(p, "logMetadata.methodName").alias("methodName"))
     return quality.reconcile_archive(archived.where(F.col("insert_id").isNotNull()),
                                      quality.logged_entries(i.tables.activity_log, i.rules.log_names()))
+
+
+def request_time_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """Where assist requests spend their time, by span name."""
+    return spans.request_time_breakdown(Inputs(spark, root).tables.trace_span)
+
+
+def engine_access_history(spark: SparkSession, root: str) -> DataFrame:
+    """Who had access to which engine, in which role and when."""
+    return access.access_history(access.policy_changes(Inputs(spark, root).method_raw("SetIamPolicy")))
+
+
+def weekly_user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each week's new users of either product come back in later weeks."""
+    i = Inputs(spark, root)
+    columns = ["userIamPrincipal", "timestamp"]
+    return activity.weekly_retention(i.assistant_entries().select(*columns).unionByName(i.notebook_logs().select(*columns)))

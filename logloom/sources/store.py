@@ -28,12 +28,10 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def list_folders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the folders directly below ``path``; empty if it does not exist."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Full paths of the folders that match a glob pattern; empty if there are none."""
+    fs, p = _fs(spark, pattern)
+    return sorted(s.getPath().toString() for s in (fs.globStatus(p) or []) if s.isDirectory())
 
 
 def committed_folders(spark: SparkSession, path: str) -> list[str]:
@@ -43,11 +41,6 @@ def committed_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getParent().getName() for s in (found or []))
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 class VersionedTable:
     """A table at ``path`` updated by idempotent, id-tagged merges."""
 

@@ -63,3 +63,8 @@ def test_parse_once_plan(spark):
     parsed = J.with_parsed(df).where(J.text(F.col("payload"), "a.b") == "x")
     plan = parsed._jdf.queryExecution().executedPlan().toString()
     assert plan.count("parseJson") == 1
+
+
+def test_only_one_whole_json_value_is_parsed(spark):
+    rows = [(t,) for t in ('{"a":1}', ' {"a":1} ', '{"a":1} x', '{"a":1},"#end"', '{"a":1},"#end",null', '{"a":1},"#end","#end"', '{"a":1},2')]
+    assert one(spark, J.parse("t").isNotNull(), "t string", rows) == [True, True] + [False] * 5

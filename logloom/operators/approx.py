@@ -1,12 +1,4 @@
-"""Frequency estimates for very large inputs.
-
-``approx_top_queries`` ranks prompts by a 64-bit hash of their text instead
-of the text itself.  Prompts include pasted documents of several kilobytes,
-so grouping by text shuffles those texts; grouping by the hash shuffles
-eight bytes per partial group, and the texts of only the ``k`` winners are
-fetched afterwards.  Counts are exact unless two different prompts share a
-hash, which for 64-bit hashes is vanishingly rare.
-"""
+"""Frequency estimates for very large inputs."""
 
 from __future__ import annotations
 
@@ -15,17 +7,17 @@ from pyspark.sql import functions as F
 
 from logloom.functions.labels import is_plain_query
 
+TRACKED_TEXTS = 10_000
+
+
+def approx_top_queries(logs: DataFrame, k: int = 8, tracked: int = TRACKED_TEXTS) -> DataFrame:
+    """Estimated ``k`` most frequent plain prompts with their estimated counts.
 
-def approx_top_queries(logs: DataFrame, k: int = 8) -> DataFrame:
-    """Estimated ``k`` most frequent plain prompts with their estimated counts."""
-    q = F.col("userQuery")
-    hashed = logs.where(is_plain_query(q)).select(F.xxhash64(q).alias("h"), q.alias("query"))
-    top = (hashed.groupBy("h").agg(F.count(F.lit(1)).alias("count"))
-           .orderBy(F.col("count").desc(), F.col("h").asc())
-           .limit(k))
-    # The winners are at most k rows, so broadcasting them is bounded by k.
-    texts = (hashed.join(F.broadcast(top.select("h")), "h")
-             .groupBy("h").agg(F.min("query").alias("query")))
-    return (top.join(texts, "h")
-            .orderBy(F.col("count").desc(), F.col("query").asc())
-            .select("query", "count"))
+    Each task sketches its prompts in one pass, holding at most ``tracked``
+    texts, and the sketches are merged, so no prompt is shuffled.  A count is
+    off by less than ``4 / tracked`` of all prompts, and exact where there are
+    fewer different ones than are tracked.
+    """
+    top = logs.where(is_plain_query(F.col("userQuery"))).agg(F.expr(f"approx_top_k(userQuery, {k}, {tracked})").alias("top"))
+    return (top.select(F.inline("top")).select(F.col("item").alias("query"), "count")
+            .orderBy(F.col("count").desc(), F.col("query").asc()))

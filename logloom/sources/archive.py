@@ -5,16 +5,16 @@ Each archive line is one log entry as a JSON object with ``insertId``,
 ``jsonPayload``.  Files are grouped in day and hour folders by the UTC hour
 of arrival.
 
-Reading uses Spark's line reader, which splits files across tasks; each line
-is parsed once into a variant.  A line that is not a JSON object gives no
-entry and is set aside with its file and line number.  Line numbers need a
-file read as a whole, so only the files that hold malformed lines are read
-that way, and only when the set-aside lines are asked for.
+Reading uses Spark's line reader, which splits large files into blocks across
+tasks; each line is parsed once into a variant.  A line that is not a JSON
+object gives no entry and is set aside with its file and line number.  No file
+is read as a whole for that: a line's number is its place in its block plus
+the lines of the file's earlier blocks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logloom.functions import json as J
@@ -55,10 +55,15 @@ def archive_entries(lines: DataFrame, line_col: str = "line") -> DataFrame:
             .select("timestamp", "json_payload", "payload", "insert_id"))
 
 
+def with_file_places(lines: DataFrame) -> DataFrame:
+    """Lines from Spark's text reader, batch or stream, as ``line`` with their file and the block they were read in."""
+    return lines.select(F.col("_metadata.file_path").alias("object_name"), F.col("_metadata.file_block_start").alias("block"),
+                        F.col("value").alias("line"))
+
+
 def read_archive_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of every file below ``path``, with the file's path as ``object_name``."""
-    return (spark.read.option("recursiveFileLookup", "true").text(path)
-            .select(F.col("_metadata.file_path").alias("object_name"), F.col("value").alias("line")))
+    return with_file_places(spark.read.option("recursiveFileLookup", "true").text(path))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -66,24 +71,35 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return archive_entries(read_archive_lines(spark, path)).select(*ENTRY_COLUMNS)
 
 
-def set_aside_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines below ``path`` that are not JSON objects, with file path and 1-based line number.
+LOADED = "object_name string, block long, place long, timestamp timestamp, json_payload string, line string, well_formed boolean"
+
+
+def load_archive(lines: DataFrame, path: str, mode: str = "append") -> None:
+    """Parse archive lines once and write both their entries and the malformed lines to a table at ``path``.
+
+    ``place`` counts lines within a task, in the order of the file.
+    """
+    parsed = parse_archive_lines(lines.withColumn("place", F.monotonically_increasing_id()))
+    (parsed.withColumn("line", F.when(~F.col("well_formed"), F.col("line")))
+     .select("object_name", "block", "place", *ENTRY_COLUMNS, "line", "well_formed")
+     .write.mode(mode).partitionBy("well_formed").parquet(path))
+
+
+def loaded_entries(spark: SparkSession, path: str) -> DataFrame:
+    """The entries of a table written by ``load_archive``."""
+    return spark.read.schema(LOADED).parquet(path).where("well_formed").select(*ENTRY_COLUMNS)
+
+
+def set_aside_lines(loaded: DataFrame) -> DataFrame:
+    """The malformed lines of a loaded archive, with file path and 1-based line number.
 
-    The files with malformed lines are found with the splittable line
-    reader; only those files are then read whole to number their lines.
+    ``loaded`` has a row per line, with object_name, block, place and well_formed.
     """
-    bad_files = (parse_archive_lines(read_archive_lines(spark, path))
-                 .where(~F.col("well_formed")).select("object_name").distinct())
-    files = [r.object_name for r in bad_files.collect()]
-    if not files:
-        return spark.createDataFrame([], "object_name string, line_number int, line string")
-    whole = spark.read.text(files, wholetext=True)
-    numbered = whole.select(
-        F.col("_metadata.file_path").alias("object_name"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")).alias("_i", "line"))
-    lines = numbered.select("object_name", (F.col("_i") + 1).cast("int").alias("line_number"), "line")
-    return (parse_archive_lines(lines).where(~F.col("well_formed"))
-            .select("object_name", "line_number", "line"))
+    earlier = Window.partitionBy("object_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (loaded.groupBy("object_name", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
+              .select("object_name", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift")))
+    return (loaded.where("NOT well_formed").join(blocks, ["object_name", "block"])
+            .select("object_name", (F.col("place") + F.col("shift")).cast("int").alias("line_number"), "line"))
 
 
 def envelope() -> Column:

@@ -1,12 +1,16 @@
 """Laws of the writing jobs: routing accounts for every row, round trips are exact, streams equal batches."""
 
+import random
 from collections import Counter
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from logloom.operators.routing import RouteRules, routed
 from logloom.plans import jobs
-from logloom.sources.archive import archive_entries, archived_hours, read_archive, read_archive_lines, set_aside_lines
+from logloom.sources.archive import (LOADED, archived_hours, load_archive, loaded_entries, read_archive, read_archive_lines,
+                                      set_aside_lines, with_file_places)
 from logloom.sources.routed import LOG_COLUMNS, read_routed
 from logloom.sources.tables import ACTIVITY_LOG, read_table
 from logloom.streaming import jobs as streams
@@ -55,11 +59,39 @@ def test_malformed_archive_lines_are_set_aside_with_line_numbers(spark, scratch)
         f.write("\n".join(lines) + "\n")
     got = sorted((str(r.timestamp), r.json_payload) for r in read_archive(spark, f"{scratch}/arch").collect())
     assert got == [("2026-10-18 10:24:25.500000", '{"y":"z"}'), ("2026-10-18 10:24:25.702301", '{"x":1}')]
-    bad = sorted((r.line_number, r.line) for r in set_aside_lines(spark, f"{scratch}/arch").collect())
+    load_archive(read_archive_lines(spark, f"{scratch}/arch"), f"{scratch}/loaded")
+    loaded = spark.read.schema(LOADED).parquet(f"{scratch}/loaded")
+    bad = sorted((r.line_number, r.line) for r in set_aside_lines(loaded).collect())
     assert bad == [(2, lines[1]), (3, lines[2])]
+    assert sorted((str(r.timestamp), r.json_payload) for r in loaded_entries(spark, f"{scratch}/loaded").collect()) == got
     assert read_archive_lines(spark, f"{scratch}/arch").count() == 4
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+def test_lines_of_files_read_in_blocks_are_numbered(spark, scratch, streamed):
+    """Made-up files of long and short lines, some empty or malformed, cut into blocks of 64 bytes."""
+    rng, wrong = random.Random(6), set()
+    Path(f"{scratch}/files").mkdir()
+    for name in "abc":
+        lines = [rng.choice(["", "{", "[1]", '{"jsonPayload": {}}', '{"x": "' + "y" * rng.randrange(200) + '"}']) for _ in range(200)]
+        Path(f"{scratch}/files/{name}").write_text("\n".join(lines) + "\n")
+        wrong |= {(name, i, line) for i, line in enumerate(lines, 1) if line in ("", "{", "[1]")}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        if streamed:
+            lines = with_file_places(spark.readStream.option("maxFilesPerTrigger", 2).text(f"{scratch}/files"))
+            streams.stream_malformed_lines(lines, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+            found = spark.read.parquet(f"{scratch}/out")
+        else:
+            load_archive(read_archive_lines(spark, f"{scratch}/files"), f"{scratch}/out")
+            found = set_aside_lines(spark.read.schema(LOADED).parquet(f"{scratch}/out"))
+            assert found.count() + loaded_entries(spark, f"{scratch}/out").count() == 600
+        assert {(r.object_name[-1], r.line_number, r.line) for r in found.collect()} == wrong
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def _stage(spark, logs, folder, parts):
     micros = F.unix_micros("receive_timestamp")
     lo, hi = logs.agg(F.min(micros), F.max(micros)).first()

@@ -9,6 +9,8 @@ gaps for lower-case payloads.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,13 +36,14 @@ def _p() -> str:
     return "payload"
 
 
-def _common(p: J.Var) -> list[Column]:
+def _common(p: J.Var, text: Callable[[str], Column] | None = None) -> list[Column]:
+    text = text or (lambda path: J.text(p, path))
     return [
         J.json_text(p, "request").alias("request"),
         J.json_text(p, "response").alias("response"),
-        J.text(p, "logMetadata.serviceLabel").alias("serviceLabel"),
-        J.text(p, "logMetadata.methodName").alias("methodName"),
-        J.text(p, "userIamPrincipal").alias("userIamPrincipal"),
+        text("logMetadata.serviceLabel").alias("serviceLabel"),
+        text("logMetadata.methodName").alias("methodName"),
+        text("userIamPrincipal").alias("userIamPrincipal"),
     ]
 
 
@@ -63,8 +66,12 @@ def flatten_assistant(raw: DataFrame, strict: bool = False, extra: list[Column]
 
     ``extra`` adds further expressions over ``payload`` after ``timestamp``.
     """
+    return J.with_parsed(raw).select(*assistant_columns(strict), F.col("timestamp"), *(extra or []))
+
+
+def assistant_columns(strict: bool = False) -> list[Column]:
+    """The assistant view's columns but for the time and the agent name, from ``payload``."""
     p = _p()
-    df = J.with_parsed(raw)
     if not strict:
         cols = _common(p) + [
             assistant_query(p).alias("userQuery"),
@@ -92,7 +99,7 @@ def flatten_assistant(raw: DataFrame, strict: bool = False, extra: list[Column]
             J.first_resource_id(p, ["response.answer.name"], "assistAnswers", exact=True).alias("answer_id"),
             J.first_resource_id(p, ["request.name", "request.parent", "logMetadata.name", "response.name"], "engines", exact=True).alias("engine_id"),
         ]
-    return df.select(*cols, F.col("timestamp"), *(extra or []))
+    return cols
 
 
 def _agent_candidates(raw: DataFrame) -> DataFrame:
@@ -178,32 +185,62 @@ def assistant_logs(raw: DataFrame, mapping: str = "all", strict: bool = False) -
     return with_agent_names(flat, names).select(*ASSISTANT_COLUMNS)
 
 
-def notebook_logs(raw: DataFrame) -> DataFrame:
+def notebook_logs(raw: DataFrame, strict: bool = False) -> DataFrame:
     """The notebook view; the attribution token column is always NULL."""
+    return J.with_parsed(raw).select(*notebook_columns(strict), F.col("timestamp"))
+
+
+def notebook_columns(strict: bool = False) -> list[Column]:
+    """The notebook view's columns but for the time, from ``payload``; ``strict`` reads lower-case keys only."""
     p = _p()
-    df = J.with_parsed(raw)
-    return df.select(
-        *_common(p),
-        J.text(p, "request.userQuery").alias("userQuery"),
-        J.text(p, "serviceTextReply").alias("serviceTextReply"),
+
+    def text(path: str) -> Column:
+        return J.first_text(p, [path.lower()], exact=True) if strict else J.text(p, path)
+
+    return [
+        *_common(p, text),
+        text("request.userQuery").alias("userQuery"),
+        text("serviceTextReply").alias("serviceTextReply"),
         F.lit(None).cast("string").alias("serviceAttributionToken"),
-        J.text(p, "logMetadata.serviceName").alias("serviceName"),
-        F.col("timestamp"),
-    )
+        text("logMetadata.serviceName").alias("serviceName"),
+    ]
 
 
-def archive_logs(entries: DataFrame) -> DataFrame:
+def archive_logs(entries: DataFrame, strict: bool = False) -> DataFrame:
     """The archive view over every method, with no agent-name join."""
+    return J.with_parsed(entries).select(*archive_columns(strict), F.col("timestamp"))
+
+
+def archive_columns(strict: bool = False) -> list[Column]:
+    """The archive view's columns but for the time, from ``payload``; ``strict`` reads camelCase keys only."""
     p = _p()
-    df = J.with_parsed(entries)
-    return df.select(
-        *_common(p),
-        J.first_text(p, ["request.query.parts[0].text", "request.query"]).alias("userQuery"),
-        J.text(p, "serviceTextReply").alias("serviceTextReply"),
-        J.first_text(p, ["response.assistToken", "response.attributionToken"]).alias("serviceAttributionToken"),
-        J.text(p, "logMetadata.serviceName").alias("serviceName"),
-        J.first_resource_id(p, ["response.answer.name"], "sessions").alias("session_id"),
-        J.first_resource_id(p, ["response.answer.name"], "assistAnswers").alias("answer_id"),
-        J.first_resource_id(p, ["request.name", "request.servingConfig"], "engines").alias("engine_id"),
-        F.col("timestamp"),
-    )
+
+    def text(*paths: str) -> Column:
+        return J.first_text(p, paths, exact=strict)
+
+    return [
+        *_common(p, text),
+        text("request.query.parts[0].text", "request.query").alias("userQuery"),
+        text("serviceTextReply").alias("serviceTextReply"),
+        text("response.assistToken", "response.attributionToken").alias("serviceAttributionToken"),
+        text("logMetadata.serviceName").alias("serviceName"),
+        J.first_resource_id(p, ["response.answer.name"], "sessions", exact=strict).alias("session_id"),
+        J.first_resource_id(p, ["response.answer.name"], "assistAnswers", exact=strict).alias("answer_id"),
+        J.first_resource_id(p, ["request.name", "request.servingConfig"], "engines", exact=strict).alias("engine_id"),
+    ]
+
+
+def spelling_gaps(view: str, raw: DataFrame, columns: Callable[[bool], list[Column]], names: list[str]) -> DataFrame:
+    """How many values each column of a view loses or changes when keys are read strictly.
+
+    Both readings are made of the same parsed payload, in one pass; they come
+    out of an array so that each is made once, not anew for every count.  One
+    row per name: rows of the view, non-NULL values of either reading, and rows
+    where they differ.
+    """
+    readings = [F.struct(*columns(strict)).alias(name) for name, strict in (("loose", False), ("strict", True))]
+    both = J.with_parsed(raw).select(F.inline(F.array(F.struct(*readings))))
+    counts = [F.struct(F.lit(name).alias("column"), F.count(F.lit(1)).alias("entries"),
+                       F.count(f"loose.{name}").alias("loose_values"), F.count(f"strict.{name}").alias("strict_values"),
+                       F.count_if(~F.col(f"loose.{name}").eqNullSafe(F.col(f"strict.{name}"))).alias("differing")) for name in names]
+    return both.agg(F.array(*counts).alias("c")).select(F.lit(view).alias("view"), F.inline("c"))

@@ -46,7 +46,7 @@ def notebook_logs(spark: SparkSession, root: str) -> DataFrame:
 def routing_summary(spark: SparkSession, root: str) -> DataFrame:
     """Every activity log row accounted for as routed, dropped or quarantined."""
     i = Inputs(spark, root)
-    return routing.routing_summary(i.tables.activity_log, i.rules)
+    return routing.routing_summary(i.tables.or_empty("activity_log"), i.rules)
 
 
 def kpis(spark: SparkSession, root: str) -> DataFrame:

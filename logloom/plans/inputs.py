@@ -28,14 +28,14 @@ class Inputs:
         return RouteRules.from_table(self.tables.route_rule)
 
     def assistant_raw(self, legacy: bool = True) -> DataFrame:
-        return sources.assistant_raw(self.tables.activity_log, self.rules,
+        return sources.assistant_raw(self.tables.or_empty("activity_log"), self.rules,
                                      self.tables.or_empty("legacy_search_log") if legacy else None)
 
     def notebook_raw(self) -> DataFrame:
-        return sources.notebook_raw(self.tables.activity_log, self.rules)
+        return sources.notebook_raw(self.tables.or_empty("activity_log"), self.rules)
 
     def method_raw(self, *methods: str) -> DataFrame:
-        return sources.method_raw(self.tables.activity_log, self.rules, list(methods))
+        return sources.method_raw(self.tables.or_empty("activity_log"), self.rules, list(methods))
 
     def assistant_logs(self, mapping: str = "all", strict: bool = False) -> DataFrame:
         return views.assistant_logs(self.assistant_raw(), mapping=mapping, strict=strict)
@@ -60,7 +60,7 @@ class Inputs:
         return events.user_events(self.method_raw("WriteUserEvent"))
 
     def archive_entries(self) -> DataFrame:
-        return archive_entries(self.tables.archive_line)
+        return archive_entries(self.tables.or_empty("archive_line"))
 
     def archive_logs(self) -> DataFrame:
         return views.archive_logs(self.archive_entries())

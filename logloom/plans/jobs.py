@@ -50,7 +50,7 @@ def route_activity_logs(spark: SparkSession, root: str) -> DataFrame:
     """Route the activity log into tables partitioned by product, method and day."""
     i = Inputs(spark, root)
     out = run_folder(spark, "routed")
-    route(i.tables.activity_log, i.rules, out)
+    route(i.tables.or_empty("activity_log"), i.rules, out)
     return routed_counts(spark, out)
 
 
@@ -68,7 +68,7 @@ def archive_activity_logs(spark: SparkSession, root: str) -> DataFrame:
     """Archive the user-activity log as hourly JSON-line files; lines per hour."""
     i = Inputs(spark, root)
     out = run_folder(spark, "archive")
-    archive(i.tables.activity_log, i.rules, out, run_folder(spark, "archive-quarantine"))
+    archive(i.tables.or_empty("activity_log"), i.rules, out, run_folder(spark, "archive-quarantine"))
     return archived_hours(spark, out)
 
 
@@ -94,7 +94,7 @@ def assistant_source_union(spark: SparkSession, root: str) -> DataFrame:
     """Route the log, then union the assistant method tables with the legacy history."""
     i = Inputs(spark, root)
     out = run_folder(spark, "routed")
-    route(i.tables.activity_log, i.rules, out)
+    route(i.tables.or_empty("activity_log"), i.rules, out)
     return assistant_sources(spark, out, table_path(root, "legacy_search_log"), i.rules.methods("assistant"))
 
 
@@ -146,7 +146,7 @@ def upsert_daily_volume(spark: SparkSession, root: str) -> DataFrame:
     """
     i = Inputs(spark, root)
     ensure_checkpoint_dir(spark)
-    rows = arrival_batches(routed(i.tables.activity_log, i.rules, ASSISTANT)).where(F.col("timestamp").isNotNull())
+    rows = arrival_batches(routed(i.tables.or_empty("activity_log"), i.rules, ASSISTANT)).where(F.col("timestamp").isNotNull())
     deltas = (rows.groupBy("batch", F.date_format("timestamp", "yyyy-MM-dd").alias("date"))
               .agg(F.count(F.lit(1)).alias("count")).checkpoint())
     table = VersionedTable(spark, run_folder(spark, "daily-volume"), DAILY_VOLUME_SCHEMA)
@@ -209,7 +209,7 @@ def publish_clean_log(rows: DataFrame, view: str = CLEAN_LOG) -> str:
 def repair_activity_log(spark: SparkSession, root: str) -> DataFrame:
     """Write and publish the user-activity log with every entry once, restored from the archive where damaged."""
     i = Inputs(spark, root)
-    publish_clean_log(clean_log(i.tables.activity_log, i.tables.archive_line, i.rules))
+    publish_clean_log(clean_log(i.tables.or_empty("activity_log"), i.tables.or_empty("archive_line"), i.rules))
     return spark.table(CLEAN_LOG).select("insert_id", "source", "timestamp", "methodName", "deliveries")
 
 

@@ -68,7 +68,7 @@ def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Route the activity log into stored tables, then refresh the dashboard from these."""
     i = Inputs(spark, root)
     routed = run_folder(spark, "routed")
-    route(i.tables.activity_log, i.rules, routed)
+    route(i.tables.or_empty("activity_log"), i.rules, routed)
     results = refresh_stored(spark, routed, table_path(root, "legacy_search_log"), table_path(root, "trace_span"), i.rules)
     first, *others = [as_fields(name, rows) for name, rows in results.items()]
     for other in others:

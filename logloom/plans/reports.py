@@ -196,17 +196,17 @@ def token_quantiles_by_model(spark: SparkSession, root: str) -> DataFrame:
 
 def trace_root_spans(spark: SparkSession, root: str) -> DataFrame:
     """Root span and depth of every span."""
-    return spans.trace_root_spans(Inputs(spark, root).tables.trace_span)
+    return spans.trace_root_spans(Inputs(spark, root).tables.or_empty("trace_span"))
 
 
 def root_span_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Model-call tokens rolled up to each trace's root span."""
-    return spans.root_span_tokens(Inputs(spark, root).tables.trace_span)
+    return spans.root_span_tokens(Inputs(spark, root).tables.or_empty("trace_span"))
 
 
 def model_call_latency(spark: SparkSession, root: str) -> DataFrame:
     """Calls, errors and latency quantiles of model calls per model."""
-    return spans.model_call_latency(Inputs(spark, root).tables.trace_span)
+    return spans.model_call_latency(Inputs(spark, root).tables.or_empty("trace_span"))
 
 
 # Data quality.
@@ -214,17 +214,17 @@ def model_call_latency(spark: SparkSession, root: str) -> DataFrame:
 
 def activity_log_quality(spark: SparkSession, root: str) -> DataFrame:
     """Counts of bad payloads, missing times, repeats and late arrivals."""
-    return quality.activity_log_quality(Inputs(spark, root).tables.activity_log)
+    return quality.activity_log_quality(Inputs(spark, root).tables.or_empty("activity_log"))
 
 
 def ingest_lag_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Arrival lag per event day."""
-    return quality.ingest_lag_by_day(Inputs(spark, root).tables.activity_log)
+    return quality.ingest_lag_by_day(Inputs(spark, root).tables.or_empty("activity_log"))
 
 
 def hourly_archive_volume(spark: SparkSession, root: str) -> DataFrame:
     """Files, lines, malformed and repeated lines per archive hour."""
-    return quality.hourly_archive_volume(Inputs(spark, root).tables.archive_line)
+    return quality.hourly_archive_volume(Inputs(spark, root).tables.or_empty("archive_line"))
 
 
 def archive_vs_stream_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -233,12 +233,12 @@ def archive_vs_stream_reconciliation(spark: SparkSession, root: str) -> DataFram
     p = "payload"
     archived = i.archive_entries().select("insert_id", "timestamp", J.text(p, "logMetadata.methodName").alias("methodName"))
     return quality.reconcile_archive(archived.where(F.col("insert_id").isNotNull()),
-                                     quality.logged_entries(i.tables.activity_log, i.rules.log_names()))
+                                     quality.logged_entries(i.tables.or_empty("activity_log"), i.rules.log_names()))
 
 
 def request_time_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Where assist requests spend their time, by span name."""
-    return spans.request_time_breakdown(Inputs(spark, root).tables.trace_span)
+    return spans.request_time_breakdown(Inputs(spark, root).tables.or_empty("trace_span"))
 
 
 def engine_access_history(spark: SparkSession, root: str) -> DataFrame:
@@ -251,3 +251,15 @@ def weekly_user_retention(spark: SparkSession, root: str) -> DataFrame:
     i = Inputs(spark, root)
     columns = ["userIamPrincipal", "timestamp"]
     return activity.weekly_retention(i.assistant_entries().select(*columns).unionByName(i.notebook_logs().select(*columns)))
+
+
+def view_spelling_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Values per view column that are lost or changed when keys are read in one spelling only."""
+    i = Inputs(spark, root)
+    left_out = ("request", "response", "timestamp", "agent_display_name")
+    views_read = [("assistant_logs", i.assistant_raw(), views.assistant_columns, views.ASSISTANT_COLUMNS),
+                  ("notebook_logs", i.notebook_raw(), views.notebook_columns, views.NOTEBOOK_COLUMNS),
+                  ("archive_logs", i.archive_entries(), views.archive_columns, views.ARCHIVE_COLUMNS)]
+    first, *others = [views.spelling_gaps(name, raw, columns, [c for c in names if c not in left_out])
+                      for name, raw, columns, names in views_read]
+    return first.unionByName(others[0]).unionByName(others[1])

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from logloom.functions import json as J
-from logloom.functions.labels import is_plain_query, user_label
+from logloom.functions.labels import is_plain_query, label_or, user_label
 
 
 def one(spark, expr, ddl, rows):
@@ -68,3 +68,7 @@ def test_parse_once_plan(spark):
 def test_only_one_whole_json_value_is_parsed(spark):
     rows = [(t,) for t in ('{"a":1}', ' {"a":1} ', '{"a":1} x', '{"a":1},"#end"', '{"a":1},"#end",null', '{"a":1},"#end","#end"', '{"a":1},2')]
     assert one(spark, J.parse("t").isNotNull(), "t string", rows) == [True, True] + [False] * 5
+
+
+def test_missing_labels(spark):
+    assert one(spark, label_or(F.col("t"), "Unknown"), "t string", [(None,), ("",), (" ",), ("m1",)]) == ["Unknown", "Unknown", " ", "m1"]

@@ -3,8 +3,9 @@
 Elements such as menus, adverts, forms and comments are boilerplate by their
 tag or name, but names mislead: a page's whole text may lie in one form.  So the
 lengths of the page's lines are summed over short windows.  Where the sums
-surge is the main text, and no element that holds the surge is removed.  If it
-lies in an article element, the text of such elements is the page's text;
+surge is the main text, and no form or element with a misleading name that holds
+the surge is removed, unless there is an article element elsewhere.  If the
+surge lies in an article element, the text of such elements is the page's text;
 otherwise all text that is not boilerplate is.
 """
 
@@ -28,7 +29,7 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data dfn em font i kbd mark q
                    "sub sup time tt u var wbr ins del img".split())
 VOID = frozenset("br hr img input meta link wbr source area base col embed track".split())
 ARTICLE = frozenset({"article", "main"})
-BOILERPLATE = frozenset("nav aside footer form dialog menu button".split())
+BOILERPLATE = frozenset("nav aside footer dialog menu button".split())
 BOILERPLATE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|banner|cookies?|consent|notice|sidebar|menu|nav\w*|breadcrumbs?|footer|social|share|sharing|related|promo\w*|newsletter|subscribe|popup|modal|widget|"
     r"complementary|contentinfo|masthead|site-header|page-header)(?:$|[\s_-])", re.I)
@@ -36,7 +37,7 @@ BOILERPLATE_NAMES = re.compile(
 
 COMMENT_NAMES = re.compile(r"(?:^|[\s_-])(?:comments?|disqus|repl(?:y|ies))(?:$|[\s_-])", re.I)
 LAYOUT_NAMES = re.compile(r"(?<![\w-])(?:with|has|no|without)-[\w-]+", re.I)  # they tell what a container has beside its text
-COMMENT, OTHER = "comment", "other"
+SURE, LIKELY = "sure", "likely"
 MAX_DEPTH = 50  # nested boilerplate elements that are told apart
 WINDOW = 3   # lines whose lengths are summed
 SURGE = 3    # so many times what is left must an element's text be to count as main text
@@ -51,7 +52,7 @@ class Line(NamedTuple):
 
 
 def _lines(page: str) -> tuple[list[Line], set[int]]:
-    """The page's lines without markup, and which boilerplate elements hold comments."""
+    """The page's lines without markup, and which elements around them are surely boilerplate."""
     page = HIDDEN.sub(" ", page)
     tags = list(TAG.finditer(page))
     closes: dict[int, int] = {}  # place of an opening tag -> place of the tag that closes it
@@ -65,7 +66,7 @@ def _lines(page: str) -> tuple[list[Line], set[int]]:
             opened.setdefault(name, []).append(i)
 
     lines: list[Line] = []
-    comments: set[int] = set()
+    sure: set[int] = set()
     line: list[str] = []
     within: list[int] = []  # places of the tags that opened boilerplate elements
     depth = at = 0
@@ -88,23 +89,21 @@ def _lines(page: str) -> tuple[list[Line], set[int]]:
             within.pop()
         if kind and len(within) < MAX_DEPTH:
             within.append(i)
-            if kind == COMMENT:
-                comments.add(i)
+            if kind == SURE:
+                sure.add(i)
         if name in ARTICLE:
             depth = max(0, depth + (-1 if tag[1] else 1))
     line.append(page[at:])
     end_line()
-    return lines, comments
+    return lines, sure
 
 
 def _boilerplate(name: str, attributes: str, in_article: bool) -> str | None:
-    """What kind of boilerplate an element is, if any.  An article element is none unless it is a comment."""
+    """Whether an element is boilerplate surely (by its tag, or as comments) or likely (a form, or by its name)."""
     names = [LAYOUT_NAMES.sub("", m[1].strip("\"'")) for m in NAMED.finditer(attributes)] if name not in INLINE else []
-    if any(map(COMMENT_NAMES.search, names)):
-        return COMMENT
-    if name in BOILERPLATE or name == "header" and not in_article:
-        return OTHER
-    return OTHER if name not in ARTICLE and any(map(BOILERPLATE_NAMES.search, names)) else None
+    if name in BOILERPLATE or name == "header" and not in_article or any(map(COMMENT_NAMES.search, names)):
+        return SURE
+    return LIKELY if name == "form" or name not in ARTICLE and any(map(BOILERPLATE_NAMES.search, names)) else None
 
 
 def _surge(lengths: list[int]) -> tuple[int, int]:
@@ -118,10 +117,12 @@ def main_text(page: str | None) -> str:
     """The main text of one page; blocks are joined by one space.  None and pages without text give an empty text."""
     if not page:
         return ""
-    lines, comments = _lines(page)
-    left, _ = _surge([0 if line.within else len(line.text) for line in lines])
-    most, place = _surge([0 if comments.intersection(line.within) else len(line.text) for line in lines])
-    main = set(lines[place].within) if most > SURGE * left else set()
+    lines, sure = _lines(page)
+    main: set[int] = set()
+    if not any(line.in_article and not line.within for line in lines):
+        left, _ = _surge([0 if line.within else len(line.text) for line in lines])
+        most, place = _surge([0 if sure.intersection(line.within) else len(line.text) for line in lines])
+        main = set(lines[place].within) if most > SURGE * left else main
     lines = [line for line in lines if main.issuperset(line.within)]
     inside, outside = (_surge([len(line.text) if line.in_article == i else 0 for line in lines])[0] for i in (True, False))
     return " ".join(line.text for line in lines if line.in_article or inside < outside)

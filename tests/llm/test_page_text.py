@@ -29,6 +29,11 @@ def test_an_article_element_that_is_only_a_teaser_does_not_hide_the_text():
     assert main_text(f"<body><div>{PARTS}</div><article>Read more</article></body>") == f"{TEXT} Read more"
 
 
+def test_a_short_article_is_not_outweighed_by_what_surrounds_it():
+    page = f"<body>{REST}<div class=ad>{STORY}</div><article><h1>Brief.</h1></article><footer>{STORY}</footer>"
+    assert main_text(page) == "Brief."
+
+
 @pytest.mark.parametrize("part", ["<!", "<script ", "<script", "<!--", "<p", "<p '", '<a href="', "<div class=ad>", "<form>", "</div>", "<article>"])
 def test_time_grows_with_the_length_of_malformed_pages(part):
     start = time.process_time()

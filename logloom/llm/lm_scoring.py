@@ -1,106 +1,209 @@
 """Documents scored by the difference of two language models' cross-entropy.
 
-A target model counts the bigrams of chosen documents, a background model those
-of the whole corpus.  Both share the corpus's vocabulary and the same
-smoothing, so the difference of their losses per word tells how much more a
+A target model counts the words and word pairs of chosen documents, a
+background model those of as much text drawn from the whole corpus.  Both share
+one vocabulary, the words that the target says at least twice, with one class
+for all others.  The difference of their losses per word tells how much more a
 text resembles the target than the corpus at large (Moore and Lewis, 2010).
+
+The loss of a word after another is that of the word by itself, changed by what
+is known of the pair.  So a text's loss is a sum over its words and pairs, and
+both models together are one table of terms.  Tasks hold the most frequent terms
+and a bitmap of all, both of fixed size.  Only a text's rarer words and pairs
+that the bitmap lets through are joined with the table.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logloom.llm.hashing import BASE, hash_words, mix
+from logloom.llm.hashing import hash_words
 from logloom.llm.storage import saved
 from logloom.llm.texts import slices
 
+LEAST = 2           # times that the target says a word of the vocabulary, or a model a pair of words
+FREQUENT = 500_000  # terms that each hold more than this part of all counts are looked up in memory
+SLICE_BYTES = 2 << 20
+MARK = np.uint64(0x5851F42D4C957F2D)  # stands before the first word of a text and after the last
+
+
+class Said(NamedTuple):
+    """Each word of a batch (the mark first in each text), the pair it forms with the next one, and its text."""
+
+    words: np.ndarray
+    following: np.ndarray
+    text: np.ndarray
+
+    @property
+    def pairs(self) -> np.ndarray:
+        return (self.words << np.uint64(1) | self.words >> np.uint64(63)) ^ self.following
+
+
+def _said(texts: pa.Array) -> Said:
+    """Texts without words say nothing."""
+    found = hash_words(texts)
+    counts = found.end - found.first
+    sizes = np.where(counts > 0, counts + 1, 0)
+    text = np.repeat(np.arange(len(counts)), sizes)
+    begins = (np.cumsum(sizes) - sizes)[sizes > 0]
+    words = np.full(len(text), MARK)
+    is_word = np.ones(len(text), bool)
+    is_word[begins] = False
+    words[is_word] = found.hashes
+    following = np.append(words[1:], MARK)[:len(words)]  # the next text begins with the mark that ends this one
+    return Said(words, following, text)
+
 
-def _bigrams(texts: pa.Array) -> tuple[np.ndarray, ...]:
-    """Text, bigram, previous word and word (0 before a text's first) of every word of a batch."""
-    words = hash_words(texts)
-    text = np.repeat(np.arange(len(texts)), words.end - words.first)
-    before = np.append(np.uint64(0), words.hashes[:-1])[:len(words.hashes)]
-    before[words.first[words.end > words.first]] = 0
-    return text, mix(before * np.uint64(BASE) + words.hashes), before, words.hashes
+def _counts(docs: DataFrame, pairs: bool) -> DataFrame:
+    """How often each word, or pair of words, occurs in target and background texts.
 
+    ``docs`` has text and the flags target and background.
+    """
+    names = ["before", "word"] if pairs else ["word"]
 
-def bigram_counts(docs: DataFrame) -> DataFrame:
-    """How often each bigram occurs in all texts: before, word, n.  A bigram may have several rows."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch.column("text"), 2 << 20):
-                _, bigram, before, word = _bigrams(part)
-                _, first, n = np.unique(bigram, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x[first].view(np.int64)) for x in (before, word)] + [pa.array(n)], ["before", "word", "n"])
+            flags, at = [batch.column(name).to_numpy(zero_copy_only=False) for name in ("target", "background")], 0
+            for part in slices(batch.column("text"), SLICE_BYTES):
+                said = _said(part)
+                _, first, place = np.unique(said.pairs if pairs else said.words, return_index=True, return_inverse=True)
+                keys = [said.words[first], said.following[first]] if pairs else [said.words[first]]
+                sums = [np.bincount(place, flag[at + said.text], len(first)).astype(np.int64) for flag in flags]
+                at += len(part)
+                yield pa.RecordBatch.from_arrays([pa.array(k.view(np.int64)) for k in keys] + [pa.array(n) for n in sums],
+                                                 [*names, "target", "background"])
+
+    counted = docs.select("text", "target", "background").mapInArrow(
+        count, f"{', '.join(f'{name} long' for name in names)}, target long, background long")
+    return counted.groupBy(*names).agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
+
 
-    return docs.select("text").mapInArrow(count, "before long, word long, n long")
+class Model(NamedTuple):
+    """What each known word or pair adds to a text's loss difference (id, n, loss), and what any word does."""
 
+    terms: DataFrame
+    each_word: float
 
-def loss_differences(target: DataFrame, background: DataFrame, *, weight: float = 10.0,
-                     max_broadcast_words: int = 500_000) -> DataFrame:
-    """Per bigram of the corpus: the target model's loss less the background model's, in nats.
 
-    Each model estimates a word after another from their bigram, backed by
-    ``weight`` imagined words drawn from its single-word counts plus one for
-    each word of the shared vocabulary.  A vocabulary of up to
-    ``max_broadcast_words`` travels to the bigrams; a larger one is joined by a
-    shuffle.
+def learn(docs: DataFrame, weight: float = 10.0) -> Model | None:
+    """Count both models over whole texts; None if the target says nothing.
+
+    A model expects a word after another as often as it saw the pair, backed by
+    ``weight`` imagined words drawn from its single words.  Pairs that neither
+    model saw twice count as unseen, and so do pairs with a word beyond the
+    vocabulary.
     """
-    none = F.lit(0).cast("long")
-    each = (background.select("before", "word", F.col("n").alias("background"), none.alias("target"))
-            .unionByName(target.select("before", "word", none.alias("background"), F.col("n").alias("target"))))
-    both = saved(each.groupBy("before", "word").agg(F.sum("background").alias("background"), F.sum("target").alias("target")),
-                 "bigrams")
-    sums = [F.sum(c).alias(f"{c}_sum") for c in ("target", "background")]
-    words = saved(both.groupBy("word").agg(*sums), "words")
-    befores = both.groupBy("before").agg(*[F.sum(c).alias(f"{c}_before") for c in ("target", "background")])
-    totals = words.agg(F.count("*").alias("v"), F.sum("target_sum").alias("t"), F.sum("background_sum").alias("b")).first()
-    if totals["v"] <= max_broadcast_words:  # each word but a text's last is also one before another
-        words, befores = F.broadcast(words), F.broadcast(befores)
-
-    def log_probability(model: str, total: int | None):
-        single = (F.col(f"{model}_sum") + 1) / F.lit(float((total or 0) + totals["v"] or 1))
-        return F.log((F.col(model) + weight * single) / (F.col(f"{model}_before") + weight))
-
-    return (both.join(words, "word").join(befores, "before")
-            .select(F.xxhash64("before", "word").alias("bigram"),
-                    (log_probability("background", totals["b"]) - log_probability("target", totals["t"])).alias("loss")))
-
-
-def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
+    words = saved(_counts(docs, pairs=False), "words")
+    known = F.col("target") >= LEAST
+    sums = words.agg(F.count_if(known).alias("words"), *[F.sum(name).alias(name) for name in ("target", "background")],
+                     *[F.sum(F.when(~known, F.col(name))).alias(f"other_{name}") for name in ("target", "background")]).first()
+    if not sums.target:
+        return None
+    size = sums.words + 1
+
+    def single(name: str, n: Column) -> Column:
+        return (n + 1) / F.lit(float(sums[name] + size))
+
+    def by_itself(target: Column, background: Column) -> Column:
+        """The loss of a word less what it saves the next word as its context."""
+        return (F.log(single("background", background) / single("target", target))
+                - F.log((background + weight) / (target + weight)))
+
+    def other(name: str) -> float:
+        return float(sums[f"other_{name}"] or 0)
+
+    each_word = (math.log((other("background") + 1) / (sums.background + size) * (sums.target + size) / (other("target") + 1))
+                 - math.log((other("background") + weight) / (other("target") + weight)))
+    t, b = F.col("target").cast("double"), F.col("background").cast("double")
+    vocabulary = words.where(known)
+    of_words = vocabulary.select(F.col("word").alias("id"), (F.col("target") + F.col("background")).alias("n"),
+                                 (by_itself(t, b) - each_word).alias("loss"))
+    chance = vocabulary.select("word", (weight * single("target", t)).alias("target_chance"),
+                               (weight * single("background", b)).alias("background_chance"))
+    pairs = (_counts(docs, pairs=True).where(F.greatest("target", "background") >= LEAST)
+             .join(chance, "word").join(vocabulary.select(F.col("word").alias("before")), "before"))
+    rotated = F.expr("(shiftleft(before, 1) | shiftrightunsigned(before, 63)) ^ word")
+    of_pairs = pairs.select(rotated.alias("id"), (F.col("target") + F.col("background")).alias("n"),
+                            (F.log1p(b / F.col("background_chance")) - F.log1p(t / F.col("target_chance"))).alias("loss"))
+    return Model(saved(of_words.unionByName(of_pairs), "terms"), each_word)
+
+
+def _bitmap(terms: DataFrame) -> np.ndarray:
+    """A bit for each value of the first 26 bits of an id, set if a term has it: 8 MB however many terms there are."""
+    rows = (terms.groupBy(F.expr("shiftrightunsigned(id, 44)").alias("place"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(id, 38) & 63 as int))")).alias("bits")).toArrow())
+    bits = np.zeros(1 << 20, np.uint64)
+    bits[rows["place"].to_numpy()] = rows["bits"].to_numpy().view(np.uint64)
+    return bits
+
+
+def score_documents(docs: DataFrame, target: Column, *, frequent: int = FREQUENT) -> DataFrame:
     """Cross-entropy difference of every document: doc_id, n_words and score (lower: more like the target).
 
-    ``docs`` and ``target`` have text.  Texts without words score 0, and so
-    does everything if the target is empty of words.  Rows that repeat a doc_id
-    are scored as one text.
+    ``docs`` has doc_id and text, and ``target`` is a condition on its rows.  The
+    background is drawn by a hash of the texts, so that both models learn from
+    about as many bytes.  Texts without words score 0, and so does everything if
+    the target has none.  Rows that repeat a doc_id are scored as one text.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    losses = loss_differences(bigram_counts(target), bigram_counts(docs))
+    docs = docs.select("doc_id", "text", F.coalesce(target, F.lit(False)).alias("target"))
+    size = F.octet_length("text")
+    bytes_of = docs.agg(F.sum(size).alias("all"), F.sum(F.when(F.col("target"), size)).alias("target")).first()
+    share = (bytes_of.target or 0) / (bytes_of["all"] or 1)
+    drawn = F.coalesce(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)), F.lit(False))
+    training = docs.withColumn("background", drawn).where("target OR background")
+    model = learn(training)
+    if model is None:
+        terms, each_word, total = docs.sparkSession.createDataFrame([], "id long, n long, loss double"), 0.0, 0
+    else:
+        terms, each_word, total = *model, model.terms.agg(F.sum("n")).first()[0]
+    is_frequent = F.col("n") * frequent > total
+    held = terms.where(is_frequent).orderBy("id").toArrow()
+    ids, losses = held["id"].to_numpy(), np.append(held["loss"].to_numpy(), 0.0)
+    bits = _bitmap(terms.where(~is_frequent))
+
+    def found(part: pa.Array) -> tuple[Said, np.ndarray, np.ndarray, np.ndarray]:
+        """What a slice says; its terms' ids and texts; and each one's place among the held terms, or the last."""
+        said = _said(part)
+        terms = np.append(said.words, said.pairs).view(np.int64)
+        place = np.searchsorted(ids, terms)
+        hit = place < len(ids)
+        hit[hit] = ids[place[hit]] == terms[hit]
+        return said, terms, np.append(said.text, said.text), np.where(hit, place, len(ids))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = 0
+            for part in slices(batch.column("text"), SLICE_BYTES):
+                said, _, text, place = found(part)
+                tokens = np.bincount(said.text, minlength=len(part))
+                loss = np.bincount(text, losses[place], len(part)) + each_word * tokens
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(part)), pa.array(np.maximum(tokens - 1, 0)),
+                                                  pa.array(tokens), pa.array(loss)], ["doc_id", "n_words", "tokens", "loss"])
+                at += len(part)
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rarer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for part in slices(batch.column("text"), 2 << 20):
-                text, bigram, before, word = _bigrams(part)
-                order = np.lexsort((bigram, text))
-                text, bigram = text[order], bigram[order]
-                new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | np.append(True, bigram[1:] != bigram[:-1])[:len(text)])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(text[new] + at)), pa.array(before[order[new]].view(np.int64)),
-                     pa.array(word[order[new]].view(np.int64)), pa.array(np.diff(np.append(new, len(text))).astype(np.int32))],
-                    ["doc_id", "before", "word", "n"])
+            for part in slices(batch.column("text"), SLICE_BYTES):
+                _, terms, text, place = found(part)
+                bit = terms.view(np.uint64) >> np.uint64(38)
+                open_ = (place == len(ids)) & (bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) > 0)
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text[open_] + at)), pa.array(terms[open_])],
+                                                 ["doc_id", "id"])
                 at += len(part)
 
-    said = (docs.select("doc_id", "text").mapInArrow(split, f"doc_id {kind}, before long, word long, n int")
-            .select("doc_id", F.xxhash64("before", "word").alias("bigram"), "n"))
-    scored = (said.join(losses, "bigram").groupBy("doc_id")
-              .agg(F.sum("n").alias("n_words"), (F.sum(F.col("n") * F.col("loss")) / F.sum("n")).alias("score")))
-    ids = docs.select("doc_id").distinct()
-    return (ids.join(scored.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-            .select("doc_id", F.coalesce("n_words", F.lit(0)).alias("n_words"), F.coalesce("score", F.lit(0.0)).alias("score")))
+    texts, none = docs.select("doc_id", "text"), F.lit(0).cast("long")
+    summed = texts.mapInArrow(add_up, f"doc_id {kind}, n_words long, tokens long, loss double")
+    rest = (texts.mapInArrow(rarer, f"doc_id {kind}, id long").join(terms.where(~is_frequent), "id")
+            .select("doc_id", none.alias("n_words"), none.alias("tokens"), "loss"))
+    return (summed.unionByName(rest).groupBy("doc_id")
+            .agg(F.sum("n_words").alias("n_words"), F.sum("tokens").alias("tokens"), F.sum("loss").alias("loss"))
+            .select("doc_id", "n_words", F.when(F.col("tokens") > 0, F.col("loss") / F.col("tokens")).otherwise(0.0).alias("score")))

@@ -95,8 +95,8 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more each document resembles the good ones than the corpus at large."""
     docs = table(spark, folder, "documents")
-    good = table(spark, folder, "labels").where("quality = 1").select("doc_id")
-    return lm_scoring.score_documents(docs, docs.join(good, "doc_id", "left_semi"))
+    good = table(spark, folder, "labels").where("quality = 1").select("doc_id", F.lit(True).alias("good")).distinct()
+    return lm_scoring.score_documents(docs.select("doc_id", "text").join(good, "doc_id", "left"), F.col("good"))
 
 
 def host_judged_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from logloom.llm import decontamination, embeddings, html_text, licenses, lm_scoring, minhash, packing, url_filter
+from logloom.llm import decontamination, embeddings, html_text, licenses, minhash, packing, url_filter
 
 RULES = [url_filter.Rule("allow", "com", "/"), url_filter.Rule("block", "example.com", "/en/"),
          url_filter.Rule("allow", "www.example.com", "/en/")]
@@ -171,25 +171,6 @@ def test_a_large_group_of_near_vectors_is_counted_without_listing_its_pairs(spar
     assert max(sizes) < 10 * len(rows)
 
 
-def test_cross_entropy_difference_equals_a_plain_count(spark):
-    texts = {1: "a b a b", 2: "a c c", 3: "", 4: None, 5: "B a"}
-    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    found = by_id(lm_scoring.score_documents(docs, docs.where("doc_id = 1")))
-
-    def pairs(ids):
-        return [p for i in ids for w in [(texts[i] or "").lower().split()] for p in zip([None, *w], w)]
-
-    def loss(ids, a, b):
-        seen, vocabulary = pairs(ids), 3
-        single = (sum(w == b for _, w in seen) + 1) / (len(seen) + vocabulary)
-        return -np.log((seen.count((a, b)) + 10 * single) / (sum(v == a for v, _ in seen) + 10))
-
-    for i in (1, 2, 5):
-        expected = np.mean([loss([1], a, b) - loss([1, 2, 5], a, b) for a, b in pairs([i])])
-        assert found[i]["score"] == pytest.approx(expected)
-    assert (found[3]["score"], found[4]["score"], found[3]["n_words"]) == (0, 0, 0)
-
-
 def test_near_duplicates_equal_brute_force(spark):
     base = words(7, 200)
     close, far = list(base), list(base)

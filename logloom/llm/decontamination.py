@@ -1,8 +1,10 @@
 """Test items of benchmarks that turn up in training documents, also reworded or edited.
 
-Four-word seeds of the test items are looked up in every document.  Each place
-that a seed points to is aligned with the item by Smith-Waterman, unless too
-few of the item's words occur there for the score that is asked for.
+Seeds are pairs of neighbouring words.  A first pass counts how often the corpus
+says each pair of the test items; the rarest pairs of an item are its seeds and
+are looked up in every document.  Each place that a seed points to is aligned
+with the item by Smith-Waterman, unless too few of the item's words occur there
+for the score that is asked for.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 from logloom.llm.hashing import hash_words, shingles
 from logloom.llm.texts import slices
 
-SEED = 4           # words
+SEED = 2           # words
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
@@ -30,12 +32,36 @@ class Items:
         self.words = [words.hashes[a:b] for a, b in zip(words.first, words.end)]
         self.length = words.end - words.first
         found = shingles(words, SEED)
-        order = np.argsort(found.hashes, kind="stable")
-        self.seeds, self.item = found.hashes[order], found.text[order]
-        self.place = (found.word - words.first[found.text])[order]
+        self._index(found.hashes, found.text, found.word - words.first[found.text])
+
+    def _index(self, seeds: np.ndarray, item: np.ndarray, place: np.ndarray) -> None:
+        order = np.argsort(seeds, kind="stable")
+        self.seeds, self.item, self.place = seeds[order], item[order], place[order]
         self.present = np.zeros(1 << 20, bool)  # most words of a document are ruled out by one look-up
         self.present[self.seeds & np.uint64(0xFFFFF)] = True
 
+    def occurrences(self, texts: pa.Array) -> np.ndarray:
+        """How often the texts hold each seed; a seed that the items repeat is counted at its first place only."""
+        hashes = shingles(hash_words(texts), SEED).hashes
+        hashes = hashes[self.present[hashes & np.uint64(0xFFFFF)]]
+        at = np.searchsorted(self.seeds, hashes)
+        known = np.append(self.seeds, np.uint64(0))[at] == hashes
+        return np.bincount(at[known & (at < len(self.seeds))], minlength=len(self.seeds))
+
+    def keep_rarest(self, counts: np.ndarray, min_score: float) -> None:
+        """Keep so many of each item's seeds that edits which leave ``min_score`` cannot break them all.
+
+        A replaced or removed word costs three points of the two that each word
+        can earn, and breaks two seeds at most.
+        """
+        counts = counts[np.searchsorted(self.seeds, self.seeds)]
+        order = np.lexsort((self.place, counts, self.item))
+        item = self.item[order]
+        rank = np.arange(len(order)) - np.searchsorted(item, item)
+        breakable = 2 / (MATCH - MISMATCH) * MATCH * (1 - min_score) * self.length[item]
+        kept = order[rank <= breakable + 1e-9]
+        self._index(self.seeds[kept], self.item[kept], self.place[kept])
+
     def places(self, texts: pa.Array, min_score: float) -> Iterator[tuple[int, int, int, np.ndarray]]:
         """Where items may be with ``min_score`` or more: text, item, first word and the words there."""
         words = hash_words(texts)
@@ -87,7 +113,10 @@ def find_test_items(docs: DataFrame, items: DataFrame, *, min_score: float = 0.5
     ``items`` has item_id and text, and is matched in blocks of about ``block``
     items, each against all documents.  A document with several places of an
     item has one row for the best.  NULL and empty texts match nothing; an item
-    of fewer than four words matches only documents that say just that.
+    of one word matches only documents that say just that.
+
+    No item is missed whose words were replaced, removed or cut off.  One with
+    new words put in between nearly all of its own can be.
     """
     items = items.where("text IS NOT NULL").select("item_id", "text").distinct()
     blocks = max(1, math.ceil(items.count() / block))
@@ -100,11 +129,28 @@ def find_test_items(docs: DataFrame, items: DataFrame, *, min_score: float = 0.5
             .select("doc_id", "item_id", F.col("best.score").alias("score"), (-F.col("best.place")).alias("first_word")))
 
 
+def _count_seeds(docs: DataFrame, index: Items) -> np.ndarray:
+    """How often all documents together hold each seed."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(index.seeds), np.int64)
+        for batch in batches:
+            for part in slices(batch.column("text"), 1 << 20):
+                total += index.occurrences(part)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["seed", "n"])
+
+    sums = docs.select("text").mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(len(index.seeds), np.int64)
+    counts[sums["seed"].to_numpy()] = sums["n"].to_numpy()
+    return counts
+
+
 def _match(docs: DataFrame, items: DataFrame, min_score: float) -> DataFrame:
     table = items.toArrow().combine_chunks()
     texts = table["text"].combine_chunks() if table.num_rows else pa.array([], pa.string())
     names = table["item_id"].combine_chunks() if table.num_rows else pa.array([], pa.int64())
     index = Items(texts)
+    index.keep_rarest(_count_seeds(docs, index), min_score)
     doc_kind, item_kind = (df.schema[c].dataType.simpleString() for df, c in ((docs, "doc_id"), (items, "item_id")))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

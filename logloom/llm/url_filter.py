@@ -8,12 +8,15 @@ confidence and support judge the URLs that no curated rule fits.
 from __future__ import annotations
 
 import json
+from collections import Counter
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logloom.llm.storage import saved
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -51,42 +54,67 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(F.concat(labels, words), lambda t: t.rlike(r"^\w+ .*\p{L}")))
 
 
-def mine_rules(labelled: DataFrame, *, max_rows: int = 20_000, min_support: float = 0.01,
-               min_confidence: float = 0.9) -> list[dict]:
+class MinedRules(NamedTuple):
+    """Rules from sets of tokens to a verdict, and for each frequent token the one that stands for it there."""
+
+    rules: list[dict]
+    names: dict[str, str]
+
+
+def frequent_tokens(labelled: DataFrame, min_rows: float) -> list[dict]:
+    """Tokens of at least ``min_rows`` rows: token, rows and name.
+
+    Tokens that occur in exactly the same rows share a name, the first of them.
+    Rules cannot tell such tokens apart, but would come in every combination.
+    """
+    tokens = (labelled.select("_key", F.explode("tokens").alias("token"))
+              .groupBy("token").agg(F.count("*").alias("rows"), F.bit_xor(F.xxhash64("_key")).alias("where"))
+              .where(F.col("rows") >= min_rows))
+    same = Window.partitionBy("rows", "where")
+    return [r.asDict() for r in tokens.select("token", "rows", F.min("token").over(same).alias("name")).collect()]
+
+
+def mine_rules(labelled: DataFrame, *, max_rows: int = 20_000, max_tokens: int = 10, min_support: float = 0.01,
+               min_confidence: float = 0.9) -> MinedRules:
     """Association rules from URL tokens to a verdict.
 
-    ``labelled`` has tokens and verdict.  Mining sees at most ``max_rows``
-    rows, those whose tokens hash lowest, so the rules stay few whatever the
-    size of the input.  Returns no rules for an empty frame.
+    ``labelled`` has tokens, verdict and _key, which tells rows apart.  Mining
+    sees at most ``max_rows`` rows, those whose tokens hash lowest, and the
+    ``max_tokens`` most frequent tokens of each, those that always occur together
+    counting as one.  So there are never more than ``2 ** max_tokens /
+    min_support`` rules.  Returns no rules for an empty frame.
     """
-    baskets = (labelled.orderBy(F.xxhash64("tokens", "_key")).limit(max_rows)
-               .select(F.array_append("tokens", F.concat(F.lit("verdict "), "verdict")).alias("items")))
-    if baskets.isEmpty():
-        return []
+    sample = saved(labelled.orderBy(F.xxhash64("tokens", "_key")).limit(max_rows), "labelled_urls")
+    known = frequent_tokens(sample, min_support * sample.count())
+    if not known:
+        return MinedRules([], {})
+    names = F.from_json(F.lit(json.dumps({r["token"]: r for r in known})), "map<string,struct<rows:long,name:string>>")
+    told = F.array_distinct(F.filter(F.transform("tokens", lambda t: F.try_element_at(names, t)), F.isnotnull))
+    most = F.transform(F.slice(F.sort_array(told, asc=False), 1, max_tokens), lambda t: t["name"])
+    baskets = sample.select(F.array_append(most, F.concat(F.lit("verdict "), "verdict")).alias("items"))
     model = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     mined = (model.associationRules.where(F.col("consequent")[0].startswith("verdict "))
              .select(F.array_sort("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], 9, 5).alias("verdict"),
                      "confidence", "support"))
-    return [r.asDict() for r in mined.collect()]
+    return MinedRules([r.asDict() for r in mined.collect()], {r["token"]: r["name"] for r in known})
 
 
-def mined_verdict(rules: list[dict], tokens: Column) -> Column:
+def mined_verdict(mined: MinedRules, tokens: Column) -> Column:
     """The verdict of the most confident mined rule whose tokens are all present; NULL if none is.
 
     Rules are indexed by one of their tokens, so a URL is compared only with
     those that its own tokens lead to.
     """
     index: dict[str, list[dict]] = {}
-    uses: dict[str, int] = {}
-    for rule in rules:
-        for token in rule["tokens"]:
-            uses[token] = uses.get(token, 0) + 1
-    for rule in rules:
+    uses = Counter(token for rule in mined.rules for token in rule["tokens"])
+    for rule in mined.rules:
         index.setdefault(min(rule["tokens"], key=lambda t: (uses[t], t)), []).append(rule)
     rule_type = "struct<confidence:double,support:double,verdict:string,tokens:array<string>>"
     known = F.from_json(F.lit(json.dumps(index)), f"map<string,array<{rule_type}>>")
-    led_to = F.flatten(F.transform(tokens, lambda t: F.coalesce(F.try_element_at(known, t), F.array().cast(f"array<{rule_type}>"))))
-    return F.array_max(F.filter(led_to, lambda r: F.size(F.array_except(r["tokens"], tokens)) == 0))["verdict"]
+    names = F.from_json(F.lit(json.dumps(mined.names)), "map<string,string>")
+    named = F.array_distinct(F.filter(F.transform(tokens, lambda t: F.try_element_at(names, t)), F.isnotnull))
+    led_to = F.flatten(F.transform(named, lambda t: F.coalesce(F.try_element_at(known, t), F.array().cast(f"array<{rule_type}>"))))
+    return F.array_max(F.filter(led_to, lambda r: F.size(F.array_except(r["tokens"], named)) == 0))["verdict"]
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], *, default: str = "allow", **mining) -> DataFrame:

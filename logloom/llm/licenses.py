@@ -65,27 +65,58 @@ def _gnu_wordings(short: str, name: str, version: str, date: str) -> list[tuple[
         f"GNU {name} Public License Version {version}, {date}")]
 
 
+# Elements of Creative Commons licences, short and in full, and the editions of each version.
+_CC = [("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+       ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+       ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]
+_CC_EDITIONS = [("3.0", "Unported"), ("4.0", "International")]
+
+
+def _cc_wordings(short: str, name: str, version: str, edition: str) -> list[tuple[str, str]]:
+    """How works name a Creative Commons licence: in short, in full and by its address."""
+    return [(f"CC-{short}-{version}", wording) for wording in (
+        f"Licensed under CC {short} {version}.",
+        f"Creative Commons {name} {version} {edition} License",
+        f"creativecommons.org/licenses/{short}/{version}")]
+
+
+# Licences that source files name by identifier; those of GNU also say whether later versions may be used.
+_IDENTIFIERS = ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "EPL-2.0", "ISC", "MIT", "MPL-2.0", "Unlicense"]
+_GNU_IDENTIFIERS = ["AGPL-3.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0"]
+
 # Public licence names and their notices.  Licences of many pages are known by the title of their text.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
                    "in compliance with the License."),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("Apache-2.0", "Licensed under the Apache 2.0 License."),
     ("BSD", "Released under the BSD License."),
     ("BSD-2-Clause", f"{_BSD_2} {_BSD_END}"),
     ("BSD-3-Clause", f"{_BSD_2} {_BSD_3} {_BSD_END}"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("BSD", "Licensed under the BSD License."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
+    ("EPL-1.0", "Eclipse Public License v1.0"),
+    ("EPL-2.0", "Eclipse Public License 2.0"),
+    ("EPL-2.0", "Eclipse Public License v2.0"),
     ("ISC", "Released under the ISC License."),
     ("ISC", _ISC),
     ("MIT", "Released under the MIT License."),
+    ("MIT", "Licensed under the MIT License."),
+    ("MIT", "Distributed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction."),
     ("MIT", _MIT),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("MPL-2.0", "Licensed under the Mozilla Public License, version 2.0."),
     ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    *((name, f"SPDX-License-Identifier: {name}") for name in _IDENTIFIERS + _GNU_IDENTIFIERS),
+    *((name, f"SPDX-License-Identifier: {name}-{use}") for name in _GNU_IDENTIFIERS for use in ("only", "or-later")),
+    *(wording for licence in _CC for edition in _CC_EDITIONS for wording in _cc_wordings(*licence, *edition)),
     *(wording for licence in _GNU for wording in _gnu_wordings(*licence)),
 ]
 WORD = re.compile(r"\w+(?:[.-]\w+)*")

@@ -1,6 +1,7 @@
 """Corpus operators on small rows made up for these tests, against brute force where there is one."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +63,18 @@ def test_a_repeated_url_does_not_shift_the_mined_rules(spark):
     assert by_id(url_filter.judge_urls(pages, RULES), "page_id")[440]["verdict"] == "block"
 
 
+def test_tokens_that_always_occur_together_are_mined_as_one(spark):
+    path = "-".join(f"word{chr(97 + k)}" for k in range(20))  # 2 ** 20 combinations of tokens
+    urls = [f"http://example.com/en/{path}/{i}" for i in range(40)] + ["http://site.org/x/wordc", "http://site.org/x/other"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    found = by_id(url_filter.judge_urls(pages, RULES), "page_id")
+    assert (found[40]["verdict"], found[41]["verdict"]) == ("block", "allow")
+    tokens = [[f"t{k}" for k in range(20) if k != i % 20] for i in range(60)]  # never all together
+    labelled = spark.createDataFrame([(t, "block", i) for i, t in enumerate(tokens)], "tokens array<string>, verdict string, _key long")
+    mined = url_filter.mine_rules(labelled, max_tokens=4)
+    assert 0 < len(mined.rules) <= 2 ** 4 / 0.01
+
+
 def test_edited_test_items_are_found_and_other_texts_are_not(spark):
     item = words(1, 40)
     edited = list(item)
@@ -89,6 +102,26 @@ def test_edited_copies_of_a_test_item_are_found_however_many_there_are(spark):
     assert found[0]["score"] == 1.0 and all(0.7 < found[i]["score"] < 0.75 for i in range(1, 31))
 
 
+def test_test_items_found_equal_a_full_alignment(spark):
+    rng = np.random.default_rng(2)
+    items = [[f"w{k}" for k in rng.zipf(1.3, n) % 3000] for n in rng.integers(12, 60, 12)]
+    texts = []
+    for item in items:
+        texts += [[f"new{k}" if k % every == every - 1 else word for k, word in enumerate(item)] for every in (2, 3, 4)]
+        for share in (0.1, 0.2, 0.3, 0.4):  # words replaced, removed and put in at random
+            kinds = rng.choice(4, len(item), p=[1 - share, share / 3, share / 3, share / 3])
+            texts.append([w for word, kind in zip(item, kinds) for w in ([word], ["x"], [], [word, "y"])[kind]])
+        texts.append(item[len(item) // 3:])
+    texts = [[f"w{k}" for k in rng.zipf(1.3, 40) % 3000] + text for text in texts]
+    hashed = decontamination.Items(pa.array([" ".join(t) for t in items + texts])).words
+    expected = {(i, j): share for j in range(len(items))
+                for i, share in enumerate(decontamination.align(hashed[j], hashed[len(items):])) if share >= 0.5}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]): r["score"] for r in decontamination.find_test_items(docs, table).collect()}
+    assert len(expected) > 60 and found == expected
+
+
 def test_alignment_matches_a_plain_smith_waterman():
     rng = np.random.default_rng(0)
     for _ in range(20):
@@ -108,6 +141,20 @@ def test_licence_notices(spark):
     assert {(r["doc_id"], r["licence"]) for r in found} == {(1, "MIT"), (2, "Apache-2.0"), (6, "GPL-3.0")}
 
 
+@pytest.mark.parametrize("text, licence", [
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "CC-BY-4.0"),
+    ("Creative Commons Attribution-ShareAlike 3.0 Unported License", "CC-BY-SA-3.0"),
+    ("See https://creativecommons.org/licenses/by-nc-nd/4.0/ for the terms.", "CC-BY-NC-ND-4.0"),
+    ("Published under CC0 1.0 Universal.", "CC0-1.0"), ("Licensed under the MIT License.", "MIT"),
+    ("Distributed under the MIT license. See LICENSE.", "MIT"), ("// SPDX-License-Identifier: Apache-2.0", "Apache-2.0"),
+    ("/* SPDX-License-Identifier: GPL-2.0-or-later */", "GPL-2.0"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+    ("made available under the terms of the Eclipse Public License, Version 2.0", "EPL-2.0")])
+def test_common_short_notices(text, licence):
+    wordings = [licenses.prepared(name, wording, 0.9) for name, wording in licenses.TEMPLATES]
+    assert list(licenses.notices(f"Some words before. {text} And some after.", wordings, 0.9)) == [licence]
+
+
 def test_full_texts_and_standard_headers_of_licences(spark):
     header = ("{0} is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {1} Public License "
               "as published by\n# the Free Software Foundation, either version {2} of the License, or\n# (at your option) any "

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logloom.functions import json as J
-from logloom.operators import access, activity, approx, events, quality, spans, tokens, views
+from logloom.operators import access, activity, approx, events, model_load, quality, routing, spans, tokens, views
 from logloom.plans.inputs import ASSIST_METHODS, Inputs
 
 # User interface events.
@@ -209,6 +209,17 @@ def model_call_latency(spark: SparkSession, root: str) -> DataFrame:
     return spans.model_call_latency(Inputs(spark, root).tables.or_empty("trace_span"))
 
 
+def peak_model_load(spark: SparkSession, root: str) -> DataFrame:
+    """Simultaneous calls and tokens per minute at their peak, per model and day."""
+    return model_load.peak_model_load(Inputs(spark, root).tables.or_empty("trace_span"))
+
+
+def cacheable_prompt_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens spent on prompts that had been asked within the last 24 hours, per day and model."""
+    i = Inputs(spark, root)
+    return model_load.cacheable_prompt_tokens(i.tables.or_empty("trace_span"), i.trace_prompts())
+
+
 # Data quality.
 
 
@@ -236,6 +247,13 @@ def archive_vs_stream_reconciliation(spark: SparkSession, root: str) -> DataFram
                                      quality.logged_entries(i.tables.or_empty("activity_log"), i.rules.log_names()))
 
 
+def archive_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """The log rows that the archive job sets aside, as they came, with their hour of arrival."""
+    i = Inputs(spark, root)
+    return (routing.quarantined(i.tables.or_empty("activity_log"), i.rules)
+            .select(F.date_trunc("hour", "receive_timestamp").alias("hour"), "insert_id", "timestamp", "receive_timestamp", "json_payload"))
+
+
 def request_time_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Where assist requests spend their time, by span name."""
     return spans.request_time_breakdown(Inputs(spark, root).tables.or_empty("trace_span"))

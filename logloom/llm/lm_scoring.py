@@ -16,7 +16,7 @@ that the bitmap lets through are joined with the table.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +30,7 @@ from logloom.llm.texts import slices
 
 LEAST = 2           # times that the target says a word of the vocabulary, or a model a pair of words
 FREQUENT = 500_000  # terms that each hold more than this part of all counts are looked up in memory
+NUMBERED = 1 << 16  # most frequent words that stand as small numbers while pairs are counted
 SLICE_BYTES = 2 << 20
 MARK = np.uint64(0x5851F42D4C957F2D)  # stands before the first word of a text and after the last
 
@@ -61,23 +62,21 @@ def _said(texts: pa.Array) -> Said:
     return Said(words, following, text)
 
 
-def _counts(docs: DataFrame, pairs: bool) -> DataFrame:
-    """How often each word, or pair of words, occurs in target and background texts.
+def _counts(docs: DataFrame, names: list[str], terms: Callable[[Said], tuple[np.ndarray, list[np.ndarray], np.ndarray]]) -> DataFrame:
+    """How often each term occurs in target and background texts.
 
-    ``docs`` has text and the flags target and background.
+    ``docs`` has text and the flags target and background.  ``terms`` gives the
+    id of every term that is said, its values for the columns ``names``, and its text.
     """
-    names = ["before", "word"] if pairs else ["word"]
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             flags, at = [batch.column(name).to_numpy(zero_copy_only=False) for name in ("target", "background")], 0
             for part in slices(batch.column("text"), SLICE_BYTES):
-                said = _said(part)
-                _, first, place = np.unique(said.pairs if pairs else said.words, return_index=True, return_inverse=True)
-                keys = [said.words[first], said.following[first]] if pairs else [said.words[first]]
-                sums = [np.bincount(place, flag[at + said.text], len(first)).astype(np.int64) for flag in flags]
+                ids, keys, text = terms(_said(part))
+                _, first, place = np.unique(ids, return_index=True, return_inverse=True)
+                sums = [np.bincount(place, flag[at + text], len(first)).astype(np.int64) for flag in flags]
                 at += len(part)
-                yield pa.RecordBatch.from_arrays([pa.array(k.view(np.int64)) for k in keys] + [pa.array(n) for n in sums],
+                yield pa.RecordBatch.from_arrays([pa.array(k[first].view(np.int64)) for k in keys] + [pa.array(n) for n in sums],
                                                  [*names, "target", "background"])
 
     counted = docs.select("text", "target", "background").mapInArrow(
@@ -85,6 +84,35 @@ def _counts(docs: DataFrame, pairs: bool) -> DataFrame:
     return counted.groupBy(*names).agg(F.sum("target").alias("target"), F.sum("background").alias("background"))
 
 
+def _repeated_pairs(docs: DataFrame, vocabulary: DataFrame, numbered: int = NUMBERED) -> DataFrame:
+    """Pairs of words that a model saw twice, with their counts; few have a word beyond the vocabulary.
+
+    Most pairs of a corpus occur once, so it is their shuffle that takes space.
+    Tasks leave out what a bitmap of the vocabulary rules out, and the most
+    frequent words are shuffled as small numbers, which compress well.
+    """
+    bits = _bitmap(vocabulary.select(F.col("word").alias("id")))
+    frequent = vocabulary.orderBy(F.desc(F.col("target") + F.col("background")), "word").limit(numbered).select("word").toArrow()
+    common = np.sort(frequent["word"].to_numpy().view(np.uint64))
+
+    def within(said: Said) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+        words = np.append(said.words, MARK)
+        known = _may_hold(bits, words)
+        both = known[:-1] & known[1:]
+        place = np.minimum(np.searchsorted(common, words), len(common) - 1)
+        short = np.where(common[place] == words, place.astype(np.uint64), words)
+        return said.pairs[both], [short[:-1][both], short[1:][both]], said.text[both]
+
+    def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            short = [batch.column(name).to_numpy().view(np.uint64) for name in ("before", "word")]
+            words = [np.where(s < len(common), common[np.minimum(s, len(common) - 1).astype(np.int64)], s) for s in short]
+            yield pa.RecordBatch.from_arrays([pa.array(w.view(np.int64)) for w in words] + batch.columns[2:], batch.schema.names)
+
+    counted = _counts(docs, ["before", "word"], within).where(F.greatest("target", "background") >= LEAST)
+    return counted.mapInArrow(restore, counted.schema)
+
+
 class Model(NamedTuple):
     """What each known word or pair adds to a text's loss difference (id, n, loss), and what any word does."""
 
@@ -100,7 +128,7 @@ def learn(docs: DataFrame, weight: float = 10.0) -> Model | None:
     model saw twice count as unseen, and so do pairs with a word beyond the
     vocabulary.
     """
-    words = saved(_counts(docs, pairs=False), "words")
+    words = saved(_counts(docs, ["word"], lambda said: (said.words, [said.words], said.text)), "words")
     known = F.col("target") >= LEAST
     sums = words.agg(F.count_if(known).alias("words"), *[F.sum(name).alias(name) for name in ("target", "background")],
                      *[F.sum(F.when(~known, F.col(name))).alias(f"other_{name}") for name in ("target", "background")]).first()
@@ -127,8 +155,8 @@ def learn(docs: DataFrame, weight: float = 10.0) -> Model | None:
                                  (by_itself(t, b) - each_word).alias("loss"))
     chance = vocabulary.select("word", (weight * single("target", t)).alias("target_chance"),
                                (weight * single("background", b)).alias("background_chance"))
-    pairs = (_counts(docs, pairs=True).where(F.greatest("target", "background") >= LEAST)
-             .join(chance, "word").join(vocabulary.select(F.col("word").alias("before")), "before"))
+    pairs = (_repeated_pairs(docs, vocabulary).join(chance, "word")
+             .join(vocabulary.select(F.col("word").alias("before")), "before"))
     rotated = F.expr("(shiftleft(before, 1) | shiftrightunsigned(before, 63)) ^ word")
     of_pairs = pairs.select(rotated.alias("id"), (F.col("target") + F.col("background")).alias("n"),
                             (F.log1p(b / F.col("background_chance")) - F.log1p(t / F.col("target_chance"))).alias("loss"))
@@ -144,22 +172,31 @@ def _bitmap(terms: DataFrame) -> np.ndarray:
     return bits
 
 
-def score_documents(docs: DataFrame, target: Column, *, frequent: int = FREQUENT) -> DataFrame:
+def _may_hold(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether the bitmap has each id's bit."""
+    bit = ids >> np.uint64(38)
+    return bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) > 0
+
+
+def score_documents(docs: DataFrame, target: Column, *, size: Column | None = None, frequent: int = FREQUENT) -> DataFrame:
     """Cross-entropy difference of every document: doc_id, n_words and score (lower: more like the target).
 
     ``docs`` has doc_id and text, and ``target`` is a condition on its rows.  The
     background is drawn by a hash of the texts, so that both models learn from
     about as many bytes.  Texts without words score 0, and so does everything if
     the target has none.  Rows that repeat a doc_id are scored as one text.
+
+    ``size`` is a text's length in bytes.  Where ``target`` comes from a join, a
+    column computed before it spares moving all texts just to measure them.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    docs = docs.select("doc_id", "text", F.coalesce(target, F.lit(False)).alias("target"))
-    size = F.octet_length("text")
-    bytes_of = docs.agg(F.sum(size).alias("all"), F.sum(F.when(F.col("target"), size)).alias("target")).first()
+    size = F.octet_length("text") if size is None else size
+    docs = docs.select("doc_id", "text", F.coalesce(target, F.lit(False)).alias("target"), size.alias("size"))
+    bytes_of = docs.agg(F.sum("size").alias("all"), F.sum(F.when(F.col("target"), F.col("size"))).alias("target")).first()
     share = (bytes_of.target or 0) / (bytes_of["all"] or 1)
     drawn = F.coalesce(F.pmod(F.xxhash64("text", "doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)), F.lit(False))
-    training = docs.withColumn("background", drawn).where("target OR background")
-    model = learn(training)
+    training = docs.withColumn("background", drawn).where("target OR background").select("text", "target", "background")
+    model = learn(saved(training, "training"))
     if model is None:
         terms, each_word, total = docs.sparkSession.createDataFrame([], "id long, n long, loss double"), 0.0, 0
     else:
@@ -194,8 +231,7 @@ def score_documents(docs: DataFrame, target: Column, *, frequent: int = FREQUENT
             at = 0
             for part in slices(batch.column("text"), SLICE_BYTES):
                 _, terms, text, place = found(part)
-                bit = terms.view(np.uint64) >> np.uint64(38)
-                open_ = (place == len(ids)) & (bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) > 0)
+                open_ = (place == len(ids)) & _may_hold(bits, terms.view(np.uint64))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(text[open_] + at)), pa.array(terms[open_])],
                                                  ["doc_id", "id"])
                 at += len(part)

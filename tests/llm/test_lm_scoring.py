@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logloom.llm import lm_scoring
+from logloom.llm import lm_scoring, queries
 
 MARK, OTHER = "<mark>", "<other>"
 
@@ -76,3 +76,19 @@ def test_without_target_or_documents(spark):
     docs = spark.createDataFrame([(1, "a b"), (None, "a b"), (1, None)], "doc_id int, text string")
     assert {(r.doc_id, r.n_words, r.score) for r in lm_scoring.score_documents(docs, F.lit(False)).collect()} == {(1, 2, 0.0), (None, 2, 0.0)}
     assert lm_scoring.score_documents(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_numbering_words_keeps_pair_counts(spark):
+    docs = spark.createDataFrame([("a b a b c", True, False), ("a b d", True, True), ("b c b c", False, True), (None, True, True)],
+                                 "text string, target boolean, background boolean")
+    vocabulary = lm_scoring._counts(docs, ["word"], lambda said: (said.words, [said.words], said.text)).where("target >= 2")
+    found = [{tuple(r) for r in lm_scoring._repeated_pairs(docs, vocabulary, numbered).collect()} for numbered in (1, 2, 100)]
+    assert found[0] == found[1] == found[2] and any(r[2] == 3 for r in found[0])
+
+
+def test_scoring_moves_no_text_to_the_labels(spark, scratch):
+    spark.createDataFrame([(i, "one two three " * (i + 1)) for i in range(8)], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(8)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    scores = queries.language_model_scores(spark, scratch)
+    assert scores.count() == 8
+    assert not [f for f in scores.inputFiles() if "labels.parquet" in f]
